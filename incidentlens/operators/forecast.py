@@ -176,3 +176,24 @@ def dated_forecasts(forecasts: DataFrame, models: DataFrame, step_months: int =
         F.add_months("last_period", F.col("step") * F.lit(step_months)).alias("period"),
         "forecast",
     )
+
+
+def forecast_summary(forecasts: DataFrame, keys=("location",)) -> DataFrame:
+    """Per key: mean forecast, the first step holding the largest value and
+    its month label, and trend: 'increasing' when the last step exceeds the
+    first, else 'decreasing'."""
+    from incidentlens.functions.dates import month_label
+
+    peak = F.max_by(F.struct("step", "period"), F.struct(F.col("forecast"), -F.col("step")))
+    agg = forecasts.groupBy(*keys).agg(
+        F.avg("forecast").alias("mean_forecast"),
+        peak.alias("peak"),
+        F.min_by("forecast", "step").alias("first"),
+        F.max_by("forecast", "step").alias("last"),
+    )
+    return agg.select(
+        *keys, "mean_forecast",
+        F.col("peak.step").cast("int").alias("peak_step"),
+        month_label(F.col("peak.period")).alias("peak_label"),
+        F.when(F.col("last") > F.col("first"), "increasing").otherwise("decreasing").alias("trend"),
+    )

@@ -98,7 +98,11 @@ def forecast_all(spark: SparkSession, panel: DataFrame, job: str, window: int, h
     skipped = sequences.eligibility(panel, window).where(~F.col("eligible"))
     skipped.write.mode("overwrite").parquet(posixpath.join(out, "skipped"))
     rolled = forecast.roll_forward(models, horizon)
-    return forecast.dated_forecasts(rolled, models, step_months).select("location", "step", "period", "forecast")
+    dated = forecast.dated_forecasts(rolled, models, step_months).select("location", "step", "period", "forecast")
+    dated.write.mode("overwrite").parquet(posixpath.join(out, "forecasts"))
+    written = spark.read.parquet(posixpath.join(out, "forecasts"))
+    forecast.forecast_summary(written).write.mode("overwrite").parquet(posixpath.join(out, "summary"))
+    return written
 
 
 def location_forecasts(spark: SparkSession, data_dir: str, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
