@@ -138,3 +138,60 @@ def answer_requests(spark: SparkSession, panel: DataFrame, requests: DataFrame,
 def forecast_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = spark.read.parquet(table_path(data_dir, "forecast_requests"))
     return answer_requests(spark, incidents_panel(spark, data_dir), requests, "forecast_request_batch")
+
+
+# Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
+from incidentlens.plans.panel_jobs import MONTHLY_PANEL_SQL  # noqa: E402
+
+SERIES_ELIGIBILITY_SQL = f"""
+SELECT location, count(*) AS n, count(*) >= 10 AS eligible, CASE WHEN count(*) >= 10 THEN 'ok' ELSE 'too_short' END AS status
+FROM ({MONTHLY_PANEL_SQL}) GROUP BY 1"""
+
+_SPLIT_SQL = f"""
+SELECT *, pos > n - greatest(CAST(floor(n * 0.2) AS BIGINT), 6) AS is_test FROM (
+  SELECT *, row_number() OVER (PARTITION BY location ORDER BY period) AS pos, count(*) OVER (PARTITION BY location) AS n
+  FROM ({MONTHLY_PANEL_SQL}))"""
+
+SERIES_HOLDOUT_SPLIT_SQL = f"SELECT location, period, is_test FROM ({_SPLIT_SQL})"
+
+_FEATURES = (("incident_count", "count_s"), ("lag1", "lag1_s"), ("lag2", "lag2_s"), ("lag3", "lag3_s"),
+             ("trend_index", "trend_s"), ("month_sin", "sin_s"), ("month_cos", "cos_s"))
+
+
+def _scaled_sql(f: str) -> str:
+    lo = f"min(CASE WHEN NOT is_test THEN CAST({f} AS DOUBLE) END) OVER (PARTITION BY location)"
+    hi = f"max(CASE WHEN NOT is_test THEN CAST({f} AS DOUBLE) END) OVER (PARTITION BY location)"
+    return f"(CAST({f} AS DOUBLE) - {lo}) / CASE WHEN {hi} = {lo} THEN 1.0 ELSE {hi} - {lo} END"
+
+
+_SCALED_SQL = f"""SELECT location, period, is_test, incident_count,
+  min(CASE WHEN NOT is_test THEN CAST(incident_count AS DOUBLE) END) OVER (PARTITION BY location) AS lo,
+  max(CASE WHEN NOT is_test THEN CAST(incident_count AS DOUBLE) END) OVER (PARTITION BY location) AS hi,
+  {', '.join(f'{_scaled_sql(f)} AS {s}' for f, s in _FEATURES)}
+FROM ({_SPLIT_SQL})"""
+
+SERIES_MINMAX_SCALING_SQL = f"SELECT location, period, is_test, {', '.join(s for _, s in _FEATURES)} FROM ({_SCALED_SQL})"
+
+MINMAX_INVERSE_SQL = f"""
+SELECT location, period, count_s, count_s * CASE WHEN hi = lo THEN 1.0 ELSE hi - lo END + lo AS restored
+FROM ({_SCALED_SQL}) WHERE count_s IS NOT NULL"""
+
+FORECAST_TRAINING_SEQUENCES_SQL = f"""
+SELECT location, target_period, features, target FROM (
+  SELECT location, period AS target_period, CAST(incident_count AS DOUBLE) AS target,
+    flatten(list([CAST(incident_count AS DOUBLE), lag1, lag2, lag3, trend_index, month_sin, month_cos])
+      OVER (PARTITION BY location ORDER BY period ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)) AS features,
+    count(*) OVER (PARTITION BY location ORDER BY period ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS k
+  FROM ({MONTHLY_PANEL_SQL})) WHERE k = 3"""
+
+SEQUENCE_FEATURE_MEANS_SQL = f"""
+SELECT location, target_period, count_m, lag1_m, lag2_m, lag3_m, trend_m, sin_m, cos_m FROM (
+  SELECT location, period AS target_period, is_test,
+    count(*) OVER w AS k, {', '.join(f'avg({s}) OVER w AS {s[:-2]}_m' for _, s in _FEATURES)}
+  FROM ({_SCALED_SQL}) WINDOW w AS (PARTITION BY location ORDER BY period ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING))
+WHERE k = 3 AND NOT is_test"""
+
+FUTURE_FORECAST_PERIODS_SQL = f"""
+SELECT location, CAST(step AS INTEGER) AS step, CAST(last_period + to_months(CAST(step AS INTEGER)) AS DATE) AS period,
+  strftime(CAST(last_period + to_months(CAST(step AS INTEGER)) AS DATE), '%b %Y') AS label
+FROM (SELECT location, max(period) AS last_period FROM ({MONTHLY_PANEL_SQL}) GROUP BY 1), range(1, 4) r(step)"""

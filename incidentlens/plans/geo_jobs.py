@@ -121,3 +121,57 @@ def map_label_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
         month_label("period").alias("month_label"),
         one_decimal(mean_count).alias("mean_text"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
+from incidentlens.plans.panel_jobs import MONTHLY_PANEL_SQL  # noqa: E402
+
+_PLACES_SQL = """
+SELECT place_name AS location,
+  arg_min(lat, CASE source WHEN 'primary' THEN 0 ELSE 1 END) AS lat,
+  arg_min(lon, CASE source WHEN 'primary' THEN 0 ELSE 1 END) AS lon,
+  arg_min(source, CASE source WHEN 'primary' THEN 0 ELSE 1 END) AS source
+FROM place_coordinates
+WHERE lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon) AND source IN ('primary', 'fallback')
+GROUP BY 1"""
+
+GEOCODE_LOCATIONS_SQL = f"""
+SELECT l.location, g.lat, g.lon, g.source
+FROM (SELECT DISTINCT location FROM ({MONTHLY_PANEL_SQL})) l LEFT JOIN ({_PLACES_SQL}) g ON l.location = g.location"""
+
+LOCATION_GEO_DIMENSION_SQL = f"""
+SELECT g.location, g.lat, g.lon FROM ({_PLACES_SQL}) g
+WHERE g.location IN (SELECT location FROM ({MONTHLY_PANEL_SQL}) WHERE location IS NOT NULL)"""
+
+HEAT_POINTS_SQL = LOCATION_GEO_DIMENSION_SQL
+
+PANEL_COORDINATES_JOIN_SQL = f"""
+SELECT p.location, p.period, p.incident_count, g.lat, g.lon
+FROM ({MONTHLY_PANEL_SQL}) p LEFT JOIN ({LOCATION_GEO_DIMENSION_SQL}) g ON p.location = g.location"""
+
+_MEANS_SQL = f"SELECT location, avg(incident_count) AS mean_count FROM ({MONTHLY_PANEL_SQL}) GROUP BY 1"
+_BAND_SQL = "CASE WHEN mean_count IS NULL THEN NULL WHEN mean_count < 50 THEN 'Low' WHEN mean_count < 150 THEN 'Medium' ELSE 'High' END"
+
+OBSERVED_RISK_BANDS_SQL = f"SELECT location, mean_count, {_BAND_SQL} AS band FROM ({_MEANS_SQL})"
+
+RISK_MARKER_LAYER_SQL = f"""
+SELECT m.location, g.lat, g.lon, m.mean_count, {_BAND_SQL} AS band,
+  CASE {_BAND_SQL} WHEN 'Low' THEN 'green' WHEN 'Medium' THEN 'orange' ELSE 'red' END AS color, 10.0 AS radius,
+  '<b>' || m.location || '</b><br>Risk: ' || {_BAND_SQL} || '<br>Avg Crimes: ' || printf('%.1f', m.mean_count) AS popup
+FROM ({_MEANS_SQL}) m JOIN ({LOCATION_GEO_DIMENSION_SQL}) g ON m.location = g.location"""
+
+RISK_GAUGE_SCALE_SQL = f"""
+WITH t AS (SELECT CAST(greatest(200, COALESCE(floor(max(incident_count) * 1.2), 200)) AS BIGINT) AS top FROM ({MONTHLY_PANEL_SQL}))
+SELECT 'Low' AS band, CAST(0 AS BIGINT) AS range_start, least(50, top) AS range_end, 'green' AS color, top FROM t
+UNION ALL SELECT 'Medium', least(50, top), least(120, top), 'orange', top FROM t
+UNION ALL SELECT 'High', least(120, top), top, 'red', top FROM t"""
+
+TIMESTAMPED_GEOJSON_FEATURES_SQL = f"""
+SELECT p.location, p.period, g.lon, g.lat, strftime(p.period, '%Y-%m-%d') AS time,
+  p.location || ' — Crimes: ' || CAST(p.incident_count AS VARCHAR) AS popup, p.incident_count AS crime_count
+FROM ({MONTHLY_PANEL_SQL}) p JOIN ({LOCATION_GEO_DIMENSION_SQL}) g ON p.location = g.location"""
+
+MAP_LABEL_FORMATTING_SQL = f"""
+SELECT location, period, strftime(period, '%Y-%m-%d') AS iso_date, strftime(period, '%b %Y') AS month_label,
+  printf('%.1f', avg(incident_count) OVER (PARTITION BY location)) AS mean_text
+FROM ({MONTHLY_PANEL_SQL})"""

@@ -131,3 +131,56 @@ def recent_location_periods(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 def location_mean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_means(incidents_panel(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
+from incidentlens.plans.panel_jobs import MONTHLY_PANEL_SQL  # noqa: E402
+
+_CITY_DICT_SQL = """SELECT value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT COALESCE(city, 'nan') AS value FROM incident_reports)"""
+
+LABEL_ENCODE_LOCATIONS_SQL = _CITY_DICT_SQL
+
+LABEL_ENCODE_CATEGORIES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT COALESCE({c}, 'nan') AS value FROM incident_reports)"""
+    for c in ("crime_description", "weapon_used", "victim_gender", "city", "crime_domain")
+)
+
+LABEL_DECODE_CODES_SQL = f"""
+SELECT d.code, p.period, d.value AS location, p.incident_count
+FROM ({MONTHLY_PANEL_SQL}) p JOIN ({_CITY_DICT_SQL}) d ON COALESCE(p.location, 'nan') = d.value"""
+
+CODE_TABLE_SCAN_SQL = "SELECT value, code FROM code_mappings WHERE mapping = 'city' AND value IS NOT NULL AND code IS NOT NULL"
+
+CODE_TABLE_JOIN_SQL = f"""
+SELECT p.location, d.code, p.period, m.value AS mapped_name
+FROM ({MONTHLY_PANEL_SQL}) p JOIN ({_CITY_DICT_SQL}) d ON COALESCE(p.location, 'nan') = d.value
+LEFT JOIN (SELECT value, code FROM code_mappings WHERE mapping = 'city') m ON m.code = d.code"""
+
+FILTER_SINGLE_LOCATION_SQL = f"""
+SELECT location, period, incident_count, lag1, lag2, lag3, trend_index FROM ({MONTHLY_PANEL_SQL}) WHERE location = 'Harborview'"""
+
+_FIRST_THREE_SQL = f"SELECT DISTINCT location FROM ({MONTHLY_PANEL_SQL}) WHERE location IS NOT NULL ORDER BY location LIMIT 3"
+
+FILTER_LOCATION_SET_SQL = f"""
+SELECT location, period, incident_count FROM ({MONTHLY_PANEL_SQL}) WHERE location IN ({_FIRST_THREE_SQL})"""
+
+LOCATION_COMPARISON_PIVOT_SQL = f"""
+WITH p AS (SELECT * FROM ({MONTHLY_PANEL_SQL}) WHERE location IN ({_FIRST_THREE_SQL})),
+periods AS (SELECT DISTINCT period FROM p), locs AS (SELECT DISTINCT location FROM p)
+SELECT periods.period, locs.location, CAST(p.incident_count AS DOUBLE) AS value
+FROM periods CROSS JOIN locs LEFT JOIN p ON p.period = periods.period AND p.location = locs.location"""
+
+TOP_LOCATIONS_RANKING_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_incidents DESC, location ASC NULLS LAST) AS INTEGER) AS rank, location, total_incidents
+FROM (SELECT location, sum(incident_count) AS total_incidents FROM ({MONTHLY_PANEL_SQL}) GROUP BY 1
+      ORDER BY total_incidents DESC, location ASC NULLS LAST LIMIT 10)"""
+
+RECENT_LOCATION_PERIODS_SQL = f"""
+SELECT location, period, incident_count, recency FROM (
+  SELECT location, period, incident_count, CAST(row_number() OVER (PARTITION BY location ORDER BY period DESC) AS INTEGER) AS recency
+  FROM ({MONTHLY_PANEL_SQL})) WHERE recency <= 10"""
+
+LOCATION_MEAN_COUNTS_SQL = f"""
+SELECT location, avg(incident_count) AS mean_count, count(*) AS periods FROM ({MONTHLY_PANEL_SQL}) GROUP BY 1"""

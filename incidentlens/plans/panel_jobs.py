@@ -180,3 +180,68 @@ def panel_source_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     the source used is recorded in the written panel's folder name."""
     panel = select_panel_source(incidents=read_incidents(spark, data_dir), yearly=read_yearly_parquet(spark, data_dir))
     return panel
+
+
+# Reference SQL (DuckDB dialect) stating what the panel jobs return, over
+# views named after the tables; tests compare the jobs with it.
+OCCURRENCE_SQL = r"""COALESCE(
+    CASE WHEN regexp_full_match(date_of_occurrence, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}') THEN try_strptime(date_of_occurrence, '%m-%d-%Y %H:%M') END,
+    CASE WHEN regexp_full_match(date_of_occurrence, '\d{2}-\d{2}-\d{4}') THEN try_strptime(date_of_occurrence, '%m-%d-%Y') END,
+    CASE WHEN regexp_full_match(date_of_occurrence, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(date_of_occurrence, '%Y-%m-%d %H:%M:%S') END,
+    CASE WHEN regexp_full_match(date_of_occurrence, '\d{4}-\d{2}-\d{2}') THEN try_strptime(date_of_occurrence, '%Y-%m-%d') END)"""
+
+MONTHLY_COUNTS_SQL = f"""
+SELECT city AS location, CAST(date_trunc('month', {OCCURRENCE_SQL}) AS DATE) AS period, count(*) AS incident_count
+FROM incident_reports WHERE {OCCURRENCE_SQL} IS NOT NULL GROUP BY 1, 2"""
+
+MONTHLY_PANEL_SQL = f"""
+WITH counts AS ({MONTHLY_COUNTS_SQL})
+SELECT location, period, CAST(year(period) AS INTEGER) AS year, CAST(month(period) AS INTEGER) AS month, incident_count,
+  COALESCE(lag(incident_count, 1) OVER w, 0) AS lag1, COALESCE(lag(incident_count, 2) OVER w, 0) AS lag2,
+  COALESCE(lag(incident_count, 3) OVER w, 0) AS lag3, CAST(row_number() OVER w AS INTEGER) AS trend_index,
+  sin(month(period) * (2 * pi() / 12)) AS month_sin, cos(month(period) * (2 * pi() / 12)) AS month_cos
+FROM counts WINDOW w AS (PARTITION BY location ORDER BY period)"""
+
+MONTHLY_INCIDENT_COUNTS_SQL = f"""
+SELECT location, CAST(year(period) AS INTEGER) AS year, CAST(month(period) AS INTEGER) AS month, incident_count
+FROM ({MONTHLY_COUNTS_SQL})"""
+
+PANEL_LAG_FEATURES_SQL = f"SELECT location, period, incident_count, lag1, lag2, lag3 FROM ({MONTHLY_PANEL_SQL})"
+PANEL_TREND_INDEX_SQL = f"SELECT location, period, trend_index FROM ({MONTHLY_PANEL_SQL})"
+CYCLICAL_MONTH_FEATURES_SQL = f"SELECT location, period, month, month_sin, month_cos FROM ({MONTHLY_PANEL_SQL})"
+SORTED_PANEL_SQL = f"""
+SELECT row_number() OVER (ORDER BY location ASC NULLS LAST, period) AS row_order, location, period, incident_count
+FROM ({MONTHLY_PANEL_SQL})"""
+PARSE_OCCURRENCE_TIMESTAMPS_SQL = f"SELECT report_id, date_of_occurrence, {OCCURRENCE_SQL} AS occurred_at FROM incident_reports"
+INCIDENT_DATE_PARTS_SQL = f"""
+SELECT report_id, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day
+FROM (SELECT report_id, {OCCURRENCE_SQL} AS ts FROM incident_reports) WHERE ts IS NOT NULL"""
+MONTH_PERIOD_START_SQL = f"SELECT report_id, CAST(date_trunc('month', {OCCURRENCE_SQL}) AS DATE) AS period FROM incident_reports"
+
+NULL_TOKENS_SQL = "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
+
+
+def _token_null(c: str) -> str:
+    return f"CASE WHEN {c} IN {NULL_TOKENS_SQL} THEN NULL ELSE {c} END AS {c}"
+
+
+INCIDENT_SCAN_NULL_TOKENS_SQL = f"""
+SELECT report_id, reported_at, {_token_null('date_of_occurrence')}, {_token_null('city')}, {_token_null('state_ut')}, crime_code,
+  {_token_null('crime_description')}, CASE WHEN isnan(victim_age) THEN NULL ELSE victim_age END AS victim_age,
+  {_token_null('victim_gender')}, {_token_null('weapon_used')}, {_token_null('crime_domain')}, police_deployed,
+  {_token_null('case_closed')}, date_case_closed
+FROM incident_reports"""
+
+INCIDENT_VALIDATION_SQL = f"""
+WITH c AS (
+  SELECT report_id, ({OCCURRENCE_SQL}) IS NOT NULL AS date_ok,
+    crime_description IS NULL AS nd, crime_domain IS NULL AS nm, city IS NULL AS nc FROM incident_reports)
+SELECT report_id, date_ok, date_ok AS panel_ok, NOT (nd OR nm OR nc) AS classifier_ok,
+  NULLIF(concat_ws(',', CASE WHEN NOT date_ok THEN 'bad_date' END, CASE WHEN nd THEN 'missing_description' END,
+    CASE WHEN nm THEN 'missing_domain' END, CASE WHEN nc THEN 'missing_city' END), '') AS reason
+FROM c"""
+
+PANEL_SOURCE_SELECTION_SQL = f"""
+SELECT location, period, year, month, CAST(incident_count AS DOUBLE) AS incident_count, CAST(lag1 AS DOUBLE) AS lag1,
+  CAST(lag2 AS DOUBLE) AS lag2, CAST(lag3 AS DOUBLE) AS lag3, trend_index, month_sin, month_cos, 'incidents' AS source
+FROM ({MONTHLY_PANEL_SQL})"""

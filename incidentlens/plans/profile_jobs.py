@@ -102,3 +102,94 @@ def cleaned_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.fingerprint(incidents_panel(spark, data_dir).select(*PANEL_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
+CATEGORY_VALUE_COUNTS_SQL = """
+SELECT crime_description AS value, count(*) AS count,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, crime_description) AS INTEGER) AS position
+FROM incident_reports WHERE crime_description IS NOT NULL GROUP BY 1"""
+
+DISTINCT_CATEGORY_VALUES_SQL = """
+SELECT value, CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS position
+FROM (SELECT DISTINCT weapon_used AS value FROM incident_reports WHERE weapon_used IS NOT NULL)"""
+
+STATE_RECORD_COUNTS_SQL = """
+SELECT state_ut, count(*) AS records, CAST(row_number() OVER (ORDER BY count(*) DESC, state_ut) AS INTEGER) AS position
+FROM incident_reports WHERE state_ut IS NOT NULL GROUP BY 1"""
+
+DUPLICATE_ROW_COUNT_SQL = """
+SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM incident_reports)) AS distinct_rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM incident_reports)) AS duplicate_rows
+FROM incident_reports"""
+
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM incident_reports"
+
+_NUMERIC = ("report_id", "crime_code", "victim_age", "police_deployed")
+
+
+def _present_sql(c: str) -> str:
+    v = f"CAST({c} AS DOUBLE)"
+    return f"CASE WHEN isnan({v}) THEN NULL ELSE {v} END"
+
+
+NUMERIC_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM (SELECT {_present_sql(c)} AS v FROM incident_reports)"""
+    for c in _NUMERIC
+)
+
+NUMERIC_CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+  CASE WHEN count(*) < 2 OR var_pop(x) = 0 OR var_pop(y) = 0 THEN NULL ELSE regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS corr
+FROM (SELECT {_present_sql(a)} AS x, {_present_sql(b)} AS y FROM incident_reports) WHERE x IS NOT NULL AND y IS NOT NULL"""
+    for a in _NUMERIC
+    for b in _NUMERIC
+)
+
+_SPARK_TYPES = (
+    ("report_id", "bigint"), ("reported_at", "timestamp_ntz"), ("date_of_occurrence", "string"), ("city", "string"),
+    ("state_ut", "string"), ("crime_code", "int"), ("crime_description", "string"), ("victim_age", "double"),
+    ("victim_gender", "string"), ("weapon_used", "string"), ("crime_domain", "string"), ("police_deployed", "int"),
+    ("case_closed", "string"), ("date_case_closed", "timestamp_ntz"),
+)
+
+INCIDENT_PROFILE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, '{t}' AS spark_type, count({_present_sql(c) if t == 'double' else c}) AS non_null,
+  count(*) - count({_present_sql(c) if t == 'double' else c}) AS null_count, count(*) AS row_count,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM incident_reports)) AS duplicate_rows
+FROM incident_reports"""
+    for c, t in _SPARK_TYPES
+)
+
+MEAN_IMPUTATION_SQL = f"""
+WITH m AS (SELECT {', '.join(f'avg({_present_sql(c)}) AS m_{c}' for c in _NUMERIC)} FROM incident_reports)
+SELECT {', '.join(f'COALESCE({_present_sql(c)}, m_{c}) AS {c}' for c in _NUMERIC)}, city, weapon_used
+FROM incident_reports, m"""
+
+DROP_INCOMPLETE_ROWS_SQL = """
+SELECT report_id, city, crime_description, crime_domain FROM incident_reports
+WHERE crime_description IS NOT NULL AND crime_domain IS NOT NULL AND city IS NOT NULL"""
+
+PREVIEW_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY report_id) AS INTEGER) AS position, report_id, date_of_occurrence, city,
+  crime_description, crime_domain
+FROM (SELECT * FROM incident_reports ORDER BY report_id LIMIT 5)"""
+
+_TEXT = ("date_of_occurrence", "city", "state_ut", "crime_description", "victim_gender", "weapon_used", "crime_domain", "case_closed")
+
+
+def _code_sql(c: str) -> str:
+    return f"CAST(dense_rank() OVER (ORDER BY COALESCE({c}, 'nan')) - 1 AS INTEGER) AS {c}"
+
+
+INCIDENT_DATASET_CLEANING_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM incident_reports),
+m AS (SELECT {', '.join(f'avg({_present_sql(c)}) AS m_{c}' for c in _NUMERIC)} FROM d)
+SELECT COALESCE({_present_sql('report_id')}, m_report_id) AS report_id, reported_at, {_code_sql('date_of_occurrence')},
+  {_code_sql('city')}, {_code_sql('state_ut')}, COALESCE({_present_sql('crime_code')}, m_crime_code) AS crime_code,
+  {_code_sql('crime_description')}, COALESCE({_present_sql('victim_age')}, m_victim_age) AS victim_age,
+  {_code_sql('victim_gender')}, {_code_sql('weapon_used')}, {_code_sql('crime_domain')},
+  COALESCE({_present_sql('police_deployed')}, m_police_deployed) AS police_deployed, {_code_sql('case_closed')}, date_case_closed
+FROM d, m"""

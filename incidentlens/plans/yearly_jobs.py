@@ -60,3 +60,18 @@ def yearly_state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     path = posixpath.join(new_run_dir(spark, "yearly_state_panel"), "panel")
     build_yearly_panel(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
+YEARLY_TOTALS_SCAN_SQL = "SELECT state_ut AS state, district, year, total_ipc_crimes AS crime_count FROM yearly_totals"
+
+_NUMBER_SQL = "CASE WHEN isnan(TRY_CAST({c} AS DOUBLE)) THEN NULL ELSE TRY_CAST({c} AS DOUBLE) END"
+
+COERCE_YEARLY_NUMBERS_SQL = f"""
+SELECT state_ut, district, TRY_CAST(trunc({_NUMBER_SQL.format(c='year')}) AS INTEGER) AS year_num,
+  {_NUMBER_SQL.format(c='total_ipc_crimes')} AS count_num
+FROM yearly_totals"""
+
+FILL_MISSING_COUNTS_SQL = f"""
+SELECT state_ut, district, year, COALESCE({_NUMBER_SQL.format(c='trim(total_ipc_crimes)')}, 0.0) AS crime_count
+FROM yearly_totals"""
