@@ -15,17 +15,22 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from incidentlens.functions.dates import month_start, parse_with_formats
 from incidentlens.operators.panel import add_panel_features
 from incidentlens.sources.incidents import INCIDENT_SCHEMA
 from incidentlens.streaming.tables import commit_version, merge_rows, read_latest
 
-COUNT_SCHEMA = StructType.fromDDL("location string, period date, incident_count bigint")
-PANEL_SCHEMA = StructType.fromDDL(
-    "location string, period date, year int, month int, incident_count bigint, lag1 bigint, lag2 bigint, "
-    "lag3 bigint, trend_index int, month_sin double, month_cos double"
+def _schema(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(n, t) for n, t in fields])
+
+
+COUNT_SCHEMA = _schema(("location", StringType()), ("period", DateType()), ("incident_count", LongType()))
+PANEL_SCHEMA = _schema(
+    ("location", StringType()), ("period", DateType()), ("year", IntegerType()), ("month", IntegerType()),
+    ("incident_count", LongType()), ("lag1", LongType()), ("lag2", LongType()), ("lag3", LongType()),
+    ("trend_index", IntegerType()), ("month_sin", DoubleType()), ("month_cos", DoubleType()),
 )
 KEYS = ("location", "period")
 
