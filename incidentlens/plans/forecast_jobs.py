@@ -195,3 +195,9 @@ FUTURE_FORECAST_PERIODS_SQL = f"""
 SELECT location, CAST(step AS INTEGER) AS step, CAST(last_period + to_months(CAST(step AS INTEGER)) AS DATE) AS period,
   strftime(CAST(last_period + to_months(CAST(step AS INTEGER)) AS DATE), '%b %Y') AS label
 FROM (SELECT location, max(period) AS last_period FROM ({MONTHLY_PANEL_SQL}) GROUP BY 1), range(1, 4) r(step)"""
+
+
+def location_forecast_summary(spark: SparkSession, data_dir: str, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
+    """Mean forecast, first peak month and trend of every location's
+    forecast from its fitted model."""
+    return forecast.forecast_summary(location_forecasts(spark, data_dir, window, horizon))
