@@ -133,3 +133,77 @@ FOREST_SCHEMA = (
     "base double, tree_start array<int>, feature array<int>, threshold array<double>, "
     "left array<int>, right array<int>, value array<double>"
 )
+
+
+def leaf_paths(forest: Forest) -> list[tuple[float, list[tuple[int, float, bool]]]]:
+    """Every leaf as (value, [(feature, threshold, goes_left), ...])."""
+    out = []
+    for start in forest.tree_start:
+        stack = [(int(start), [])]
+        while stack:
+            node, path = stack.pop()
+            f = int(forest.feature[node])
+            if f < 0:
+                out.append((float(forest.value[node]), path))
+                continue
+            thr = float(forest.threshold[node])
+            stack.append((int(forest.left[node]), path + [(f, thr, True)]))
+            stack.append((int(forest.right[node]), path + [(f, thr, False)]))
+    return out
+
+
+def interventional_shapley(forest: Forest, explained: np.ndarray, background: np.ndarray, group_of: np.ndarray) -> np.ndarray:
+    """Exact Shapley values of the interventional game, averaged over the
+    background: phi[e, g] for explained rows e and feature groups g.
+
+    For one explained row x, one background row b and one leaf, the mixed
+    point (x on the players in S, b elsewhere) reaches the leaf exactly when
+    S holds every group whose split only x satisfies (A) and none whose split
+    only b satisfies (R).  That game has the closed-form Shapley values
+    (|A|−1)!|R|!/(|A|+|R|)! for members of A and −|A|!(|R|−1)!/(|A|+|R|)!
+    for members of R; ensembles and background rows add linearly.
+    ``group_of`` maps each model column to its player.
+    """
+    from math import factorial
+
+    n_groups = int(group_of.max()) + 1
+    n_e, n_b = explained.shape[0], background.shape[0]
+    phi = np.zeros((n_e, n_groups))
+    bits = np.array([1 << g for g in range(n_groups)], dtype=np.int64)
+    popcount = np.array([bin(i).count("1") for i in range(1 << n_groups)])
+    fact = [factorial(i) for i in range(n_groups + 1)]
+    size = n_groups + 1
+    table_a = np.zeros((size, size))
+    table_r = np.zeros((size, size))
+    for a in range(size):
+        for r in range(size - a):
+            if a > 0:
+                table_a[a, r] = fact[a - 1] * fact[r] / fact[a + r]
+            if r > 0:
+                table_r[a, r] = -fact[a] * fact[r - 1] / fact[a + r]
+    for value, path in leaf_paths(forest):
+        if value == 0.0:
+            continue
+        a_mask = np.zeros((n_e, n_b), dtype=np.int64)
+        r_mask = np.zeros((n_e, n_b), dtype=np.int64)
+        alive = np.ones((n_e, n_b), dtype=bool)
+        for col, thr, left in path:
+            xs = (explained[:, col] < thr) == left
+            bs = (background[:, col] < thr) == left
+            g = bits[group_of[col]]
+            only_x = xs[:, None] & ~bs[None, :]
+            only_b = ~xs[:, None] & bs[None, :]
+            alive &= xs[:, None] | bs[None, :]
+            a_mask |= np.where(only_x, g, 0)
+            r_mask |= np.where(only_b, g, 0)
+        alive &= (a_mask & r_mask) == 0
+        a_n = popcount[a_mask]
+        r_n = popcount[r_mask]
+        coef_a = np.where(alive, table_a[a_n, r_n], 0.0)
+        coef_r = np.where(alive, table_r[a_n, r_n], 0.0)
+        for g in range(n_groups):
+            in_a = (a_mask & bits[g]) != 0
+            in_r = (r_mask & bits[g]) != 0
+            contrib = np.where(in_a, coef_a, 0.0) + np.where(in_r, coef_r, 0.0)
+            phi[:, g] += value * contrib.mean(axis=1)
+    return phi

@@ -78,7 +78,10 @@ def stratified_split(rows: DataFrame, content: Sequence[str], label: str = "labe
 def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "label", num_trees: int = 100, max_depth: int = 10, seed: int = 42):
     """A random forest on codes used as plain numbers (ordered splits)."""
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(train)
-    rf = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol=label, featuresCol="features", maxBins=64)
+    rf = RandomForestClassifier(
+        numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol=label, featuresCol="features", maxBins=64,
+        maxMemoryInMB=1024, cacheNodeIds=True,
+    )
     return rf.fit(assembled)
 
 

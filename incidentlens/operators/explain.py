@@ -91,7 +91,9 @@ def attribute(samples: DataFrame, models: DataFrame | None, scorer_for: Callable
         if len(ex_rows) == 0 or len(bg) == 0:
             return pd.DataFrame(columns=["location", "target_period", "feature", "phi"])
         record = None if model is None or len(model) == 0 else model.iloc[0].to_dict()
-        phi = exact_shapley(ex_rows[cols].to_numpy(np.float64), bg, scorer_for(record))
+        solver = scorer_for(record)
+        ex = ex_rows[cols].to_numpy(np.float64)
+        phi = solver.shapley(ex, bg) if hasattr(solver, "shapley") else exact_shapley(ex, bg, solver)
         periods = np.repeat(ex_rows["target_period"].to_numpy(), len(cols))
         return pd.DataFrame({
             "location": location,
@@ -100,6 +102,10 @@ def attribute(samples: DataFrame, models: DataFrame | None, scorer_for: Callable
             "phi": phi.reshape(-1),
         })
 
+    # An explicit partition count keeps adaptive execution from folding the
+    # small per-location groups into one task.
+    parts = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    samples = samples.repartition(parts, "location")
     if models is None:
         def one(key, pdf):
             return solve(key[0], pdf, None)
@@ -108,6 +114,7 @@ def attribute(samples: DataFrame, models: DataFrame | None, scorer_for: Callable
     def both(key, pdf, mdf):
         return solve(key[0], pdf, mdf)
 
+    models = models.repartition(parts, "location")
     return samples.groupBy("location").cogroup(models.groupBy("location")).applyInPandas(both, ATTRIBUTION_SCHEMA)
 
 
@@ -120,17 +127,36 @@ def importance_ranking(attributions: DataFrame) -> DataFrame:
     return means.select("location", "feature", "mean_abs", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def booster_scorer(window: int):
-    """Score a summary by repeating it across the window and predicting."""
+class BoosterScorer:
+    """Scores a summary by repeating it across the window and predicting;
+    its Shapley values come from the per-leaf closed form, which equals the
+    enumeration over all feature subsets."""
 
-    def build(record):
+    def __init__(self, record, window: int):
+        from incidentlens.operators import booster
+
+        self.forest = booster.from_record(record)
+        self.window = window
+
+    def __call__(self, summaries: np.ndarray) -> np.ndarray:
         from incidentlens.operators import booster
 
-        forest = booster.from_record(record)
+        return booster.predict(self.forest, np.tile(summaries, (1, self.window)))
 
-        def score(summaries: np.ndarray) -> np.ndarray:
-            return booster.predict(forest, np.tile(summaries, (1, window)))
+    def shapley(self, explained: np.ndarray, background: np.ndarray) -> np.ndarray:
+        from incidentlens.operators import booster
 
-        return score
+        m = explained.shape[1]
+        groups = np.tile(np.arange(m), self.window)
+        return booster.interventional_shapley(
+            self.forest, np.tile(explained, (1, self.window)), np.tile(background, (1, self.window)), groups
+        )
+
+
+def booster_scorer(window: int):
+    """Builds a ``BoosterScorer`` from each location's model row."""
+
+    def build(record):
+        return BoosterScorer(record, window)
 
     return build

@@ -25,7 +25,10 @@ def training_rows(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
 def fit(train: DataFrame, num_trees: int = 200, max_depth: int = 10, seed: int = 42) -> RandomForestRegressionModel:
     """Random forest over all features at each split (bagging only)."""
     assembled = VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features").transform(train)
-    rf = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="all", maxBins=64)
+    rf = RandomForestRegressor(
+        numTrees=num_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="all", maxBins=64,
+        maxMemoryInMB=1024, cacheNodeIds=True,
+    )
     return rf.fit(assembled)
 
 

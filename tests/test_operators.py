@@ -218,3 +218,17 @@ def test_stratified_split_quotas_and_partition_independence(spark, medium_dir):
     again = classify.stratified_split(rows.repartition(3), SPLIT_CONTENT)
     key = ["report_id", "label", "is_test"]
     assert sorted(map(tuple, split.select(key).collect())) == sorted(map(tuple, again.select(key).collect()))
+
+
+def test_tree_shapley_equals_subset_enumeration():
+    from incidentlens.operators import booster
+    from incidentlens.operators.explain import BoosterScorer, exact_shapley
+
+    rng = np.random.default_rng(3)
+    X = rng.random((40, 21))
+    y = X[:, 0] * 3 + np.sin(X[:, 10] * 6) + rng.normal(0, 0.05, 40)
+    scorer = BoosterScorer(booster.to_record(booster.fit(X, y, n_trees=30)), 3)
+    ex, bg = rng.random((8, 7)), rng.random((15, 7))
+    fast = scorer.shapley(ex, bg)
+    assert np.abs(fast - exact_shapley(ex, bg, scorer)).max() < 1e-12
+    assert np.abs(fast.sum(axis=1) - (scorer(ex) - scorer(bg).mean())).max() < 1e-12
