@@ -69,8 +69,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if abs(v) < 1e-9:
-            return 0.0
+        if abs(v) < 1e3:
+            return round(v, 6) + 0.0
         return float(f"{v:.9g}") + 0.0
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
