@@ -30,8 +30,9 @@ class Forest:
     value: np.ndarray  # float64, leaf output (already shrunk)
 
 
-def _grow(X, g, rows, depth, max_depth, lam, min_child, lr, nodes):
-    """Append the subtree over ``rows`` to ``nodes``; return its index."""
+def _grow(X, g, rows, depth, max_depth, lam, min_child, lr, nodes, update):
+    """Append the subtree over ``rows`` to ``nodes`` and write each leaf's
+    output for its training rows into ``update``; return the node index."""
     me = len(nodes)
     nodes.append([-1, 0.0, -1, -1, 0.0])
     G = g[rows].sum()
@@ -54,12 +55,13 @@ def _grow(X, g, rows, depth, max_depth, lam, min_child, lr, nodes):
             best = (feat, vals[pos + 1, feat])
     if best is None:
         nodes[me][4] = -lr * G / (H + lam)
+        update[rows] = nodes[me][4]
         return me
     feat, thr = best
     go_left = X[rows, feat] < thr
     nodes[me][0], nodes[me][1] = feat, thr
-    nodes[me][2] = _grow(X, g, rows[go_left], depth + 1, max_depth, lam, min_child, lr, nodes)
-    nodes[me][3] = _grow(X, g, rows[~go_left], depth + 1, max_depth, lam, min_child, lr, nodes)
+    nodes[me][2] = _grow(X, g, rows[go_left], depth + 1, max_depth, lam, min_child, lr, nodes, update)
+    nodes[me][3] = _grow(X, g, rows[~go_left], depth + 1, max_depth, lam, min_child, lr, nodes, update)
     return me
 
 
@@ -82,19 +84,15 @@ def fit(X: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int = 6, le
     base = float(y.mean()) if y.size else 0.0
     pred = np.full(y.shape, base)
     starts, nodes = [], []
-    forest = None
     all_rows = np.arange(y.size)
+    update = np.zeros(y.shape)
     for _ in range(n_trees):
-        start = len(nodes)
-        starts.append(start)
-        _grow(X, pred - y, all_rows, 0, max_depth, reg_lambda, min_child_weight, learning_rate, nodes)
-        arr = np.array(nodes, dtype=np.float64)
-        forest = Forest(base, np.array(starts, np.int32), arr[:, 0].astype(np.int32), arr[:, 1],
-                        arr[:, 2].astype(np.int32), arr[:, 3].astype(np.int32), arr[:, 4])
-        pred = pred + _predict_tree(forest, start, X)
-    if forest is None:
-        forest = Forest(base, np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0))
-    return forest
+        starts.append(len(nodes))
+        _grow(X, pred - y, all_rows, 0, max_depth, reg_lambda, min_child_weight, learning_rate, nodes, update)
+        pred = pred + update
+    arr = np.array(nodes, dtype=np.float64).reshape(-1, 5)
+    return Forest(base, np.array(starts, np.int32), arr[:, 0].astype(np.int32), arr[:, 1],
+                  arr[:, 2].astype(np.int32), arr[:, 3].astype(np.int32), arr[:, 4])
 
 
 def predict(forest: Forest, X: np.ndarray) -> np.ndarray:
