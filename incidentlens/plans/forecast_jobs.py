@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from incidentlens.functions.dates import month_label
 from incidentlens.operators import forecast, sequences
-from incidentlens.plans.panel_jobs import incidents_panel
+from incidentlens.plans.panel_jobs import MONTHLY_PANEL_SQL, incidents_panel
 from incidentlens.plans.yearly_jobs import build_yearly_panel
 from incidentlens.sources.tables import table_path
 from incidentlens.storage import new_run_dir
@@ -141,7 +141,6 @@ def forecast_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
-from incidentlens.plans.panel_jobs import MONTHLY_PANEL_SQL  # noqa: E402
 
 SERIES_ELIGIBILITY_SQL = f"""
 SELECT location, count(*) AS n, count(*) >= 10 AS eligible, CASE WHEN count(*) >= 10 THEN 'ok' ELSE 'too_short' END AS status

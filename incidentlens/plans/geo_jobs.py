@@ -12,7 +12,7 @@ from incidentlens.functions.dates import iso_date, month_label
 from incidentlens.functions.labels import one_decimal
 from incidentlens.operators import geo
 from incidentlens.operators.clustering import kmeans_tiers
-from incidentlens.plans.panel_jobs import incidents_panel
+from incidentlens.plans.panel_jobs import MONTHLY_PANEL_SQL, incidents_panel
 from incidentlens.sources.reference_tables import read_place_coordinates
 from incidentlens.storage import new_run_dir
 
@@ -124,7 +124,6 @@ def map_label_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
-from incidentlens.plans.panel_jobs import MONTHLY_PANEL_SQL  # noqa: E402
 
 _PLACES_SQL = """
 SELECT place_name AS location,

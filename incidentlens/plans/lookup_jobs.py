@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from incidentlens.functions.text import category_text
 from incidentlens.operators.encoding import build_dictionary, decode, encode, mapping_join
 from incidentlens.operators.geo import location_means
-from incidentlens.plans.panel_jobs import incidents_panel
+from incidentlens.plans.panel_jobs import MONTHLY_PANEL_SQL, incidents_panel
 from incidentlens.sources.incidents import read_incidents
 from incidentlens.sources.reference_tables import code_table, read_code_mappings
 from incidentlens.storage import new_run_dir
@@ -134,7 +134,6 @@ def location_mean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
-from incidentlens.plans.panel_jobs import MONTHLY_PANEL_SQL  # noqa: E402
 
 _CITY_DICT_SQL = """SELECT value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code
 FROM (SELECT DISTINCT COALESCE(city, 'nan') AS value FROM incident_reports)"""
