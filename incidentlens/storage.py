@@ -4,8 +4,11 @@ On a cluster both live in shared storage named by the session:
 
 * ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``) holds
   checkpoints that cut long lineages.
-* ``spark.incidentlens.output.dir`` holds the tables a job writes.  When unset it
-  defaults to a folder beside the checkpoints, else under the SQL warehouse.
+* ``spark.incidentlens.output.dir`` holds the tables a job writes; when unset they
+  go below the checkpoint folder.
+
+Only a session on one machine may leave both unset; it then writes below the SQL
+warehouse.
 
 Each job run writes below a fresh, uniquely named folder, so a run never
 replaces what another run or a user put there.
@@ -25,8 +28,17 @@ def _join(base: str, *parts: str) -> str:
     return posixpath.join(base.rstrip("/"), *parts)
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from the configuration when needed."""
+    """The session's checkpoint folder, set from the configuration when needed.
+
+    On one machine the SQL warehouse serves when none is configured.  On a
+    cluster that would be a folder only the driver sees, so it is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -35,18 +47,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = _join(warehouse, "_incidentlens_checkpoints")
+        if not _on_one_machine(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = _join(spark.conf.get("spark.sql.warehouse.dir"), "_incidentlens_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables."""
+    """Folder under which jobs write their tables: the configured one, else one
+    below the session's checkpoint folder."""
     configured = spark.conf.get(OUTPUT_CONF, None)
     if configured:
         return configured
-    return _join(spark.conf.get("spark.sql.warehouse.dir"), "incidentlens")
+    if _on_one_machine(spark):
+        return _join(spark.conf.get("spark.sql.warehouse.dir"), "incidentlens")
+    return _join(checkpoint_dir(spark), "incidentlens")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
