@@ -161,8 +161,12 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     known = labelled.select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)).alias("draw")
     ).where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
-    sizes = known.groupBy("lang").count()
-    drawn = known.join(sizes, "lang").where(F.col("draw") * F.col("count") < F.lit(fit_documents * (1 << 30))).drop("count")
+    # One number per language; a join would shuffle all texts before any is left out.
+    sizes = known.groupBy("lang").count().collect()
+    if not sizes:
+        return {}
+    limits = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1 << 30, (fit_documents << 30) // r["count"]))])
+    drawn = known.where(F.col("draw") < limits[F.col("lang")])
     models = drawn.groupBy("lang").applyInPandas(_fit_language, "lang string, model binary")
     return {r["lang"]: pickle.loads(r["model"]) for r in models.orderBy("lang").collect()}
 
