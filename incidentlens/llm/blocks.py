@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,9 @@ class Interned(dict):
     def number(self, words: list[str]) -> tuple[np.ndarray, list[str]]:
         """The number of each word, and the words not seen before in the order of
         their numbers."""
-        fresh = list(set(words).difference(self))
+        numbers = np.fromiter(map(self.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        missing = np.flatnonzero(numbers < 0).tolist()
+        fresh = list(dict.fromkeys(map(words.__getitem__, missing)))
         self.update(zip(fresh, range(len(self), len(self) + len(fresh))))
-        return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words)), fresh
+        numbers[missing] = [self[words[i]] for i in missing]
+        return numbers, fresh

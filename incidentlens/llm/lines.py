@@ -22,8 +22,6 @@ from incidentlens.shipping import ship_package
 #: Lines that the rolling hash covers, and lines a chunk has at least.
 WINDOW = 2
 LEAST_LINES = 2
-#: One place in so many is a boundary.
-SPACING = 2
 _FACTOR = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -31,22 +29,19 @@ _MASK = (1 << 64) - 1
 def cut_lines(hashes: list[int]) -> list[int]:
     """Where chunks end, as numbers of lines from the start; the last is the text's end.
 
-    A rest shorter than a chunk belongs to the chunk before it.
+    A chunk ends where the rolling hash is lower than at both neighbouring lines.
+    That depends on nearby lines alone, keeps boundaries two lines apart, and
+    gives three lines a chunk on average.  A single line left over at either end
+    belongs to the chunk beside it.
     """
-    ends, start, rolled = [], 0, 0
+    rolled, value = [], 0
     leaving = pow(_FACTOR, WINDOW, 1 << 64)
-    for i, value in enumerate(hashes):
-        rolled = (rolled * _FACTOR + value) & _MASK
-        if i >= WINDOW:
-            rolled = (rolled - hashes[i - WINDOW] * leaving) & _MASK
-        if (rolled >> 32) % SPACING == 0 and i + 1 - start >= LEAST_LINES:
-            ends.append(i + 1)
-            start = i + 1
-    if start < len(hashes):
-        if ends and len(hashes) - start < LEAST_LINES:
-            ends.pop()
-        ends.append(len(hashes))
-    return ends
+    for i, line in enumerate(hashes):
+        value = value * _FACTOR + line - (hashes[i - WINDOW] * leaving if i >= WINDOW else 0) & _MASK
+        rolled.append((value ^ value >> 32) * _FACTOR & _MASK)
+    last = len(hashes) - LEAST_LINES
+    ends = [i + 1 for i in range(LEAST_LINES - 1, last) if rolled[i - 1] > rolled[i] < rolled[i + 1]]
+    return [*ends, len(hashes)]
 
 
 def _chunks(text: str) -> Iterator[tuple[int, int, str]]:
