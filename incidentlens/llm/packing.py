@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlens.llm.blocks import gather
 from incidentlens.shipping import ship_package
 
 ROW_TOKENS = 2048
 MATRIX_ROWS = 64
 PADDING = 0
 #: Tokens that are packed together.  More would pack hardly tighter.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 
 
 class RoomIndex:
@@ -82,6 +81,7 @@ def _pack(docs: list, ids: np.ndarray, counts: np.ndarray, row_tokens: int, matr
     rows = best_fit(sizes, row_tokens)
     order = np.lexsort((offset, owner, rows))
     owner, offset, sizes, starts, rows = (x[order] for x in (owner, offset, sizes, starts, rows))
+    ramp = np.arange(row_tokens, dtype="<u4")
     first = np.searchsorted(rows, np.arange(0, rows[-1] + 1, matrix_rows)).tolist()
     for a, b in zip(first, [*first[1:], len(rows)]):
         row = rows[a:b] - rows[a]
@@ -91,9 +91,9 @@ def _pack(docs: list, ids: np.ndarray, counts: np.ndarray, row_tokens: int, matr
         at = row * row_tokens + before - row_start
         matrix = np.full(height * row_tokens, PADDING, dtype=token_type)
         position = np.zeros(height * row_tokens, dtype="<u4")
-        places = gather(np.arange(len(matrix)), at, sizes[a:b])
-        matrix[places] = gather(ids, starts[a:b], sizes[a:b])
-        position[places] = gather(np.arange(row_tokens), np.zeros(b - a, dtype=np.int64), sizes[a:b])
+        for to, start, size in zip(at.tolist(), starts[a:b].tolist(), sizes[a:b].tolist()):
+            matrix[to:to + size] = ids[start:start + size]
+            position[to:to + size] = ramp[:size]
         yield {
             "rows": height, "ids": matrix.tobytes(), "position_ids": position.tobytes(), "segment_rows": row.astype(np.int32),
             "cu_seqlens": np.concatenate([[0], np.cumsum(sizes[a:b])]).astype(np.int32),
