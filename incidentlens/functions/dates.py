@@ -26,7 +26,7 @@ def _pattern_regex(fmt: str) -> tuple[str, list[str]]:
         order.append(m.group())
         pos = m.end()
     regex.append(re.escape(fmt[pos:]))
-    return "^" + "".join(regex) + "$", order
+    return "^" + "".join(regex) + r"\z", order
 
 
 def parse_with_formats(text: Column | str, formats: Sequence[str] = OCCURRENCE_FORMATS) -> Column:

@@ -17,8 +17,12 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Text as a double; unparseable text, NULL and NaN give NULL."""
-    return nan_to_null(_col(c).try_cast("double"))
+    """Text as a double; unparseable text, NULL and NaN give NULL.
+
+    Spark's cast also takes a type suffix, as in ``12d``; that is no number here.
+    """
+    c = _col(c)
+    return nan_to_null(F.when(~c.cast("string").rlike(r"[0-9.][dDfF]\s*\z"), c.try_cast("double")))
 
 
 def parse_whole_number(c: Column | str) -> Column:

@@ -50,12 +50,14 @@ def class_quotas(rows: DataFrame, label: str = "label", test_share: float = 0.2)
     """Test rows per class: floor(share·count), plus one each for the classes
     with the largest remainders (ties by smaller label) until the test set
     has ceil(share·N) rows.  One row per class, so the table is small."""
+    # Whole numbers only, so that equal remainders are equal.
+    percent = round(test_share * 100)
     counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())
-    base = F.floor(F.col("count") * F.lit(test_share))
+    base = F.floor(F.col("count") * percent / 100).cast("long")
     staged = counts.select(
-        label, "count", base.alias("base"), (F.col("count") * F.lit(test_share) - base).alias("rem"),
-        F.ceil(total * F.lit(test_share)).alias("target"), F.sum(base).over(Window.partitionBy()).alias("base_total"),
+        label, "count", base.alias("base"), (F.col("count") * percent % 100).alias("rem"),
+        F.ceil(total * percent / 100).alias("target"), F.sum(base).over(Window.partitionBy()).alias("base_total"),
     )
     order = F.row_number().over(Window.orderBy(F.desc("rem"), F.asc(label)))
     return staged.select(
@@ -70,16 +72,24 @@ def stratified_split(rows: DataFrame, content: Sequence[str], label: str = "labe
     quotas = class_quotas(rows, label, test_share).select(label, "quota")
     hashed = rows.withColumn("_h", row_hash(list(content), seed))
     ranked = positions(hashed, ["_h", *content], keys=[label], out="_pos")
-    # One row per class: a broadcast of bounded size.
-    joined = ranked.join(F.broadcast(quotas), label)
+    joined = ranked.join(quotas, label)
     return joined.withColumn("is_test", F.col("_pos") <= F.col("quota")).drop("_h", "_pos", "quota")
 
 
-def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "label", num_trees: int = 100, max_depth: int = 10, seed: int = 42):
-    """A random forest on codes used as plain numbers (ordered splits)."""
+def bins_for(rows: DataFrame, features: Sequence[str]) -> int:
+    """Bins that keep all whole-number codes of ``features`` apart."""
+    highest = rows.agg(F.max(F.greatest(*[F.col(f).cast("double") for f in features]))).first()[0]
+    return max(32, int(highest or 0) + 2)
+
+
+def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "label", num_trees: int = 100, max_depth: int = 20, seed: int = 42):
+    """A random forest on codes used as plain numbers (ordered splits).
+
+    Every code has a bin of its own, so a split may fall between any two.
+    """
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(train)
     rf = RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol=label, featuresCol="features", maxBins=64,
+        numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol=label, featuresCol="features", maxBins=bins_for(train, features),
         maxMemoryInMB=1024, cacheNodeIds=True,
     )
     return rf.fit(assembled)

@@ -2,36 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def kmeans_tiers(points: DataFrame, value: str = "mean_count", max_k: int = 5, seed: int = 42, restarts: int = 3) -> DataFrame:
+def best_tiers(values: np.ndarray, weights: np.ndarray, k: int) -> list[int]:
+    """First position of each of ``k`` runs of the sorted ``values`` with the
+    least sum of squared distances to the run means."""
+    values = values - np.average(values, weights=weights)
+    w, s, q = (np.concatenate([[0.0], np.cumsum(weights * values ** p)]) for p in range(3))
+    n = len(values)
+    starts = np.arange(n)
+    cost, choice = np.full(n + 1, np.inf), []
+    cost[0] = 0.0
+    for _ in range(k):
+        longer, first = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=int)
+        for end in range(1, n + 1):
+            i = starts[:end]
+            spread = q[end] - q[i] - (s[end] - s[i]) ** 2 / (w[end] - w[i])
+            total = cost[i] + np.maximum(spread, 0)
+            first[end] = total.argmin()
+            longer[end] = total[first[end]]
+        cost = longer
+        choice.append(first)
+    out, end = [], n
+    for first in reversed(choice):
+        end = int(first[end])
+        out.append(end)
+    return out[::-1]
+
+
+def _step(value: str) -> Column:
+    """``value`` to four significant digits."""
+    unit = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(value))) - 3)
+    return F.when(F.col(value) == 0, F.lit(0.0)).otherwise(F.round(F.col(value) / unit) * unit)
+
+
+def kmeans_tiers(points: DataFrame, value: str = "mean_count", max_k: int = 5) -> DataFrame:
     """Cluster points on ``value`` alone into k = min(max_k, distinct values)
-    tiers with MLlib k-means; tier 0 holds the highest centroid.
+    tiers; tier 0 holds the highest centroid.
 
-    The best of a few seeded fits (lowest within-cluster sum of squares) is
-    kept.  Output: the input columns plus cluster and centroid, the centroid
-    being the mean of the cluster's values.
+    Clusters of numbers are runs of the sorted values, so dynamic programming
+    finds the best ones.  It works on one sum per value of four significant
+    digits, which bounds what the driver gets.  Output: the input columns plus
+    cluster and centroid, the centroid being the mean of the cluster's values.
     """
-    k = min(max_k, points.select(value).distinct().count())
-    if k == 0:
-        return points.withColumn("cluster", F.lit(None).cast("int")).withColumn("centroid", F.lit(None).cast("double")).limit(0)
-    if k == 1:
-        labelled = points.withColumn("_raw", F.lit(0))
-    else:
-        vec = VectorAssembler(inputCols=[value], outputCol="_features").transform(points)
-        vec = vec.cache()
-        best, best_cost = None, None
-        for i in range(restarts):
-            model = KMeans(k=k, seed=seed + i, featuresCol="_features", predictionCol="_raw", maxIter=200, tol=0.0).fit(vec)
-            cost = model.summary.trainingCost
-            if best is None or cost < best_cost - 1e-12:
-                best, best_cost = model, cost
-        labelled = best.transform(vec).drop("_features")
-    centroids = labelled.groupBy("_raw").agg(F.avg(value).alias("centroid"))
-    # k rows at most: number the tiers by descending centroid.
-    numbered = centroids.select("_raw", "centroid", (F.row_number().over(Window.orderBy(F.desc("centroid"))) - 1).cast("int").alias("cluster"))
-    return labelled.join(F.broadcast(numbered), "_raw").drop("_raw")
+    stepped = points.withColumn("_step", _step(value))
+    sums = stepped.where(F.col(value).isNotNull()).groupBy("_step").agg(F.count("*").alias("n"), F.avg(value).alias("mean")).orderBy("_step").toPandas()
+    k = min(max_k, len(sums))
+    starts = sums["_step"].to_numpy()[best_tiers(sums["mean"].to_numpy(), sums["n"].to_numpy(), k)] if k else []
+    above = sum(((F.col("_step") < float(s)).cast("int") for s in starts), F.lit(0))
+    numbered = stepped.where(F.col(value).isNotNull()).withColumn("cluster", above.cast("int")).drop("_step")
+    centroids = numbered.groupBy("cluster").agg(F.avg(value).alias("centroid"))
+    return numbered.join(centroids, "cluster").select(*points.columns, "cluster", "centroid")

@@ -5,8 +5,9 @@ over its window; the payoff of a feature subset S is the mean score over the
 background rows of the point taking S from the explained summary and the
 other features from the background row.  With seven features all 128 subsets
 are enumerated, so the values are exact (Lundberg and Lee 2017, with the
-interventional payoff).  Work is grouped per location, and a group holds at
-most the sampled rows of one location (100 background, 50 explained).
+interventional payoff).  Every training sequence of a location is explained,
+and all of them are the background.  Work is grouped per location; a group holds
+one row per period of its series.
 """
 
 from __future__ import annotations
@@ -20,28 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlens.functions.hashing import row_hash
 from incidentlens.operators.sequences import MEAN_NAMES
 
-FEATURE_LABELS = ("count", "lag1", "lag2", "lag3", "trend", "sin", "cos")
+FEATURE_LABELS = ("count", "lag1", "lag2", "lag3", "trend_index", "month_sin", "month_cos")
 MAX_FEATURES = 12
 
 ATTRIBUTION_SCHEMA = "location string, target_period date, feature string, phi double"
 
 
-def draw_samples(means: DataFrame, background: int = 100, explain: int = 50, seed: int = 42) -> DataFrame:
-    """location, target_period, role: per location min(background, n) and,
-    independently, min(explain, n) distinct sequences, chosen by a seeded
-    hash of (role, location, target_period)."""
-    out = []
-    for role, size in (("background", background), ("explain", explain)):
-        h = row_hash([F.lit(role), "location", "target_period"], seed)
-        w = Window.partitionBy("location").orderBy(h, "target_period")
-        picked = means.select("*", F.row_number().over(w).alias("_r")).where(F.col("_r") <= size)
-        out.append(picked.drop("_r").withColumn("role", F.lit(role)))
-    return out[0].unionByName(out[1])
-
-
 def _weights(m: int) -> np.ndarray:
     return np.array([factorial(s) * factorial(m - s - 1) / factorial(m) for s in range(m)])
 
@@ -72,28 +59,27 @@ def exact_shapley(explained: np.ndarray, background: np.ndarray, score: Callable
     return phi
 
 
-def attribute(samples: DataFrame, models: DataFrame | None, scorer_for: Callable) -> DataFrame:
+def attribute(summaries: DataFrame, models: DataFrame | None, scorer_for: Callable) -> DataFrame:
     """Shapley values per explained sequence and feature.
 
-    ``samples`` has location, target_period, role and the mean columns;
+    ``summaries`` has location, target_period and the mean columns;
     ``scorer_for(model_record)`` returns a function scoring summaries (rows of
     seven means).  With ``models`` the scorer is built from each location's
     model row, joined per location by a co-grouped call.
     """
     from incidentlens.shipping import ship_package
 
-    ship_package(samples.sparkSession)
+    ship_package(summaries.sparkSession)
     cols = list(MEAN_NAMES)
 
     def solve(location, pdf: pd.DataFrame, model: pd.DataFrame | None) -> pd.DataFrame:
-        bg = pdf[pdf["role"] == "background"][cols].to_numpy(np.float64)
-        ex_rows = pdf[pdf["role"] == "explain"].sort_values("target_period")
-        if len(ex_rows) == 0 or len(bg) == 0:
+        ex_rows = pdf.sort_values("target_period")
+        if len(ex_rows) == 0:
             return pd.DataFrame(columns=["location", "target_period", "feature", "phi"])
         record = None if model is None or len(model) == 0 else model.iloc[0].to_dict()
         solver = scorer_for(record)
         ex = ex_rows[cols].to_numpy(np.float64)
-        phi = solver.shapley(ex, bg) if hasattr(solver, "shapley") else exact_shapley(ex, bg, solver)
+        phi = solver.shapley(ex, ex) if hasattr(solver, "shapley") else exact_shapley(ex, ex, solver)
         periods = np.repeat(ex_rows["target_period"].to_numpy(), len(cols))
         return pd.DataFrame({
             "location": location,
@@ -104,18 +90,18 @@ def attribute(samples: DataFrame, models: DataFrame | None, scorer_for: Callable
 
     # An explicit partition count keeps adaptive execution from folding the
     # small per-location groups into one task.
-    parts = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    samples = samples.repartition(parts, "location")
+    parts = int(summaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    summaries = summaries.repartition(parts, "location")
     if models is None:
         def one(key, pdf):
             return solve(key[0], pdf, None)
-        return samples.groupBy("location").applyInPandas(one, ATTRIBUTION_SCHEMA)
+        return summaries.groupBy("location").applyInPandas(one, ATTRIBUTION_SCHEMA)
 
     def both(key, pdf, mdf):
         return solve(key[0], pdf, mdf)
 
     models = models.repartition(parts, "location")
-    return samples.groupBy("location").cogroup(models.groupBy("location")).applyInPandas(both, ATTRIBUTION_SCHEMA)
+    return summaries.groupBy("location").cogroup(models.groupBy("location")).applyInPandas(both, ATTRIBUTION_SCHEMA)
 
 
 def importance_ranking(attributions: DataFrame) -> DataFrame:

@@ -47,8 +47,10 @@ def forecast_inputs(panel: DataFrame, windows: DataFrame | int, min_extra_rows:
     if isinstance(windows, int):
         max_window = windows
     else:
-        max_window = 12
-    staged = model_inputs(scaled_panel(panel), max_window)
+        wanted = windows.select("location").distinct()
+        panel = panel.join(wanted, "location", "left_semi")
+        max_window = windows.agg(F.max("window")).first()[0] or 1
+    staged = model_inputs(scaled_panel(panel), int(max_window))
     if isinstance(windows, int):
         staged = staged.withColumn("window", F.lit(windows))
     else:
@@ -118,6 +120,27 @@ def fit_forecasters(inputs: DataFrame, n_trees: int = 100, max_depth: int = 6, l
     return spread.groupBy("location", "window").applyInPandas(fit_group, MODEL_SCHEMA)
 
 
+def future_counts(forest: booster.Forest, recent: np.ndarray, horizon: int) -> np.ndarray:
+    """Scaled counts of the next ``horizon`` periods after the rows ``recent``.
+
+    The table of rows is made once, its last row repeated for every period to
+    come; only the count column of those rows is then filled in.
+    """
+    rows = np.concatenate([recent, np.broadcast_to(recent[-1], (horizon, recent.shape[1]))])
+    for ahead in range(len(recent), len(rows)):
+        rows[ahead, 0] = booster.predict(forest, rows[ahead - len(recent):ahead].reshape(1, -1))[0]
+    return rows[len(recent):, 0]
+
+
+def _future(model: dict) -> pd.DataFrame:
+    recent = np.array(model["seed"], dtype=np.float64).reshape(-1, N_FEATURES)
+    counts = future_counts(booster.from_record(model), recent, int(model["_h"]))
+    return pd.DataFrame({
+        "location": model["location"], "window": model["window"], "step": np.arange(1, len(counts) + 1),
+        "forecast": _restore(counts, model["lo_count"], model["hi_count"]),
+    })
+
+
 def roll_forward(models: DataFrame, horizon: int | str = 3) -> DataFrame:
     """(location, window, step, forecast) for steps 1..horizon per model.
 
@@ -132,19 +155,8 @@ def roll_forward(models: DataFrame, horizon: int | str = 3) -> DataFrame:
     ship_package(models.sparkSession)
 
     def roll(batches):
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                forest = booster.from_record(rec)
-                k = int(rec["window"])
-                seq = np.asarray(rec["seed"], np.float64).reshape(k, N_FEATURES)
-                for step in range(1, int(rec["_h"]) + 1):
-                    p = float(booster.predict(forest, seq.reshape(1, -1))[0])
-                    out.append((rec["location"], k, step, float(_restore(np.array([p]), rec["lo_count"], rec["hi_count"])[0])))
-                    nxt = seq[-1].copy()
-                    nxt[0] = p
-                    seq = np.vstack([seq[1:], nxt])
-            yield pd.DataFrame(out, columns=["location", "window", "step", "forecast"])
+        for models_here in batches:
+            yield pd.concat([_future(m) for m in models_here.to_dict("records")] or [pd.DataFrame(columns=["location", "window", "step", "forecast"])])
 
     return src.mapInPandas(roll, FORECAST_SCHEMA)
 

@@ -132,14 +132,3 @@ def period_collections(features: DataFrame) -> DataFrame:
         F.lit("]}"),
     )
     return grouped.select("period", "feature_count", body.alias("document"))
-
-
-def conditional_sample(df: DataFrame, content_cols, threshold: int = 500, fraction: float = 0.25, seed: int = 42) -> DataFrame:
-    """All rows when there are at most ``threshold``, else a seeded
-    ``fraction`` of rows chosen by a hash of each row's content."""
-    from incidentlens.functions.hashing import unit_fraction
-
-    n = df.count()
-    if n <= threshold:
-        return df
-    return df.where(unit_fraction(content_cols, seed) < F.lit(fraction))

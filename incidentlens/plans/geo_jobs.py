@@ -106,11 +106,6 @@ def geojson_period_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.period_collections(located_features(spark, data_dir))
 
 
-def conditional_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    features = located_features(spark, data_dir).select("location", "period", "crime_count")
-    return geo.conditional_sample(features, ["location", "period", "crime_count"], seed=seed)
-
-
 def map_label_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = incidents_panel(spark, data_dir)
     # A location's rows number at most its months, so the window is small.

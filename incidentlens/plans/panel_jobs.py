@@ -7,14 +7,15 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.functions.dates import OCCURRENCE_FORMATS, month_start, parse_with_formats
+from incidentlens.functions.dates import OCCURRENCE_FORMATS, month_start, parse_with_formats, period_from_parts
 from incidentlens.operators.encoding import build_dictionary
 from incidentlens.operators.panel import PANEL_COLUMNS, add_lags, add_trend_index, monthly_counts, monthly_panel
 from incidentlens.operators.ordering import positions
 from incidentlens.operators.yearly import yearly_panel
 from incidentlens.sources.incidents import clean_null_tokens, read_incidents, resolve_incident_columns
 from incidentlens.sources.yearly import normalize_headers, read_yearly_parquet
-from incidentlens.storage import new_run_dir
+from incidentlens.sources.tables import read_table, table_path
+from incidentlens.storage import new_run_dir, path_exists
 
 
 def build_panel(incidents: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def write_panel(panel: DataFrame, out_dir: str) -> tuple[str, str]:
         .write.mode("overwrite")
         .parquet(panel_path)
     )
-    build_dictionary(panel, ["location"]).select("value", "code").write.mode("overwrite").parquet(dict_path)
+    build_dictionary(panel.sparkSession.read.parquet(panel_path), ["location"]).select("value", "code").write.mode("overwrite").parquet(dict_path)
     return panel_path, dict_path
 
 
@@ -100,13 +101,13 @@ def incident_scan_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_location_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which headers of the incident table serve as date and location, and
     how many of its rows have a value in each."""
-    inc = read_incidents(spark, data_dir)
+    inc = spark.read.parquet(table_path(data_dir, "incident_reports"))
     date_col, location_col = resolve_incident_columns(inc)
     return inc.agg(
         F.lit(date_col).alias("date_column"),
         F.lit(location_col).alias("location_column"),
-        F.count(F.col(date_col)).alias("date_values"),
-        F.count(F.col(location_col)).alias("location_values"),
+        F.count(F.col(f"`{date_col}`")).alias("date_values"),
+        F.count(F.col(f"`{location_col}`")).alias("location_values"),
     )
 
 
@@ -175,11 +176,54 @@ def select_panel_source(
     raise ValueError("no panel source: give incidents, yearly totals or a prepared panel")
 
 
+def import_prepared_panel(prepared: DataFrame, codes: DataFrame) -> DataFrame:
+    """A panel prepared elsewhere, with coded locations, in the panel's columns.
+
+    Each row stays as it is; its code becomes the first name that has it, or the
+    code as text, and a month that doesn't exist gives no period.
+    """
+    names = codes.where("mapping = 'city'").groupBy("code").agg(F.min("value").alias("name"))
+    named = prepared.join(names, F.col("city_enc") == F.col("code"), "left")
+    return named.select(
+        F.coalesce("name", F.col("city_enc").cast("string")).alias("location"), period_from_parts("year", "month").alias("period"),
+        F.col("crime_count").alias("incident_count"), *[c for c in PANEL_COLUMNS if c not in ("location", "period", "incident_count")],
+    ).select(*PANEL_COLUMNS)
+
+
+def prepared_panel_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    return import_prepared_panel(read_table(spark, data_dir, "prepared_panel"), read_table(spark, data_dir, "code_mappings"))
+
+
 def panel_source_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel from the folder's incidents, falling back to its yearly totals;
-    the source used is recorded in the written panel's folder name."""
-    panel = select_panel_source(incidents=read_incidents(spark, data_dir), yearly=read_yearly_parquet(spark, data_dir))
-    return panel
+    """The panel of the folder's incidents, else of its yearly totals, else the
+    prepared one; ``source`` names which it was."""
+    there = lambda name: path_exists(spark, table_path(data_dir, name))
+    return select_panel_source(
+        read_incidents(spark, data_dir) if there("incident_reports") else None,
+        read_yearly_parquet(spark, data_dir) if there("yearly_totals") else None,
+        prepared_panel_import(spark, data_dir) if there("prepared_panel") else None,
+    )
+
+
+def late_record_report(spark: SparkSession, data_dir: str, days: int = 40) -> DataFrame:
+    """Share of records per location and month that arrived more than ``days``
+    days after the incident."""
+    inc = read_incidents(spark, data_dir).select(F.col("city").alias("location"), "reported_at", parse_with_formats("date_of_occurrence").alias("at"))
+    late = F.col("reported_at") > F.col("at") + F.expr(f"interval {days} days")
+    return inc.where("at is not null").groupBy("location", month_start("at").alias("period")).agg(
+        F.count("*").alias("records"), F.count_if(late).alias("late_records")
+    ).withColumn("late_share", F.col("late_records") / F.col("records"))
+
+
+def case_clearance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases closed per city and crime domain, and the median days it took;
+    repeated records count once."""
+    once = read_incidents(spark, data_dir).select("report_id", "city", "crime_domain", "case_closed", "reported_at", "date_case_closed").dropDuplicates(["report_id"])
+    closed = F.coalesce(F.col("case_closed") == "Yes", F.lit(False))
+    micros = F.timestamp_diff("MICROSECOND", F.col("reported_at"), F.col("date_case_closed"))
+    return once.groupBy("city", "crime_domain").agg(
+        F.count("*").alias("records"), F.count_if(closed).alias("closed_records"), F.median(F.when(closed, micros / 86_400_000_000)).alias("median_days")
+    ).select("city", "crime_domain", "records", "closed_records", (F.col("closed_records") / F.col("records")).alias("closed_share"), "median_days")
 
 
 # Reference SQL (DuckDB dialect) stating what the panel jobs return, over
@@ -245,3 +289,20 @@ PANEL_SOURCE_SELECTION_SQL = f"""
 SELECT location, period, year, month, CAST(incident_count AS DOUBLE) AS incident_count, CAST(lag1 AS DOUBLE) AS lag1,
   CAST(lag2 AS DOUBLE) AS lag2, CAST(lag3 AS DOUBLE) AS lag3, trend_index, month_sin, month_cos, 'incidents' AS source
 FROM ({MONTHLY_PANEL_SQL})"""
+
+LATE_RECORD_REPORT_SQL = f"""
+SELECT city AS location, CAST(date_trunc('month', occurred_at) AS DATE) AS period, count(*) AS records,
+  count(*) FILTER (reported_at > occurred_at + INTERVAL 40 DAY) AS late_records, count(*) FILTER (reported_at > occurred_at + INTERVAL 40 DAY) / count(*) AS late_share
+FROM (SELECT city, reported_at, {OCCURRENCE_SQL} AS occurred_at FROM incident_reports) WHERE occurred_at IS NOT NULL GROUP BY 1, 2"""
+
+CASE_CLEARANCE_REPORT_SQL = """
+SELECT city, crime_domain, count(*) AS records, count(*) FILTER (case_closed = 'Yes') AS closed_records,
+  count(*) FILTER (case_closed = 'Yes') / count(*) AS closed_share,
+  median(CASE WHEN case_closed = 'Yes' THEN date_diff('microsecond', reported_at, date_case_closed) / 86400000000 END) AS median_days
+FROM (SELECT DISTINCT ON (report_id) * FROM incident_reports) GROUP BY 1, 2"""
+
+PREPARED_PANEL_IMPORT_SQL = """
+SELECT COALESCE(m.value, CAST(city_enc AS VARCHAR)) AS location,
+  CASE WHEN month BETWEEN 1 AND 12 THEN make_date(year, month, 1) END AS period, year, month, crime_count AS incident_count,
+  lag1, lag2, lag3, trend_index, month_sin, month_cos
+FROM prepared_panel p LEFT JOIN (SELECT code, min(value) AS value FROM code_mappings WHERE mapping = 'city' GROUP BY 1) m ON p.city_enc = m.code"""

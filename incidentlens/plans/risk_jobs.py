@@ -13,7 +13,7 @@ from incidentlens.operators.panel import PANEL_COLUMNS
 from incidentlens.operators.profile import fingerprint
 from incidentlens.plans.panel_jobs import incidents_panel
 from incidentlens.sources.tables import table_path
-from incidentlens.storage import model_dir, path_exists
+from incidentlens.storage import cut_lineage, model_dir, path_exists
 
 
 def fitted_risk_model(spark: SparkSession, panel: DataFrame) -> tuple[RandomForestRegressionModel, DataFrame, str, bool]:
@@ -36,7 +36,7 @@ def fitted_risk_model(spark: SparkSession, panel: DataFrame) -> tuple[RandomFore
 
 def risk_regressor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or reuse) the risk regressor; one row describing the model."""
-    panel = incidents_panel(spark, data_dir)
+    panel = cut_lineage(incidents_panel(spark, data_dir))
     model, dictionary, folder, reused = fitted_risk_model(spark, panel)
     importances = model.featureImportances.toArray().tolist()
     return spark.createDataFrame(
@@ -46,7 +46,7 @@ def risk_regressor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_regressor_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = incidents_panel(spark, data_dir)
+    panel = cut_lineage(incidents_panel(spark, data_dir))
     model, dictionary, _, _ = fitted_risk_model(spark, panel)
     scenarios = spark.read.parquet(table_path(data_dir, "risk_scenarios"))
     return risk.score_scenarios(model, dictionary, scenarios)

@@ -47,14 +47,32 @@ DATE_CANDIDATES = ("date_of_occurrence", "Date of Occurrence", "Date")
 LOCATION_CANDIDATES = ("city", "City", "City_enc", "Location", "location")
 
 
+def as_incidents(raw: DataFrame) -> DataFrame:
+    """``raw`` with the names and types of the incident schema.
+
+    Its date and location columns are found by their known headers; an error
+    names the one that is missing.  Other columns it lacks are NULL.
+    """
+    date_col, location_col = resolve_incident_columns(raw)
+    source = {"date_of_occurrence": date_col, "city": location_col}
+    out = []
+    for field in INCIDENT_SCHEMA.fields:
+        name = source.get(field.name, field.name)
+        column = F.lit(None) if name not in raw.columns else F.col(f"`{name}`")
+        same = name in raw.columns and raw.schema[name].dataType == field.dataType
+        out.append((column if same else column.try_cast(field.dataType)).alias(field.name))
+    return raw.select(*out)
+
+
 def read_incidents(spark: SparkSession, data_dir: str, name: str = "incident_reports") -> DataFrame:
-    """Raw incident rows, read with the explicit incident schema (no inference)."""
-    return spark.read.schema(INCIDENT_SCHEMA).parquet(table_path(data_dir, name))
+    """Raw incident rows in the incident schema, whatever the file calls its date
+    and location columns."""
+    return as_incidents(spark.read.parquet(table_path(data_dir, name)))
 
 
-def read_incident_csv(spark: SparkSession, path: str, schema: StructType = INCIDENT_SCHEMA) -> DataFrame:
-    """Incident rows from delimited text with a header, typed by ``schema``."""
-    return spark.read.csv(path, header=True, schema=schema, enforceSchema=False, mode="PERMISSIVE")
+def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Incident rows from delimited text with a header."""
+    return as_incidents(spark.read.csv(path, header=True))
 
 
 def clean_null_tokens(df: DataFrame) -> DataFrame:

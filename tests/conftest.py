@@ -19,7 +19,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ("incident_reports", "yearly_totals", "place_coordinates", "code_mappings", "risk_scenarios", "forecast_requests")
+TABLES = ("incident_reports", "yearly_totals", "place_coordinates", "code_mappings", "risk_scenarios", "forecast_requests", "prepared_panel")
 
 
 def data_dir(scale: str) -> str:

@@ -127,15 +127,6 @@ def test_header_errors_name_missing_columns(spark):
         normalize_headers(df)
 
 
-def test_conditional_sample_threshold(spark):
-    small = spark.range(500).withColumn("v", F.col("id") * 2)
-    assert geo.conditional_sample(small, ["id", "v"]).count() == 500
-    big = spark.range(501).withColumn("v", F.col("id") * 2)
-    n = geo.conditional_sample(big, ["id", "v"]).count()
-    assert abs(n - 0.25 * 501) <= 4 * math.sqrt(0.1875 * 501)
-    assert n == geo.conditional_sample(big.repartition(5), ["id", "v"]).count()
-
-
 def _fit_and_roll(spark, panel, horizon=3):
     models = forecast.fit_forecasters(forecast.forecast_inputs(panel, 3), n_trees=20)
     return {(r.location, r.step): r.forecast for r in forecast.roll_forward(models, horizon).collect()}
@@ -232,3 +223,105 @@ def test_tree_shapley_equals_subset_enumeration():
     fast = scorer.shapley(ex, bg)
     assert np.abs(fast - exact_shapley(ex, bg, scorer)).max() < 1e-12
     assert np.abs(fast.sum(axis=1) - (scorer(ex) - scorer(bg).mean())).max() < 1e-12
+
+
+def test_future_counts_by_hand(monkeypatch):
+    """With a model that adds a hundredth of the newest count to the oldest one."""
+    monkeypatch.setattr(forecast.booster, "predict", lambda _, x: x[:, 0] + x[:, 14] / 100)
+    recent = np.arange(21.0).reshape(3, 7)  # counts 0, 7 and 14
+    assert np.allclose(forecast.future_counts(None, recent, 4), [0.14, 7.0014, 14.070014, 0.14 + 0.14070014])
+    assert recent[-1, 0] == 14.0
+
+
+def test_first_step_is_the_models_own_prediction(spark):
+    from incidentlens.operators import booster
+    from incidentlens.operators.panel import add_panel_features
+
+    models = forecast.fit_forecasters(forecast.forecast_inputs(add_panel_features(_series(spark, [3, 5, 4, 6, 8, 7, 9, 6, 5, 7, 8, 9, 10, 6])), 3), n_trees=10)
+    model = models.first().asDict()
+    own = booster.predict(booster.from_record(model), np.array([model["seed"]]))[0] * (model["hi_count"] - model["lo_count"]) + model["lo_count"]
+    assert math.isclose(forecast.roll_forward(models, 1).first()["forecast"], own)
+
+
+def test_request_with_a_window_of_thirteen_months(spark):
+    from incidentlens.operators.panel import add_panel_features
+    from incidentlens.plans.forecast_jobs import answer_requests
+
+    panel = add_panel_features(_series(spark, [3, 5, 4, 6, 8, 7, 9] * 4, "A"))
+    requests = spark.createDataFrame([(1, "A", 13, 2), (2, "A", 3, 1), (3, "B", 13, 2)], "request_id long, location string, window_size int, horizon int")
+    got = sorted((r.request_id, r.step, r.status) for r in answer_requests(spark, panel, requests, "requests").collect() if r.step)
+    assert got == [(1, 1, "ok"), (1, 2, "ok"), (2, 1, "ok")]
+
+
+def test_incident_headers_of_the_file(spark, tmp_path):
+    from incidentlens.plans.panel_jobs import incidents_panel
+    from incidentlens.sources.incidents import read_incident_csv
+
+    rows = spark.createDataFrame([("01-02-2024", "A"), ("01-03-2024", "A"), ("01-03-2024\n", "A")], "Date string, City string")
+    rows.write.parquet(str(tmp_path / "good/incident_reports.parquet"))
+    assert [(r.location, r.incident_count) for r in incidents_panel(spark, str(tmp_path / "good")).collect()] == [("A", 2)]
+    for missing, role in (("Date", "date"), ("City", "location")):
+        rows.drop(missing).write.parquet(str(tmp_path / role / "incident_reports.parquet"))
+        with pytest.raises(ValueError, match=f"no {role} column"):
+            incidents_panel(spark, str(tmp_path / role))
+    rows.limit(2).write.csv(str(tmp_path / "csv"), header=True)
+    assert {(r.date_of_occurrence, r.city, r.victim_age) for r in read_incident_csv(spark, str(tmp_path / "csv")).collect()} == {("01-02-2024", "A", None), ("01-03-2024", "A", None)}
+
+
+def test_panel_falls_back_to_the_next_source(spark, small_dir, tmp_path):
+    from incidentlens.plans.panel_jobs import panel_source_selection
+
+    tables = ["incident_reports", "yearly_totals", "prepared_panel"]
+    for n, source in enumerate(("incidents", "yearly", "prepared")):
+        folder = tmp_path / source
+        folder.mkdir()
+        for name in [*tables[n:], "code_mappings"]:
+            (folder / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+        assert {r.source for r in panel_source_selection(spark, str(folder)).select("source").distinct().collect()} == {source}
+    with pytest.raises(ValueError, match="no panel source"):
+        panel_source_selection(spark, str(tmp_path))
+
+
+def test_number_text_with_a_type_suffix_is_no_number(spark):
+    from incidentlens.functions.numbers import parse_number
+
+    rows = spark.createDataFrame([("12d",), ("1.f ",), ("12",), (" 1e3 ",), ("-",), (None,)], "t string")
+    assert [r[0] for r in rows.select(parse_number("t")).collect()] == [None, None, 12.0, 1000.0, None, None]
+
+
+def test_equal_remainders_go_to_the_smaller_label(spark):
+    rows = spark.createDataFrame([(0,)] + [(1,)] * 6, "label int")
+    assert {r.label: r.quota for r in classify.class_quotas(rows).collect()} == {0: 1, 1: 1}
+
+
+def test_tiers_are_the_best_on_random_values():
+    from itertools import combinations
+
+    from incidentlens.operators.clustering import best_tiers
+
+    rng = np.random.default_rng(0)
+    for _ in range(60):
+        v = np.sort(rng.choice([rng.random(12), rng.exponential(9, 12)], axis=0))
+        cost = lambda cuts: sum(((p - p.mean()) ** 2).sum() for p in np.split(v, cuts))
+        assert math.isclose(cost(best_tiers(v, np.ones(12), 4)[1:]), min(cost(c) for c in combinations(range(1, 12), 3)), abs_tol=1e-9)
+
+
+def test_sequences_of_the_null_location_are_explained(spark):
+    from incidentlens.operators.panel import add_panel_features
+    from incidentlens.plans.explain_jobs import training_summaries
+
+    panel = add_panel_features(_series(spark, [3, 5, 4, 6, 8, 7, 9, 6, 5, 7, 8, 9, 10, 6], None))
+    assert training_summaries(panel).count() == 5
+
+
+def test_classifier_keeps_up_with_the_description_rule(spark, medium_dir):
+    """Against predicting each description's most frequent domain."""
+    from incidentlens.plans.classify_jobs import SPLIT_CONTENT, split_rows
+
+    split = split_rows(spark, medium_dir)[0].select(*SPLIT_CONTENT, "label", "is_test").cache()
+    train, test = split.where("not is_test"), split.where("is_test")
+    forest = classify.accuracy(classify.predict(classify.fit_forest(train, num_trees=30), test)).first()["accuracy"]
+    rule = train.groupBy("description_code").agg(F.mode("label").alias("prediction"))
+    plain = classify.accuracy(test.join(rule, "description_code")).first()["accuracy"]
+    split.unpersist()
+    assert forest >= plain - 0.01
