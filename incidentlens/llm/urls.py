@@ -114,7 +114,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     )
     shapes = written(sites.groupBy("host", "shape", F.col("found.verdict").alias("verdict")).agg(F.count("*").alias("n")), "url-shapes")
     names = shapes.select("host").distinct().select("host", F.explode(F.array_distinct(F.split("host", "[^a-z]+"))).alias("name")).where("name != ''")
-    words = segment_names(names.select("name"), word_counts(pages, html_col))
+    words = segment_names(names.select("name"), written(word_counts(pages, html_col), "word-counts"))
     host_words = names.join(words, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words"))
     path_words = F.array_remove(F.split(_lowered(F.col("shape")), "[^a-z0-9]+"), "")
     tokens = written(
