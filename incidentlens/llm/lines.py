@@ -1,9 +1,10 @@
-"""Removal of passages of several lines that occur more than once in a corpus.
+"""Removal of passages that occur more than once in a corpus, line by line.
 
-A rolling hash over the hashes of neighbouring lines chooses where a text is
-cut, so a shared passage is cut alike wherever it stands.  Chunks of two or
-more lines with equal hashes are compared byte for byte with their first
-occurrence, and all but that first one are removed.
+A rolling hash over the hashes of neighbouring lines is taken at every line.
+Chunks are the longest runs of lines whose rolling hashes all stand in the same
+earlier place, one after the other.  So content alone sets their boundaries:
+a shared passage is cut exactly at its ends, whatever stands around it.  Each
+chunk is compared byte for byte with its first occurrence before it is removed.
 """
 
 from __future__ import annotations
@@ -13,101 +14,104 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlens.llm.blocks import spare_name, text_blocks, written
 from incidentlens.shipping import ship_package
 
-#: Lines that the rolling hash covers, and lines a chunk has at least.
+#: Lines that the rolling hash covers.
 WINDOW = 2
-LEAST_LINES = 2
-_FACTOR = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
+#: A line of more words is a passage by itself.
+LONG_LINE_WORDS = 50
+#: Chunks of fewer words, such as blank lines or closing brackets, stay.
+LEAST_WORDS = 10
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def cut_lines(hashes: list[int]) -> list[int]:
-    """Where chunks end, as numbers of lines from the start; the last is the text's end.
-
-    A chunk ends where the rolling hash is lower than at both neighbouring lines.
-    That depends on nearby lines alone, keeps boundaries two lines apart, and
-    gives three lines a chunk on average.  A single line left over at either end
-    belongs to the chunk beside it.
-    """
-    rolled, value = [], 0
-    leaving = pow(_FACTOR, WINDOW, 1 << 64)
-    for i, line in enumerate(hashes):
-        value = value * _FACTOR + line - (hashes[i - WINDOW] * leaving if i >= WINDOW else 0) & _MASK
-        rolled.append((value ^ value >> 32) * _FACTOR & _MASK)
-    last = len(hashes) - LEAST_LINES
-    ends = [i + 1 for i in range(LEAST_LINES - 1, last) if rolled[i - 1] > rolled[i] < rolled[i + 1]]
-    return [*ends, len(hashes)]
-
-
-def _chunks(text: str) -> Iterator[tuple[int, int, str]]:
-    """``(first line, number of lines, text)`` of each chunk of several lines."""
-    lines = text.split("\n")
-    start = 0
-    for end in cut_lines([xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in lines]):
-        if end - start >= LEAST_LINES:
-            yield start, end - start, "\n".join(lines[start:end])
-        start = end
+def rolling_hashes(lines: np.ndarray) -> np.ndarray:
+    """The hash of each ``WINDOW`` neighbouring lines, from the lines' own hashes."""
+    rolled = np.zeros(max(len(lines) - WINDOW + 1, 0), dtype=np.uint64)
+    for k in range(WINDOW):
+        rolled = (rolled ^ rolled >> np.uint64(32)) * _FACTOR + lines[k:k + len(rolled)]
+    return rolled
 
 
-def chunk_index(docs: DataFrame) -> DataFrame:
-    """``(id, first, lines, chars, hash)`` for each chunk of several lines of ``(id, text)``."""
+def line_index(docs: DataFrame) -> DataFrame:
+    """``(id, first, lines, hash)`` for the lines under each rolling hash of
+    ``(id, text)``, and for each long line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches, "text"):
-            rows = [
-                (n, first, lines, len(chunk), xxhash.xxh3_64_intdigest(chunk.encode("utf-8", "replace")))
-                for n, text in enumerate(texts) if "\n" in text for first, lines, chunk in _chunks(text)
-            ]
-            if rows:
-                n, first, lines, chars, hashes = zip(*rows)
+            split = [t.split("\n") for t in texts]
+            counts = np.array([len(s) for s in split])
+            flat = [line for s in split for line in s]
+            hashes = np.array([xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in flat], dtype=np.uint64)
+            owner = np.repeat(np.arange(len(split)), counts)
+            place = np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)
+            several = np.flatnonzero(place + WINDOW <= counts[owner])
+            alone = np.array([i for i, line in enumerate(flat) if len(line) > 2 * LONG_LINE_WORDS and len(line.split()) > LONG_LINE_WORDS], dtype=np.int64)
+            at = np.concatenate([several, alone])
+            if len(at):
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(n)), pa.array(first, pa.int32()), pa.array(lines, pa.int32()), pa.array(chars, pa.int64()),
-                    pa.array(np.array(hashes, dtype=np.uint64).view(np.int64)),
-                ], names=["id", "first", "lines", "chars", "hash"])
+                    part.column(0).take(pa.array(owner[at])), pa.array(place[at].astype(np.int32)),
+                    pa.array(np.repeat(np.array([WINDOW, 1], dtype=np.int32), [len(several), len(alone)])),
+                    pa.array(np.concatenate([rolling_hashes(hashes)[several], hashes[alone]]).view(np.int64)),
+                ], names=["id", "first", "lines", "hash"])
 
-    return docs.select("id", "text").mapInArrow(run, f"id {dict(docs.dtypes)['id']}, first int, lines int, chars long, hash long")
+    return docs.select("id", "text").mapInArrow(run, f"id {dict(docs.dtypes)['id']}, first int, lines int, hash long")
+
+
+def repeated_chunks(index: DataFrame) -> DataFrame:
+    """``(id, first, lines, from_id, from_first)``: runs of lines that seem to stand
+    at an earlier place, the one with the smallest id and line."""
+    earliest = index.groupBy("hash", "lines").agg(F.count("*").alias("times"), F.min(F.struct("id", "first")).alias("at")).where("times > 1")
+    repeats = index.join(earliest, ["hash", "lines"]).where("not (id = at.id and first = at.first)").select(
+        "id", "first", (F.col("first") + F.col("lines")).alias("end"), F.col("at.id").alias("from_id"), (F.col("first") - F.col("at.first")).alias("shift")
+    )
+    # One group holds lines of one document only.
+    group = ["id", "from_id", "shift"]
+    in_order = Window.partitionBy(*group).orderBy("first", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = repeats.withColumn("starts", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("starts").over(in_order))
+    return runs.groupBy(*group, "run").agg(F.min("first").alias("first"), F.max("end").alias("end")).select(
+        "id", "first", (F.col("end") - F.col("first")).alias("lines"), "from_id", (F.col("first") - F.col("shift")).alias("from_first")
+    )
 
 
 def _without(text: str, repeats: list[dict]) -> tuple[str, int]:
     """``text`` without the repeats that it really holds, and the lines removed."""
-    lines, kept, at = text.split("\n"), [], 0
-    for r in sorted(repeats, key=lambda r: r["first"]):
+    lines = text.split("\n")
+    kept = np.ones(len(lines), dtype=bool)
+    for r in repeats:
         end = r["first"] + r["lines"]
-        if r["first"] >= at and "\n".join(lines[r["first"]:end]) == r["chunk"]:
-            kept += lines[at:r["first"]]
-            at = end
-    kept += lines[at:]
-    return "\n".join(kept), len(lines) - len(kept)
+        if "\n".join(lines[r["first"]:end]) == r["chunk"]:
+            kept[r["first"]:end] = False
+    return "\n".join(lines[i] for i in np.flatnonzero(kept)), int((~kept).sum())
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated chunks taken out of the text, and ``removed_lines``.
 
-    The first occurrence stays: the one in the document with the smallest id,
-    nearest its beginning.  Texts of one line are left alone, and so are rows
-    with a null id; a null text stays null.  A text of which every chunk is
-    repeated becomes empty.  Rows that share an id are treated as copies of one
-    document.  A column ``removed_lines`` of ``docs`` is replaced.
+    A chunk has several lines and at least ``LEAST_WORDS`` words, or is one line of
+    more than ``LONG_LINE_WORDS`` words.  The first occurrence stays: the one in
+    the document with the smallest id, nearest its beginning.  Chunks may overlap;
+    every line removed still stands at an earlier place.  Rows with a null id are
+    left alone; a null text stays null.  A text of which every line is repeated
+    becomes empty.  Rows that share an id are treated as copies of one document.
+    A column ``removed_lines`` of ``docs`` is replaced.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    index = written(chunk_index(texts.where("id is not null")), "chunks")
-    first = index.groupBy("hash", "chars").agg(F.count("*").alias("times"), F.min(F.struct("id", "first")).alias("keep")).where("times > 1")
-    repeats = index.join(first, ["hash", "chars"])
-    kept = repeats.where("id = keep.id and first = keep.first").groupBy("id").agg(F.collect_set(F.struct("first", "lines", "chars", "hash")).alias("parts"))
+    repeats = written(repeated_chunks(written(line_index(texts.where("id is not null")), "lines")), "chunks")
+    place = ["from_id", "from_first", "lines"]
+    kept = repeats.groupBy("from_id").agg(F.collect_set(F.struct("from_first", "lines")).alias("parts"))
     chunks = (
-        texts.join(kept, "id").select(F.split("text", "\n", -1).alias("lines_of"), F.explode("parts").alias("part"))
-        .select("part.hash", "part.chars", F.array_join(F.slice("lines_of", F.col("part.first") + 1, F.col("part.lines")), "\n").alias("chunk"))
-    )
-    removals = (
-        repeats.where("not (id = keep.id and first = keep.first)").join(chunks, ["hash", "chars"])
-        .groupBy("id").agg(F.collect_list(F.struct("first", "lines", "chunk")).alias("repeats"))
+        texts.join(kept, F.col("id") == F.col("from_id")).select("from_id", F.split("text", "\n", -1).alias("lines_of"), F.explode("parts").alias("part"))
+        .select("from_id", "part.*", F.array_join(F.slice("lines_of", F.col("part.from_first") + 1, F.col("part.lines")), "\n").alias("chunk"))
+        .where(F.regexp_count("chunk", F.lit(r"\S+")) >= LEAST_WORDS)
     )
+    removals = repeats.join(chunks, place).groupBy("id").agg(F.collect_list(F.struct("first", "lines", "chunk")).alias("repeats"))
     fields = [f for f in docs.schema.fields if f.name != "removed_lines"]
     names = [f.name for f in fields]
     key, parts = spare_name(names, "key"), spare_name(names, "parts")

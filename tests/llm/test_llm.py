@@ -190,10 +190,29 @@ def test_repeated_passages_leave_once(spark):
     frame = spark.createDataFrame([(i, t, "k", [1]) for i, t in rows], "doc_id long, text string, key string, parts array<int>")
     got = {r["doc_id"]: r for r in lines.remove_repeated_chunks(frame).collect()}
     assert len(got) == 8 and all(got[i]["text"] == rows[i][1] for i in (0, 3, 4, 5, 6))
-    kept = got[1]["text"].split("\n")
-    # Only the chunks at the passage's two edges, which hold neighbouring lines, may stay.
-    assert all(x in kept for x in b[3:]) and not any(x in kept for x in passage[8:-8])
-    assert got[1]["removed_lines"] == 50 - len(kept) and got[0]["key"] == "k" and not got[7]["text"].startswith(passage[10])
+    assert got[1]["text"] == "\n".join(a + b) and got[1]["removed_lines"] == 40
+    assert (got[2]["text"], got[7]["text"], got[0]["key"]) == ("", "", "k")
+
+
+def test_short_passages_are_found_wherever_they_stand(spark):
+    rng = random.Random(8)
+    own = lambda: [words(rng, 9) for _ in range(rng.randint(1, 4))]
+    passages = [[words(rng, 60)], [words(rng, 30), words(rng, 30)], [words(rng, 5), words(rng, 50), words(rng, 5)]]
+    around = [(own(), own()) for _ in range(30)]
+    rows = [(i, "\n".join(a + passages[i % 3] + ["", ""] + b)) for i, (a, b) in enumerate(around)]
+    got = {r["doc_id"]: r["text"] for r in lines.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # Blank lines are no passage, except where they continue one.
+    without = lambda text: [x for x in text.split("\n") if x]
+    assert all(got[i] == rows[i][1] for i in range(3))
+    assert all(without(got[i]) == around[i][0] + around[i][1] for i in range(3, 30))
+
+
+def test_a_repeating_text_keeps_each_line_once(spark):
+    rng = random.Random(9)
+    x, y = words(rng, 12), words(rng, 12)
+    rows = [(0, "\n".join([x, y] * 4)), (1, "\n".join([y] * 3)), (1, "\n".join([y] * 3)), (2, "\n".join(["}", ""] * 5))]
+    got = sorted(tuple(r) for r in lines.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
+    assert got[0] == (0, f"{x}\n{y}") and got[1] == got[2] == (1, y)
 
 
 def test_vectors_equal_all_pairs(spark):
