@@ -9,7 +9,7 @@ chunk is compared byte for byte with its first occurrence before it is removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlens.llm.blocks import spare_name, text_blocks, written
+from incidentlens.llm.blocks import BLOCK_CHARS, spare_name, text_blocks, written
 from incidentlens.shipping import ship_package
 
 #: Lines that the rolling hash covers.
@@ -79,6 +79,19 @@ def repeated_chunks(index: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(chunks: Iterable[tuple[int, int, str]]) -> Iterator[list[tuple[int, int, str]]]:
+    """Lists of chunks with about ``BLOCK_CHARS`` characters at most."""
+    held, chars = [], 0
+    for chunk in chunks:
+        held.append(chunk)
+        chars += len(chunk[2])
+        if chars > BLOCK_CHARS:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held
+
+
 def _without(text: str, repeats: list[dict]) -> tuple[str, int]:
     """``text`` without the repeats that it really holds, and the lines removed."""
     lines = text.split("\n")
@@ -102,21 +115,32 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A column ``removed_lines`` of ``docs`` is replaced.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    repeats = written(repeated_chunks(written(line_index(texts.where("id is not null")), "lines")), "chunks")
-    place = ["from_id", "from_first", "lines"]
-    kept = repeats.groupBy("from_id").agg(F.collect_set(F.struct("from_first", "lines")).alias("parts"))
-    chunks = (
-        texts.join(kept, F.col("id") == F.col("from_id")).select("from_id", F.split("text", "\n", -1).alias("lines_of"), F.explode("parts").alias("part"))
-        .select("from_id", "part.*", F.array_join(F.slice("lines_of", F.col("part.from_first") + 1, F.col("part.lines")), "\n").alias("chunk"))
-        .where(F.regexp_count("chunk", F.lit(r"\S+")) >= LEAST_WORDS)
-    )
-    removals = repeats.join(chunks, place).groupBy("id").agg(F.collect_list(F.struct("first", "lines", "chunk")).alias("repeats"))
     fields = [f for f in docs.schema.fields if f.name != "removed_lines"]
     names = [f.name for f in fields]
     key, parts = spare_name(names, "key"), spare_name(names, "parts")
-    found = removals.select(F.col("id").alias(key), F.col("repeats").alias(parts))
-    joined = docs.select(*names).join(found, F.col(id_col) == F.col(key), "left").drop(key)
+    # Both joins below shuffle exactly these rows, so Spark writes the texts once.
+    named = docs.select(*names).where(F.col(id_col).isNotNull())
+    index = written(line_index(named.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))), "lines")
+    repeats = written(repeated_chunks(index), "chunks")
+    wanted = repeats.groupBy(F.col("from_id").alias(key)).agg(F.collect_set(F.struct("from_first", "lines")).alias(parts))
+
+    def quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int32(), pa.int32(), pa.string()]
+        for part, texts in text_blocks(batches, text_col):
+            for n, (text, places) in enumerate(zip(texts, part.column(len(names)).to_pylist())):
+                lines = text.split("\n")
+                chunks = ((p["from_first"], p["lines"], "\n".join(lines[p["from_first"]:p["from_first"] + p["lines"]])) for p in places)
+                for some in _blocks(c for c in chunks if len(c[2].split()) >= LEAST_WORDS):
+                    of = part.column(names.index(id_col)).take(pa.array([n] * len(some)))
+                    yield pa.RecordBatch.from_arrays([of, *map(pa.array, zip(*some), kinds)], names=["from_id", "from_first", "lines", "chunk"])
+
+    chunks = named.join(wanted, F.col(id_col) == F.col(key)).drop(key).mapInArrow(
+        quote, f"from_id {dict(docs.dtypes)[id_col]}, from_first int, lines int, chunk string"
+    )
+    removals = repeats.join(chunks, ["from_id", "from_first", "lines"]).groupBy(F.col("id").alias(key)).agg(
+        F.collect_set(F.struct("first", "lines", "chunk")).alias(parts)
+    )
+    joined = named.join(removals, F.col(id_col) == F.col(key), "left").drop(key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         where = names.index(text_col)
@@ -129,4 +153,5 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_arrays([*columns, pa.array([n for _, n in done], pa.int32())], names=[*names, "removed_lines"])
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + ["removed_lines int"])
-    return joined.mapInArrow(run, schema)
+    unnamed = docs.select(*names).where(F.col(id_col).isNull()).withColumn("removed_lines", F.lit(0))
+    return joined.mapInArrow(run, schema).unionByName(unnamed)
