@@ -23,7 +23,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages of several lines that stand in an earlier one."""
+    """Documents without passages that stand in an earlier one."""
     cleaned = lines.remove_repeated_chunks(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

@@ -94,5 +94,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without passages of several lines that stand elsewhere."""
+    """All documents without passages that stand elsewhere."""
     return lines.remove_repeated_chunks(read_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
