@@ -67,7 +67,7 @@ def observed_bands(panel: DataFrame, thresholds=(50.0, 150.0)) -> DataFrame:
 def located_means(panel: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Mean count of each location with coordinates: aggregate first, then
     join the few resulting rows to the gazetteer."""
-    return location_means(panel).join(geo_dimension(panel, gazetteer), "location", "inner")
+    return location_means(panel).join(resolved_places(gazetteer).drop("source"), "location")
 
 
 def risk_markers(panel: DataFrame, gazetteer: DataFrame, thresholds=(50.0, 150.0), radius: float = 10.0) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 from incidentlens.functions.hashing import digest_parts, row_digest
 from incidentlens.operators.encoding import build_dictionary, encode
 from incidentlens.operators.ordering import positions, running_totals
+from incidentlens.storage import cut_lineage
 
 
 def _present(df: DataFrame, c: str) -> Column:
@@ -209,8 +210,10 @@ def clean_table(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> t
     """Deduplicate, impute numeric means, encode text columns as codes.
 
     Returns the cleaned table (input column order) and the code dictionary.
+    Means, dictionary and output all start from the distinct rows, which are
+    therefore written once.
     """
-    distinct = df.dropDuplicates()
+    distinct = cut_lineage(df.dropDuplicates())
     imputed = impute_means(distinct, numeric)
     dictionary = build_dictionary(imputed, text)
     return encode(imputed, dictionary, text), dictionary
