@@ -80,14 +80,12 @@ def risk_markers(panel: DataFrame, gazetteer: DataFrame, thresholds=(50.0, 150.0
     )
 
 
-def hotspot_markers(tiers: DataFrame, located: DataFrame) -> DataFrame:
+def hotspot_markers(tiers: DataFrame) -> DataFrame:
     """Marker per tiered location: radius grows with the mean relative to the
     largest mean of the layer; colour by tier; popup with the mean."""
-    spark = tiers.sparkSession
     top = tiers.agg(F.max("mean_count")).first()[0]
     top = 0.0 if top is None else float(top)
-    rows = tiers.join(located.select("location", "lat", "lon"), "location")
-    return rows.select(
+    return tiers.select(
         "location", "lat", "lon", "mean_count", "cluster",
         (F.lit(6.0) + F.lit(6.0) * F.col("mean_count") / F.lit(top + 1.0)).alias("radius"),
         tier_color("cluster").alias("color"),

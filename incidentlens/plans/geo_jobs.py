@@ -14,7 +14,7 @@ from incidentlens.operators import geo
 from incidentlens.operators.clustering import kmeans_tiers
 from incidentlens.plans.panel_jobs import MONTHLY_PANEL_SQL, incidents_panel
 from incidentlens.sources.reference_tables import read_place_coordinates
-from incidentlens.storage import new_run_dir
+from incidentlens.storage import cut_lineage, new_run_dir
 
 
 def _panel_and_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -51,7 +51,8 @@ def risk_marker_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspot_tiers(panel: DataFrame, places: DataFrame, max_k: int = 5) -> DataFrame:
-    points = geo.located_means(panel, places).select("location", "mean_count", "lat", "lon")
+    # One row per place, used for finding the tiers and for assigning them.
+    points = cut_lineage(geo.located_means(panel, places).select("location", "mean_count", "lat", "lon"))
     return kmeans_tiers(points, "mean_count", max_k=max_k)
 
 
@@ -64,8 +65,7 @@ def hotspot_marker_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspot markers; the unweighted heat points of the same locations are
     written beside the layer."""
     panel, places = _panel_and_places(spark, data_dir)
-    tiers = hotspot_tiers(panel, places)
-    layer = geo.hotspot_markers(tiers.select("location", "mean_count", "cluster"), tiers)
+    layer = geo.hotspot_markers(hotspot_tiers(panel, places))
     out = new_run_dir(spark, "hotspot_marker_layer")
     layer.select("lat", "lon").write.mode("overwrite").parquet(posixpath.join(out, "heat_points"))
     return layer

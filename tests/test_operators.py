@@ -325,3 +325,27 @@ def test_classifier_keeps_up_with_the_description_rule(spark, medium_dir):
     plain = classify.accuracy(test.join(rule, "description_code")).first()["accuracy"]
     split.unpersist()
     assert forest >= plain - 0.01
+
+
+def test_hotspot_markers_scale_with_the_largest_mean(spark):
+    rows = [("A", 9.0, 1.0, 2.0, 0), ("B", 5.0, 3.0, 4.0, 1)]
+    markers = geo.hotspot_markers(spark.createDataFrame(rows, "location string, mean_count double, lat double, lon double, cluster int"))
+    got = {r["location"]: r for r in markers.collect()}
+    assert (got["A"]["radius"], got["B"]["radius"]) == (pytest.approx(11.4), pytest.approx(9.0))
+    assert got["A"]["color"] != got["B"]["color"] and got["B"]["popup"] == "<b>B</b><br>Avg Crimes: 5.0"
+
+
+def test_hotspot_layer_has_one_marker_per_tiered_place(spark, medium_dir):
+    from incidentlens.plans.geo_jobs import hotspot_marker_layer, risk_marker_layer
+
+    layer = [(r["location"], r["lat"], r["lon"], r["mean_count"]) for r in hotspot_marker_layer(spark, medium_dir).collect()]
+    risk = [(r["location"], r["lat"], r["lon"], r["mean_count"]) for r in risk_marker_layer(spark, medium_dir).collect()]
+    assert layer and sorted(layer) == sorted(risk)
+
+
+def test_yearly_panel_sums_districts_and_lags_years(spark):
+    from incidentlens.operators.yearly import yearly_panel
+
+    rows = [("Goa", "x", "2001", "3"), ("Goa", "y", "2001", "4"), ("Goa", "x", "2003", "5")]
+    got = yearly_panel(spark.createDataFrame(rows, "state string, district string, year string, crime_count string")).orderBy("period").collect()
+    assert [(r["period"], r["incident_count"], r["lag1"], r["trend_index"]) for r in got] == [(D(2001, 1, 1), 7.0, 0.0, 1), (D(2003, 1, 1), 5.0, 7.0, 2)]
