@@ -1,4 +1,8 @@
-"""Streaming jobs over the incident table of a data folder."""
+"""Streaming jobs over the incident table of a data folder.
+
+Give ``out_dir`` to keep one table across runs: each run then takes only the
+records that arrived since the last.  Without it, a run starts from nothing.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from incidentlens.sources.tables import table_path
 from incidentlens.storage import new_run_dir
-from incidentlens.streaming.monthly import COUNT_SCHEMA, PANEL_SCHEMA, incident_stream, run_until_caught_up
-from incidentlens.streaming.tables import read_latest
+from incidentlens.streaming.monthly import current_counts, current_panel, incident_stream, run_until_caught_up
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,11 +19,15 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_stream(spark, path[:-1] + "[" + path[-1] + "]", data_dir.rstrip("/"))
 
 
-def streaming_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts_dir, _ = run_until_caught_up(spark, _records(spark, data_dir), new_run_dir(spark, "streaming_monthly_counts"), False)
-    return read_latest(spark, counts_dir, COUNT_SCHEMA)
+def streaming_monthly_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly counts per location, late records included."""
+    out_dir = out_dir or new_run_dir(spark, "streaming_monthly_counts")
+    counts_dir, _ = run_until_caught_up(spark, _records(spark, data_dir), out_dir, False)
+    return current_counts(spark, counts_dir)
 
 
-def streaming_panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, panel_dir = run_until_caught_up(spark, _records(spark, data_dir), new_run_dir(spark, "streaming_panel_refresh"), True)
-    return read_latest(spark, panel_dir, PANEL_SCHEMA)
+def streaming_panel_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The monthly feature panel, late records included."""
+    out_dir = out_dir or new_run_dir(spark, "streaming_panel_refresh")
+    _, panel_dir = run_until_caught_up(spark, _records(spark, data_dir), out_dir, True)
+    return current_panel(spark, panel_dir)

@@ -1,11 +1,11 @@
-"""Streaming monthly counts and panel, maintained by merges.
-
-Records are read as a file stream (files in arrival order).  A stateful
-aggregation keeps the count of every (location, month); no watermark is set,
-so a record that arrives a year late still counts.  The state holds one entry
-per panel cell, bounded by locations × months, not by records.  Each
-micro-batch merges the changed counts into the counts table and recomputes
-the panel rows of the locations it touched (a new month shifts the lags and
+"""Streaming monthly counts and panel, kept current by merges.
+
+Records are read as a file stream (files in arrival order), many files to a
+batch.  A stateful aggregation keeps the count of every (location, month); no
+watermark is set, so a record that arrives a year late still counts.  The state
+holds one entry per panel cell, bounded by locations × months, not by records.
+Each micro-batch merges the changed counts into the counts table and the panel
+rows of the locations it touched into the panel (a new month shifts the lags and
 trend index of that location's later rows).
 """
 
@@ -20,7 +20,8 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 from incidentlens.functions.dates import month_start, parse_with_formats
 from incidentlens.operators.panel import add_panel_features
 from incidentlens.sources.incidents import INCIDENT_SCHEMA
-from incidentlens.streaming.tables import commit_version, merge_rows, read_latest
+from incidentlens.streaming.tables import add_changes, changes, read_current
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
@@ -35,7 +36,7 @@ PANEL_SCHEMA = _schema(
 KEYS = ("location", "period")
 
 
-def incident_stream(spark: SparkSession, source_glob: str, base_path: str, files_per_trigger: int = 1) -> DataFrame:
+def incident_stream(spark: SparkSession, source_glob: str, base_path: str, files_per_trigger: int = 1000) -> DataFrame:
     """Incident records as a stream of files matching ``source_glob``."""
     return (
         spark.readStream.schema(INCIDENT_SCHEMA)
@@ -52,30 +53,34 @@ def running_counts(records: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, changed: DataFrame, batch_id: int, counts_dir: str, panel_dir: str | None) -> None:
-    """Merge one micro-batch of changed counts, then refresh the panel rows
-    of the touched locations."""
-    changed = changed.select("location", "period", F.col("incident_count").cast("long"))
-    counts = merge_rows(read_latest(spark, counts_dir, COUNT_SCHEMA, before=batch_id), changed, KEYS)
-    commit_version(spark, counts_dir, batch_id, counts)
+    """Merge one micro-batch of changed counts, then the panel rows of the
+    locations they belong to."""
+    add_changes(changed.select(*COUNT_SCHEMA.names), counts_dir, batch_id)
     if panel_dir is None:
         return
-    new_counts = read_latest(spark, counts_dir, COUNT_SCHEMA)
-    touched = changed.select("location").distinct()
-    cond = [new_counts["location"].eqNullSafe(touched["location"])]
-    refreshed = add_panel_features(new_counts.join(touched, cond, "left_semi"))
-    old_panel = read_latest(spark, panel_dir, PANEL_SCHEMA, before=batch_id)
-    kept = old_panel.join(touched, [old_panel["location"].eqNullSafe(touched["location"])], "left_anti")
-    commit_version(spark, panel_dir, batch_id, kept.unionByName(refreshed.select(*kept.columns)))
+    # Read back, so that the batch itself is computed once.
+    touched = changes(spark, counts_dir, COUNT_SCHEMA).where(F.col("batch") == batch_id).select(F.col("location").alias("touched")).distinct()
+    counts = current_counts(spark, counts_dir)
+    refreshed = counts.join(touched, F.col("location").eqNullSafe(F.col("touched")), "left_semi")
+    add_changes(add_panel_features(refreshed), panel_dir, batch_id)
+
+
+def current_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    return read_current(spark, counts_dir, COUNT_SCHEMA, KEYS)
+
+
+def current_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
+    return read_current(spark, panel_dir, PANEL_SCHEMA, KEYS)
 
 
 def run_until_caught_up(
-    spark: SparkSession, records: DataFrame, out_dir: str, with_panel: bool, checkpoint: str | None = None
+    spark: SparkSession, records: DataFrame, out_dir: str, with_panel: bool
 ) -> tuple[str, str | None]:
-    """Process every available record (restartable from ``checkpoint``) and
-    return the counts and panel table folders."""
+    """Process every record not yet seen and return the counts and panel table
+    folders.  A later call with the same ``out_dir`` continues where this one,
+    finished or stopped, left off."""
     counts_dir = posixpath.join(out_dir, "monthly_counts")
     panel_dir = posixpath.join(out_dir, "panel") if with_panel else None
-    checkpoint = checkpoint or posixpath.join(out_dir, "_checkpoint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, batch_id, counts_dir, panel_dir)
@@ -83,7 +88,7 @@ def run_until_caught_up(
     query = (
         running_counts(records).writeStream.outputMode("update")
         .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", posixpath.join(out_dir, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )

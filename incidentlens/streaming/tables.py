@@ -1,10 +1,8 @@
-"""Versioned tables updated by merges from streaming micro-batches.
+"""Keyed tables kept current by the rows that each micro-batch changed.
 
-Each micro-batch writes a complete new version of the table, named by its
-batch id, derived from the last committed version; a marker then commits it.
-A batch replayed after a failure rewrites the same version from the same
-predecessor, so restarts neither lose nor double-count records.  Readers
-take the newest committed version.
+A batch adds only its changed rows, in a folder of its own; the newest row of a
+key counts when the table is read.  A batch repeated after a failure adds equal
+rows again, which changes nothing, so restarts need no clean-up.
 """
 
 from __future__ import annotations
@@ -13,46 +11,26 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
+from incidentlens.storage import path_exists
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
+def add_changes(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Add the rows that batch ``batch_id`` changed."""
+    rows.write.mode("append").parquet(posixpath.join(table_dir, f"batch={batch_id}"))
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, jvm = _fs(spark, table_dir)
-    marker_dir = jvm.org.apache.hadoop.fs.Path(posixpath.join(table_dir, "_committed"))
-    if not fs.exists(marker_dir):
-        return []
-    return sorted(int(st.getPath().getName()) for st in fs.listStatus(marker_dir))
 
+def changes(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """All rows ever added, with the ``batch`` that added each."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], StructType(schema.fields).add("batch", LongType()))
+    return spark.read.schema(StructType(schema.fields).add("batch", LongType())).parquet(table_dir)
 
-def version_path(table_dir: str, version: int) -> str:
-    return posixpath.join(table_dir, f"v={version:012d}")
 
-
-def read_latest(spark: SparkSession, table_dir: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The newest committed version (older than ``before`` if given), or an
-    empty table."""
-    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table_dir, versions[-1]))
-
-
-def commit_version(spark: SparkSession, table_dir: str, version: int, rows: DataFrame) -> None:
-    rows.write.mode("overwrite").parquet(version_path(table_dir, version))
-    fs, jvm = _fs(spark, table_dir)
-    marker = jvm.org.apache.hadoop.fs.Path(posixpath.join(table_dir, "_committed", str(version)))
-    fs.create(marker, True).close()
-
-
-def merge_rows(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``changes`` replace rows of ``current`` with the same keys
-    (NULL keys match NULL keys); other rows stay."""
-    cond = [current[k].eqNullSafe(changes[k]) for k in keys]
-    kept = current.join(changes.select(*keys), cond, "left_anti")
-    return kept.unionByName(changes.select(*current.columns))
+def read_current(spark: SparkSession, table_dir: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The newest row of every key; NULL is a key like any other."""
+    values = [c for c in schema.names if c not in keys]
+    newest = changes(spark, table_dir, schema).groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+    return newest.select(*[c if c in keys else F.col(f"_row.{c}").alias(c) for c in schema.names])
