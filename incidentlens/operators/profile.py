@@ -90,6 +90,18 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("v").isNotNull())
 
 
+def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """column_name, count, mean, std, min, max in one pass over the rows."""
+    rows = []
+    for c in columns:
+        v = _present(df, c).cast("double")
+        rows.append(F.struct(
+            F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"),
+        ))
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def describe(df: DataFrame, columns: Sequence[str], quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
     """count, mean, std, min, p25, p50, p75, max per column, exact.
 
@@ -98,15 +110,9 @@ def describe(df: DataFrame, columns: Sequence[str], quantiles=(0.25, 0.5, 0.75))
     running totals, so no task ever holds all values of a column; only the
     few target ranks per column are broadcast.
     """
-    long = _long_values(df, columns)
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    )
-    hist = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    # One row per column, used three times below.
+    moments = cut_lineage(_moments(df, columns))
+    hist = _long_values(df, columns).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
     cum = running_totals(hist, ["v"], keys=["column_name"], weight="n", out="cum").withColumn("cum_prev", F.col("cum") - F.col("n"))
     targets = moments.select(
         "column_name",
@@ -123,13 +129,8 @@ def describe(df: DataFrame, columns: Sequence[str], quantiles=(0.25, 0.5, 0.75))
     ).select("column_name", "qi", (F.col("lo") + (F.col("h") - F.floor("h")) * (F.col("hi") - F.col("lo"))).alias("value"))
     wide = q.groupBy("column_name").pivot("qi", list(range(len(quantiles)))).agg(F.first("value"))
     names = [f"p{int(round(qq * 100))}" for qq in quantiles]
-    all_cols = F.array(*[F.lit(c) for c in columns])
-    base = df.sparkSession.range(1).select(F.explode(all_cols).alias("column_name"))
-    out = base.join(moments, "column_name", "left").join(wide, "column_name", "left")
-    return out.select(
-        "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        "mean", "std", "min",
+    return moments.join(wide, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min",
         *[F.col(str(i)).alias(n) for i, n in enumerate(names)],
         "max",
     )
