@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from incidentlens.storage import path_exists
 
@@ -24,9 +24,10 @@ def add_changes(rows: DataFrame, table_dir: str, batch_id: int) -> None:
 
 def changes(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """All rows ever added, with the ``batch`` that added each."""
+    with_batch = StructType([*schema, StructField("batch", LongType())])
     if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], StructType(schema.fields).add("batch", LongType()))
-    return spark.read.schema(StructType(schema.fields).add("batch", LongType())).parquet(table_dir)
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(table_dir)
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
