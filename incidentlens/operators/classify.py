@@ -27,6 +27,20 @@ FEATURE_COLUMNS = ("description_code", "weapon_code", "age", "gender_code", "cit
 REQUIRED = ("crime_description", "crime_domain", "city")
 
 
+def _cleaned(incidents: DataFrame) -> DataFrame:
+    return incidents.select(
+        "report_id",
+        *[null_if_token(F.col(c)).alias(c) for c in CODED],
+        F.coalesce(nan_to_null("victim_age"), F.lit(0.0)).alias("age"),
+    )
+
+
+def _coded(cleaned: DataFrame, dictionary: DataFrame) -> DataFrame:
+    coded = encode(cleaned, dictionary, list(CODED))
+    out = coded.select("report_id", *[F.col(src).alias(dst) for src, dst in CODED.items()], "age")
+    return out.select("report_id", *FEATURE_COLUMNS, "label")
+
+
 def feature_matrix(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Classifier rows and the dictionary that coded them.
 
@@ -34,16 +48,19 @@ def feature_matrix(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
     city are dropped (repeats stay); each coded column is dictionary-encoded
     on the kept rows with NULL as ``nan``; age is victim_age with missing as 0.
     """
-    cleaned = incidents.select(
-        "report_id",
-        *[null_if_token(F.col(c)).alias(c) for c in CODED],
-        F.coalesce(nan_to_null("victim_age"), F.lit(0.0)).alias("age"),
-    )
+    cleaned = _cleaned(incidents)
     kept = cleaned.where(F.col("crime_description").isNotNull() & F.col("crime_domain").isNotNull() & F.col("city").isNotNull())
     dictionary = build_dictionary(kept, list(CODED))
-    coded = encode(kept, dictionary, list(CODED))
-    out = coded.select("report_id", *[F.col(src).alias(dst) for src, dst in CODED.items()], "age")
-    return out.select("report_id", "description_code", "weapon_code", "age", "gender_code", "city_code", "label"), dictionary
+    return _coded(kept, dictionary), dictionary
+
+
+def unlabelled_matrix(incidents: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Features of the records with description and city but no domain, one row
+    per report, coded as ``dictionary`` says; a value it lacks is -1."""
+    rows = _cleaned(incidents).where("crime_domain is null and crime_description is not null and city is not null")
+    values = [c for c in rows.columns if c != "report_id"]
+    once = rows.groupBy("report_id").agg(F.min(F.struct(*values)).alias("_row")).select("report_id", "_row.*")
+    return _coded(once, dictionary).drop("label").fillna(-1, list(FEATURE_COLUMNS))
 
 
 def class_quotas(rows: DataFrame, label: str = "label", test_share: float = 0.2) -> DataFrame:
@@ -82,12 +99,24 @@ def bins_for(rows: DataFrame, features: Sequence[str]) -> int:
     return max(32, int(highest or 0) + 2)
 
 
-def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "label", num_trees: int = 100, max_depth: int = 20, seed: int = 42):
+def spread_for_fitting(train: DataFrame) -> DataFrame:
+    """Training rows over at least as many tasks as the cluster runs at once.
+
+    A forest passes over its rows many times, and a small file is one task.  Rows
+    have fixed places, so equal rows and seeds give equal forests.
+    """
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
+    return train.repartition(tasks, *train.columns).sortWithinPartitions(*train.columns)
+
+
+def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "label", num_trees: int = 100, max_depth: int = 14, seed: int = 42):
     """A random forest on codes used as plain numbers (ordered splits).
 
-    Every code has a bin of its own, so a split may fall between any two.
+    Every code has a bin of its own, so a split may fall between any two.  Trees
+    deeper than 14 levels learned the noise of the labels: 20 levels gave no better
+    accuracy on held-out incidents, at twice the time.
     """
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(train)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(spread_for_fitting(train))
     rf = RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol=label, featuresCol="features", maxBins=bins_for(train, features),
         maxMemoryInMB=1024, cacheNodeIds=True,

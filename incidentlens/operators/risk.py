@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.functions.bands import clamp_prediction, predicted_band
-from incidentlens.operators.classify import bins_for
+from incidentlens.operators.classify import bins_for, spread_for_fitting
 from incidentlens.operators.encoding import build_dictionary, encode
 
 RISK_FEATURES = ("location_code", "month", "year")
@@ -23,9 +23,12 @@ def training_rows(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
     return coded.select("location", "location_code", "month", "year", F.col("incident_count").cast("double").alias("label")), dictionary.select("value", "code")
 
 
-def fit(train: DataFrame, num_trees: int = 200, max_depth: int = 20, seed: int = 42) -> RandomForestRegressionModel:
-    """Random forest over all features at each split (bagging only)."""
-    assembled = VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features").transform(train)
+def fit(train: DataFrame, num_trees: int = 200, max_depth: int = 14, seed: int = 42) -> RandomForestRegressionModel:
+    """Random forest over all features at each split (bagging only).
+
+    Held-out months were predicted no better with trees of 20 levels.
+    """
+    assembled = VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features").transform(spread_for_fitting(train))
     rf = RandomForestRegressor(
         numTrees=num_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="all", maxBins=bins_for(train, ["location_code", "month"]),
         maxMemoryInMB=1024, cacheNodeIds=True,

@@ -50,3 +50,21 @@ def incident_domain_classifier(spark: SparkSession, data_dir: str, seed: int = 4
     report = classify.classification_report(named, "label_name", "prediction_name")
     acc = classify.accuracy(scored).first()["accuracy"]
     return report.withColumn("accuracy", F.lit(acc).cast("double"))
+
+
+def missing_domain_prediction(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Predict the domain of records that lack one, from all that have one.  The
+    model and its dictionaries are saved."""
+    incidents = read_incidents(spark, data_dir)
+    rows, dictionary = classify.feature_matrix(incidents)
+    out = new_run_dir(spark, "missing_domain_prediction")
+    rows.write.parquet(posixpath.join(out, "training"))
+    dictionary.write.parquet(posixpath.join(out, "dictionaries"))
+    rows, dictionary = (spark.read.parquet(posixpath.join(out, name)) for name in ("training", "dictionaries"))
+    wanted = classify.unlabelled_matrix(incidents, dictionary)
+    if rows.isEmpty():
+        return wanted.select("report_id", F.lit(None).cast("string").alias("predicted_domain"))
+    model = classify.fit_forest(rows, seed=seed)
+    model.write().save(posixpath.join(out, "model"))
+    domains = dictionary.where("column_name = 'crime_domain'").select(F.col("code").alias("prediction"), F.col("value").alias("predicted_domain"))
+    return classify.predict(model, wanted).join(domains, "prediction").select("report_id", "predicted_domain")
