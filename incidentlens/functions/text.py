@@ -39,3 +39,14 @@ def title_case_runs(c: Column | str) -> Column:
 def category_text(c: Column | str) -> Column:
     """A category as dictionary text: NULL becomes ``nan``."""
     return F.coalesce(_col(c).cast("string"), F.lit(MISSING_CATEGORY))
+
+
+def squeeze_spaces(c: Column | str) -> Column:
+    """Drop white space at both ends and turn each inner run into one space;
+    white space is Unicode's."""
+    return F.regexp_replace(strip_spaces(c), r"(?U)\s+", " ")
+
+
+def strip_spaces(c: Column | str) -> Column:
+    """Drop white space, Unicode's included, at both ends."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from incidentlens.shipping import ship_package
 
 
 def best_tiers(values: np.ndarray, weights: np.ndarray, k: int) -> list[int]:
@@ -56,3 +60,47 @@ def kmeans_tiers(points: DataFrame, value: str = "mean_count", max_k: int = 5) -
     numbered = stepped.where(F.col(value).isNotNull()).withColumn("cluster", above.cast("int")).drop("_step")
     centroids = numbered.groupBy("cluster").agg(F.avg(value).alias("centroid"))
     return numbered.join(centroids, "cluster").select(*points.columns, "cluster", "centroid")
+
+
+def _hottest_first(values: np.ndarray, max_k: int) -> np.ndarray:
+    """Tier of each value, 0 for the highest, in the split with the least sum of
+    squares; of equally good splits, the one with the smallest upper tiers."""
+    distinct, where, weights = np.unique(-values, return_inverse=True, return_counts=True)
+    n, k = len(distinct), min(max_k, len(distinct))
+    if k == n:
+        return where
+    centred = (distinct + values.mean()).astype(np.longdouble)
+    w, s, q = (np.concatenate([[0.0], np.cumsum(weights * centred ** p)]) for p in range(3))
+
+    def run_costs(start: int) -> np.ndarray:
+        """Sum of squares of the runs from ``start`` to each later end."""
+        ends = np.arange(start + 1, n + 1)
+        return np.maximum(q[ends] - q[start] - (s[ends] - s[start]) ** 2 / (w[ends] - w[start]), 0)
+
+    # rest[j][i]: least cost of the values from i on in j runs.
+    rest = np.full((k + 1, n + 1), np.inf)
+    rest[0, n] = 0.0
+    for start in range(n - 1, -1, -1):
+        rest[1:, start] = (run_costs(start) + rest[:-1, start + 1:]).min(1)
+    allowed, start, tiers = rest[k, 0] * (1 + 1e-9), 0, np.zeros(n, dtype=int)
+    for tier in range(k):
+        costs = run_costs(start)
+        length = int(np.argmax(costs + rest[k - tier - 1, start + 1:] <= allowed))
+        allowed -= costs[length]
+        start += length + 1
+        tiers[start:] = tier + 1
+    return tiers[where]
+
+
+def tiers_per_group(points: DataFrame, group: str, max_k: int = 5) -> DataFrame:
+    """Add ``tier``, the best split of ``mean_count`` within each ``group``.
+
+    A group holds one row per place of the gazetteer, however many incidents lie
+    behind it.
+    """
+    ship_package(points.sparkSession)
+
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.assign(tier=_hottest_first(rows["mean_count"].to_numpy(), max_k))
+
+    return points.groupBy(group).applyInPandas(split, StructType([*points.schema, StructField("tier", IntegerType())]))

@@ -53,7 +53,7 @@ def running_totals(
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", *keys, F.coalesce(F.sum("_range_total").over(before), F.lit(0)).alias("_offset"))
     cond = [local["_range"] == offsets["_range"]] + [local[k].eqNullSafe(offsets[k]) for k in keys]
-    joined = local.join(F.broadcast(offsets), cond, "inner")
+    joined = local.join(offsets, cond, "inner")
     keep = [local[c] for c in df.columns]
     return joined.select(*keep, (offsets["_offset"] + local["_local"]).alias(out))
 
