@@ -75,3 +75,15 @@ FROM yearly_totals"""
 FILL_MISSING_COUNTS_SQL = f"""
 SELECT state_ut, district, year, COALESCE({_NUMBER_SQL.format(c='trim(total_ipc_crimes)')}, 0.0) AS crime_count
 FROM yearly_totals"""
+
+_TITLE_SQL = r"""array_to_string(list_transform(
+  regexp_extract_all(lower(state_ut), '\p{L}+|\P{L}+'), lambda x: upper(x[1]) || x[2:]), '')"""
+
+STATE_NAME_TITLE_CASE_SQL = f"SELECT DISTINCT state_ut, {_TITLE_SQL} AS state_title FROM yearly_totals WHERE state_ut IS NOT NULL"
+
+STATE_YEAR_TOTALS_SQL = f"""
+SELECT state, year, sum(n) AS total FROM (
+  SELECT {_TITLE_SQL} AS state, TRY_CAST(trunc({_NUMBER_SQL.format(c='year')}) AS INTEGER) AS year,
+    COALESCE({_NUMBER_SQL.format(c='trim(total_ipc_crimes)')}, 0.0) AS n
+  FROM yearly_totals)
+WHERE state IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2"""
