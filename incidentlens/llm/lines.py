@@ -1,10 +1,10 @@
 """Removal of passages that occur more than once in a corpus, line by line.
 
-A rolling hash over the hashes of neighbouring lines is taken at every line.
-Chunks are the longest runs of lines whose rolling hashes all stand in the same
-earlier place, one after the other.  So content alone sets their boundaries:
-a shared passage is cut exactly at its ends, whatever stands around it.  Each
-chunk is compared byte for byte with its first occurrence before it is removed.
+The shortest passages that begin and that end at each line are hashed.  Every
+longer passage is made up of them, so a shared passage is found whole and cut
+exactly at its ends, whatever stands around it and wherever its parts stand by
+themselves.  Neighbouring ones with the same earlier place form a chunk, which is
+compared byte for byte with its first occurrence before it is removed.
 """
 
 from __future__ import annotations
@@ -20,26 +20,39 @@ from pyspark.sql import functions as F
 from incidentlens.llm.blocks import BLOCK_CHARS, spare_name, text_blocks, written
 from incidentlens.shipping import ship_package
 
-#: Lines that the rolling hash covers.
-WINDOW = 2
+#: A passage has at least so many lines.
+LEAST_LINES = 2
 #: A line of more words is a passage by itself.
 LONG_LINE_WORDS = 50
-#: Chunks of fewer words, such as blank lines or closing brackets, stay.
+#: Runs of fewer words, such as blank lines or closing brackets, are no passage.
 LEAST_WORDS = 10
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = 0x9E3779B97F4A7C15
 
 
-def rolling_hashes(lines: np.ndarray) -> np.ndarray:
-    """The hash of each ``WINDOW`` neighbouring lines, from the lines' own hashes."""
-    rolled = np.zeros(max(len(lines) - WINDOW + 1, 0), dtype=np.uint64)
-    for k in range(WINDOW):
-        rolled = (rolled ^ rolled >> np.uint64(32)) * _FACTOR + lines[k:k + len(rolled)]
-    return rolled
+def shortest_passages(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of the shortest passages from each line on and up to each
+    line, and of each long line, from the words of every line and the lines of every text."""
+    total = np.concatenate([[0], np.cumsum(words)])
+    at = np.arange(len(words))
+    stop = np.repeat(np.cumsum(counts), counts)
+    begin = stop - np.repeat(counts, counts)
+    end = np.maximum(np.searchsorted(total, total[:-1] + LEAST_WORDS, "left"), at + LEAST_LINES)
+    first = np.minimum(np.searchsorted(total, total[1:] - LEAST_WORDS, "right") - 1, at + 1 - LEAST_LINES)
+    onward, back, alone = end <= stop, first >= begin, words > LONG_LINE_WORDS
+    spans = np.concatenate([at[onward], first[back], at[alone]]) * (len(words) + 1) + np.concatenate([end[onward], at[back] + 1, at[alone] + 1])
+    return np.divmod(np.unique(spans), len(words) + 1)
+
+
+def span_hashes(lines: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of the lines from each ``first`` to ``end``, from the lines' own hashes."""
+    one, none = np.ones(1, dtype=np.uint64), np.zeros(1, dtype=np.uint64)
+    powers = lambda factor: np.cumprod(np.concatenate([one, np.full(len(lines), factor, dtype=np.uint64)]))
+    total = np.concatenate([none, np.cumsum(lines * powers(_FACTOR)[:-1])])
+    return (total[end] - total[first]) * powers(pow(_FACTOR, -1, 2**64))[first]
 
 
 def line_index(docs: DataFrame) -> DataFrame:
-    """``(id, first, lines, hash)`` for the lines under each rolling hash of
-    ``(id, text)``, and for each long line."""
+    """``(id, first, lines, hash)`` of the shortest passages in ``(id, text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches, "text"):
@@ -47,16 +60,13 @@ def line_index(docs: DataFrame) -> DataFrame:
             counts = np.array([len(s) for s in split])
             flat = [line for s in split for line in s]
             hashes = np.array([xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in flat], dtype=np.uint64)
-            owner = np.repeat(np.arange(len(split)), counts)
-            place = np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)
-            several = np.flatnonzero(place + WINDOW <= counts[owner])
-            alone = np.array([i for i, line in enumerate(flat) if len(line) > 2 * LONG_LINE_WORDS and len(line.split()) > LONG_LINE_WORDS], dtype=np.int64)
-            at = np.concatenate([several, alone])
-            if len(at):
+            words = np.array([len(line.split()) for line in flat], dtype=np.int64)
+            first, end = shortest_passages(words, counts)
+            if len(first):
+                owner = np.repeat(np.arange(len(split)), counts)[first]
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(owner[at])), pa.array(place[at].astype(np.int32)),
-                    pa.array(np.repeat(np.array([WINDOW, 1], dtype=np.int32), [len(several), len(alone)])),
-                    pa.array(np.concatenate([rolling_hashes(hashes)[several], hashes[alone]]).view(np.int64)),
+                    part.column(0).take(pa.array(owner)), pa.array((first - (np.cumsum(counts) - counts)[owner]).astype(np.int32)),
+                    pa.array((end - first).astype(np.int32)), pa.array(span_hashes(hashes, first, end).view(np.int64)),
                 ], names=["id", "first", "lines", "hash"])
 
     return docs.select("id", "text").mapInArrow(run, f"id {dict(docs.dtypes)['id']}, first int, lines int, hash long")
@@ -107,8 +117,9 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` with repeated chunks taken out of the text, and ``removed_lines``.
 
     A chunk has several lines and at least ``LEAST_WORDS`` words, or is one line of
-    more than ``LONG_LINE_WORDS`` words.  The first occurrence stays: the one in
-    the document with the smallest id, nearest its beginning.  Chunks may overlap;
+    more than ``LONG_LINE_WORDS`` words.  The first occurrence of the whole chunk
+    stays, even if its parts stand in earlier documents: the one in the document
+    with the smallest id, nearest its beginning.  Chunks may overlap;
     every line removed still stands at an earlier place.  Rows with a null id are
     left alone; a null text stays null.  A text of which every line is repeated
     becomes empty.  Rows that share an id are treated as copies of one document.
@@ -130,7 +141,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
             for n, (text, places) in enumerate(zip(texts, part.column(len(names)).to_pylist())):
                 lines = text.split("\n")
                 chunks = ((p["from_first"], p["lines"], "\n".join(lines[p["from_first"]:p["from_first"] + p["lines"]])) for p in places)
-                for some in _blocks(c for c in chunks if len(c[2].split()) >= LEAST_WORDS):
+                for some in _blocks(chunks):
                     of = part.column(names.index(id_col)).take(pa.array([n] * len(some)))
                     yield pa.RecordBatch.from_arrays([of, *map(pa.array, zip(*some), kinds)], names=["from_id", "from_first", "lines", "chunk"])
 

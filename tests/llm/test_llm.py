@@ -215,6 +215,33 @@ def test_a_repeating_text_keeps_each_line_once(spark):
     assert got[0] == (0, f"{x}\n{y}") and got[1] == got[2] == (1, y)
 
 
+def test_a_passage_of_short_lines_leaves_though_its_parts_stand_elsewhere(spark):
+    menu = [f"dish{i} {i}" for i in range(30)]
+    rows = [(i, "\n".join([f"own{i}", *menu[i:i + 2], f"end{i}"])) for i in range(29)] + [(100, "\n".join(["top", *menu, "foot"])), (200, "\n".join(["head", *menu, "last"]))]
+    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in lines.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got.pop(200) == ("head\nlast", 30)
+    assert got == {i: (t, 0) for i, t in rows[:-1]}
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rng = random.Random(12)
+    pool = ["", "}", *(words(rng, n) for n in (1, 2, 3, 4, 6, 11, 51))]
+    texts = [[rng.choice(pool) for _ in range(rng.randint(1, 14))] for _ in range(60)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for end in range(1, len(text) + 1):
+            for first in range(end):
+                n = sum(len(x.split()) for x in text[first:end])
+                if n > 50 if end - first == 1 else n >= 10:
+                    passage = tuple(text[first:end])
+                    gone |= set(range(first, end)) if passage in seen else set()
+                    seen.add(passage)
+        want[i] = "\n".join(x for k, x in enumerate(text) if k not in gone)
+    frame = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in lines.remove_repeated_chunks(frame).collect()} == want
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(40, 24))
