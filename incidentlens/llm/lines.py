@@ -9,6 +9,7 @@ compared byte for byte with its first occurrence before it is removed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,13 +27,30 @@ LEAST_LINES = 2
 LONG_LINE_WORDS = 50
 #: Runs of fewer words, such as blank lines or closing brackets, are no passage.
 LEAST_WORDS = 10
+#: Letters of scripts without spaces between words, and how many make up a word:
+#: Chinese and Japanese; Thai, Lao, Tibetan, Burmese, Khmer and their neighbours.
+_UNSPACED = (
+    (re.compile("[\u3001-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua000-\ua4cf\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff]"), 2),
+    (re.compile("[\u0e00-\u109f\u1780-\u17ff\u1950-\u1aaf\u1b00-\u1b7f\ua980-\ua9ff\uaa60-\uaadf]"), 4),
+)
+_MAYBE_UNSPACED = re.compile("[\u0e00-\u1bff\u3001-\U0003ffff]")
 _FACTOR = 0x9E3779B97F4A7C15
 
 
+def word_count(line: str) -> float:
+    """Words between spaces; where a script has none, its letters count as parts of words."""
+    count = 0.0
+    if not line.isascii() and _MAYBE_UNSPACED.search(line):
+        for letters, a_word in _UNSPACED:
+            line, n = letters.subn(" ", line)
+            count += n / a_word
+    return count + len(line.split())
+
+
 def shortest_passages(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First line and end of the shortest passages from each line on and up to each
     line, and of each long line, from the words of every line and the lines of every text."""
-    total = np.concatenate([[0], np.cumsum(words)])
+    total = np.concatenate([[0.0], np.cumsum(words)])
     at = np.arange(len(words))
     stop = np.repeat(np.cumsum(counts), counts)
     begin = stop - np.repeat(counts, counts)
@@ -60,7 +78,7 @@ def line_index(docs: DataFrame) -> DataFrame:
             counts = np.array([len(s) for s in split])
             flat = [line for s in split for line in s]
             hashes = np.array([xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in flat], dtype=np.uint64)
-            words = np.array([len(line.split()) for line in flat], dtype=np.int64)
+            words = np.array([word_count(line) for line in flat])
             first, end = shortest_passages(words, counts)
             if len(first):
                 owner = np.repeat(np.arange(len(split)), counts)[first]
@@ -117,7 +135,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` with repeated chunks taken out of the text, and ``removed_lines``.
 
     A chunk has several lines and at least ``LEAST_WORDS`` words, or is one line of
-    more than ``LONG_LINE_WORDS`` words.  The first occurrence of the whole chunk
+    more than ``LONG_LINE_WORDS`` words, as ``word_count`` has them.  The first occurrence of the whole chunk
     stays, even if its parts stand in earlier documents: the one in the document
     with the smallest id, nearest its beginning.  Chunks may overlap;
     every line removed still stands at an earlier place.  Rows with a null id are

@@ -242,6 +242,18 @@ def test_repeated_passages_equal_brute_force(spark):
     assert {r["doc_id"]: r["text"] for r in lines.remove_repeated_chunks(frame).collect()} == want
 
 
+def test_passages_without_spaces_leave_once(spark):
+    rng = random.Random(13)
+    # Random letters, not real sentences.
+    run = lambda first, n: "".join(chr(first + rng.randrange(40)) for _ in range(n))
+    passages = [[run(0x4E00, 30), run(0x4E00, 30)], [run(0x3042, 120)], [run(0x0E01, 40), run(0x0E01, 40)], [run(0x0E01, 240)]]
+    short = [run(0x4E00, 4), run(0x0E01, 8)]
+    rows = [(10 * i + k, "\n".join([f"a{i}{k}", *p, f"b{i}{k}"])) for i, p in enumerate([*passages, short]) for k in range(2)]
+    got = {r["doc_id"]: r["removed_lines"] for r in lines.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: 0, 1: 2, 10: 0, 11: 1, 20: 0, 21: 2, 30: 0, 31: 1, 40: 0, 41: 0}
+    assert [lines.word_count(t) for t in ("", "deux mots déjà", "Python 漢字漢字 x")] == [0, 3, 4]
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(40, 24))
