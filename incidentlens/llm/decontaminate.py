@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 13
 #: Word sequences up to which the benchmark's hash set is sent to every executor;
-#: a larger set is joined by a shuffle.
+#: a larger set is joined by a shuffle of the texts' block hashes.
 BROADCAST_ROWS = 2_000_000
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The same words before A-Z are lower-cased.
@@ -35,8 +35,8 @@ def _block(size: int) -> int:
     return (size + 1) // 2
 
 
-def _checked_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _small(df: DataFrame) -> bool:
+    return df.count() <= BROADCAST_ROWS
 
 
 def _windows(benchmark: DataFrame, item_col: str, text_col: str, window_words: int) -> DataFrame:
@@ -68,19 +68,29 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", t
         )
         for n in sizes or [window_words]
     ]
+    texts = docs.select(F.col(id_col).alias("id"), words(text_col).alias("words"))
+    # In a shuffle, a digest stands for the words, as a text has many blocks.  It
+    # also tells apart texts that share an id or have none.
+    small, digest = _small(grams), F.xxhash64("words").alias("digest")
+    whole = "words" if small else "digest"
     # An outer explode: for an inner one Spark would first test that the array
     # isn't empty, below the step that makes the words, and so split every text anew.
-    texts = docs.select(F.col(id_col).alias("id"), words(text_col).alias("words"))
-    looked_up = texts.select("id", "words", F.concat(*blocks).alias("blocks")).select("id", "words", F.explode_outer("blocks").alias("block")).select(
-        "id", "words", "block.size", "block.at", "block.gram"
+    looked_up = texts.select("id", whole if small else digest, F.concat(*blocks).alias("blocks")).select("id", whole, F.explode_outer("blocks").alias("block")).select(
+        "id", whole, "block.size", "block.at", "block.gram"
     )
-    near = looked_up.join(_checked_broadcast(grams), "gram").where("size(words) >= size")
+    near = looked_up.join(F.broadcast(grams) if small else grams, "gram")
+    if not small:
+        hits = near.groupBy("id", "digest").agg(F.collect_set(F.struct("size", "at")).alias("hits"))
+        split = texts.select(F.col("id").alias("text_id"), "words", digest.alias("text_digest"))
+        found = split.join(hits, F.col("text_id").eqNullSafe(F.col("id")) & (F.col("text_digest") == F.col("digest")))
+        near = found.select("id", "words", F.explode_outer("hits").alias("hit")).select("id", "words", "hit.size", "hit.at")
+    near = near.where("size(words) >= size")
     first = F.greatest(F.col("at") - (F.col("size") - F.floor((F.col("size") + 1) / 2).cast("int")), F.lit(0))
     last = F.least(F.col("at"), F.size("words") - F.col("size"))
     candidates = near.where(first <= last).select("id", "words", "size", F.explode_outer(F.sequence(first, last)).alias("start")).select(
         "id", "start", "size", F.array_join(F.slice("words", F.col("start") + 1, F.col("size")), " ").alias("passage")
     )
-    return candidates.join(_checked_broadcast(passages), "passage").select("id", "start", "size", "items")
+    return candidates.join(F.broadcast(passages) if _small(passages) else passages, "passage").select("id", "start", "size", "items")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",

@@ -155,7 +155,9 @@ def test_no_languages(spark, docs):
     assert {r["lang_pred"] for r in language.identify(docs, {}).collect()} == {"und"}
 
 
-def test_contamination_equals_brute_force(spark):
+@pytest.mark.parametrize("broadcast_rows", [decontaminate.BROADCAST_ROWS, 0])
+def test_contamination_equals_brute_force(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(4)
     items = [words(rng, n) for n in (40, 13, 5, 2)] + [None, "", "?!"]
     plain = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -181,6 +183,24 @@ def test_contamination_equals_brute_force(spark):
     assert decontaminate.contamination(frame, bench.where("false")).where("contaminated").count() == 0
 
 
+def test_a_large_benchmark_shuffles_no_text_per_block(spark, monkeypatch, capsys):
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", 0)
+    rng = random.Random(5)
+    item = words(rng, 20)
+    docs = spark.createDataFrame([(1, words(rng, 50) + " " + item), (None, item), (None, words(rng, 30))], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = decontaminate.occurrences(docs, spark.createDataFrame([(0, item)], "item_id long, text string"))
+        found.explain("formatted")
+        assert {(r["id"], r["start"]) for r in found.collect()} == {(1, 50 + i) for i in range(8)} | {(None, i) for i in range(8)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    blocks = [columns for columns in shuffled if "gram#" in columns and "size#" in columns]
+    assert blocks and not any("words#" in columns or "text#" in columns for columns in blocks)
+
+
 def test_repeated_passages_leave_once(spark):
     rng = random.Random(6)
     passage = [words(rng, 20) for _ in range(40)]
