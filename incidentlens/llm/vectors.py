@@ -117,13 +117,18 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     vectors is at least ``threshold``.  Rows with a null label, or a vector that
     is null, empty, zero or holds null or non-finite components, have no links;
     vectors of different lengths are never linked.  ``component_id`` is the
-    smallest id reachable over links, ``kept`` marks the row that has it.
+    smallest id reachable over links, ``kept`` marks the row that has it.  Rows
+    with a null id are linked like any other; a component of such rows alone has
+    no id.
     """
     ship_package(rows.sparkSession)
     table = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
     usable = F.coalesce(_usable("vector"), F.lit(False))
     groups = ["label", "vector"]
-    distinct = written(table.where(usable).groupBy(*groups).agg(F.min("id").alias("id"), F.count("*").alias("copies")).where("id is not null"), "vectors")
+    # A vector that only rows with a null id have goes by its hash.
+    distinct = written(
+        table.where(usable).groupBy(*groups).agg(F.min("id").alias("least"), F.count("*").alias("copies")).withColumn("id", F.coalesce("least", F.xxhash64(*groups))), "vectors"
+    )
 
     kinds = [F.col("label"), F.size("vector").alias("width")]
     blocks = distinct.groupBy(*kinds).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
@@ -144,10 +149,11 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     links = written(units.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "id long, joined long, links long"), "vector-links")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(links, "id", "joined")
-    results = (
-        distinct.select(F.col("id"), "copies", *groups)
-        .join(counts, "id", "left").join(components, F.col("id") == F.col("node"), "left")
-        .select(*groups, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    member = distinct.join(components, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    # Components that go by the hash of a vector, with their smallest id if any.
+    renamed = member.groupBy("component").agg(F.min("least").alias("first_id")).where("not component <=> first_id").withColumn("hashed", F.lit(True))
+    results = member.join(counts, "id", "left").join(renamed, "component", "left").select(
+        *groups, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.when(F.col("hashed"), F.col("first_id")).otherwise(F.col("component")).alias("component_id")
     )
     known = table.where(usable).join(results, groups).select("id", "n_links", "component_id")
     alone = table.where(~usable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))

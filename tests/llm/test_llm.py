@@ -291,6 +291,15 @@ def test_vectors_equal_all_pairs(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i, *_ in odd)
 
 
+def test_vectors_without_id_are_linked_too(spark):
+    turn = lambda degrees: [float(np.cos(np.radians(degrees))), float(np.sin(np.radians(degrees)))]
+    # At a threshold of 0.98, links reach 11 degrees: 1 and 2 meet over a row without id.
+    rows = [(1, turn(0)), (None, turn(10)), (2, turn(20)), (None, turn(90)), (None, turn(90)), (3, turn(150)), (None, turn(150))]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<float>, label int")).collect()
+    want = [(1, 1, 1, True), (None, 2, 1, False), (2, 1, 1, False), (None, 1, None, False), (None, 1, None, False), (3, 1, 3, True), (None, 1, 3, False)]
+    assert Counter(map(tuple, got)) == Counter(want)
+
+
 def test_quality_tables_learn_an_interaction():
     rng = np.random.default_rng(1)
     x = rng.random((3000, 3))
