@@ -136,6 +136,21 @@ def describe(df: DataFrame, columns: Sequence[str], quantiles=(0.25, 0.5, 0.75))
     )
 
 
+def medians(counts: DataFrame, keys: Sequence[str], value: str, n: str) -> DataFrame:
+    """keys, median: the exact median of ``value``, which occurs ``n`` times, per group.
+
+    The middle ranks are found from running totals, so no task ever holds all
+    values of a group.  Null values are ignored; null is a key of its own.
+    """
+    known = counts.where(F.col(value).isNotNull())
+    cum = running_totals(known, [value], keys=keys, weight=n, out="_cum")
+    sizes = known.groupBy(*keys).agg(F.sum(n).alias("_size")).select(*[F.col(k).alias(f"_{k}") for k in keys], "_size")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    # The middle values are those with at most half of the rows on either side.
+    middle = cum.join(sizes, same).where((F.col("_cum") * 2 >= F.col("_size")) & ((F.col("_cum") - F.col(n)) * 2 <= F.col("_size")))
+    return middle.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+
+
 def approx_summary(df: DataFrame, column: str, accuracy: int = 10000) -> DataFrame:
     """statistic, value: exact count, mean, std, min, max and approximate
     quartiles (``percentile_approx``, rank error about 1/accuracy)."""

@@ -11,11 +11,12 @@ from incidentlens.functions.dates import OCCURRENCE_FORMATS, month_start, parse_
 from incidentlens.operators.encoding import build_dictionary
 from incidentlens.operators.panel import PANEL_COLUMNS, add_lags, add_trend_index, monthly_counts, monthly_panel
 from incidentlens.operators.ordering import positions
+from incidentlens.operators.profile import medians
 from incidentlens.operators.yearly import yearly_panel
 from incidentlens.sources.incidents import clean_null_tokens, read_incidents, resolve_incident_columns
 from incidentlens.sources.yearly import normalize_headers, read_yearly_parquet
 from incidentlens.sources.tables import read_table, table_path
-from incidentlens.storage import new_run_dir, path_exists
+from incidentlens.storage import cut_lineage, new_run_dir, path_exists
 
 
 def build_panel(incidents: DataFrame) -> DataFrame:
@@ -221,9 +222,14 @@ def case_clearance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     once = read_incidents(spark, data_dir).select("report_id", "city", "crime_domain", "case_closed", "reported_at", "date_case_closed").dropDuplicates(["report_id"])
     closed = F.coalesce(F.col("case_closed") == "Yes", F.lit(False))
     micros = F.timestamp_diff("MICROSECOND", F.col("reported_at"), F.col("date_case_closed"))
-    return once.groupBy("city", "crime_domain").agg(
-        F.count("*").alias("records"), F.count_if(closed).alias("closed_records"), F.median(F.when(closed, micros / 86_400_000_000)).alias("median_days")
-    ).select("city", "crime_domain", "records", "closed_records", (F.col("closed_records") / F.col("records")).alias("closed_share"), "median_days")
+    keys = ["city", "crime_domain"]
+    # One row per closing time, used for the totals and for the medians.
+    times = cut_lineage(once.groupBy(*keys, F.when(closed, micros).alias("micros")).agg(F.count("*").alias("n"), F.count_if(closed).alias("closed")))
+    totals = times.groupBy(*keys).agg(F.sum("n").alias("records"), F.sum("closed").alias("closed_records"))
+    middle = medians(times, keys, "micros", "n").select(F.col("city").alias("_city"), F.col("crime_domain").alias("_domain"), "median")
+    return totals.join(middle, F.col("city").eqNullSafe(F.col("_city")) & F.col("crime_domain").eqNullSafe(F.col("_domain")), "left").select(
+        *keys, "records", "closed_records", (F.col("closed_records") / F.col("records")).alias("closed_share"), (F.col("median") / 86_400_000_000).alias("median_days")
+    )
 
 
 # Reference SQL (DuckDB dialect) stating what the panel jobs return, over

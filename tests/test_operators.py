@@ -24,6 +24,15 @@ def _incidents(spark, rows):
     return spark.createDataFrame(rows, "date_of_occurrence string, city string")
 
 
+def test_medians_from_counts_of_values(spark):
+    rng = np.random.default_rng(3)
+    groups = {("A", None): rng.integers(-50, 50, 301), (None, "x"): rng.integers(0, 3, 40), ("A", "x"): np.array([1, 4]), ("B", "x"): np.array([7])}
+    rows = [(*key, int(v), int(n)) for key, values in groups.items() for v, n in zip(*np.unique(values, return_counts=True))]
+    counts = spark.createDataFrame([*rows, ("A", "x", None, 9), ("C", "x", None, 2)], "a string, b string, v long, n long")
+    got = {(r["a"], r["b"]): r["median"] for r in profile.medians(counts, ["a", "b"], "v", "n").collect()}
+    assert got == {key: float(np.median(values)) for key, values in groups.items()}
+
+
 def test_panel_skips_empty_months(spark):
     rows = [("01-05-2024 10:00", "A"), ("01-09-2024", "A"), ("02-01-2024", "A"),
             ("04-01-2024 23:59", "A"), ("2024-04-02", "A"), ("2024-04-03 01:02:03", "A"), ("13/04/2024", "A"), ("junk", "A"), (None, None)]
