@@ -17,17 +17,26 @@ def best_tiers(values: np.ndarray, weights: np.ndarray, k: int) -> list[int]:
     values = values - np.average(values, weights=weights)
     w, s, q = (np.concatenate([[0.0], np.cumsum(weights * values ** p)]) for p in range(3))
     n = len(values)
-    starts = np.arange(n)
     cost, choice = np.full(n + 1, np.inf), []
     cost[0] = 0.0
     for _ in range(k):
         longer, first = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=int)
-        for end in range(1, n + 1):
-            i = starts[:end]
+        # The best start of the last run never falls as its end grows, so the starts
+        # found for every other end bound those between them.
+        step = 1 << n.bit_length() - 1
+        while step:
+            ends = np.arange(step, n + 1, 2 * step)
+            low = first[ends - step]
+            high = np.minimum(np.where(ends + step <= n, first[np.minimum(ends + step, n)], n), ends - 1)
+            sizes = high - low + 1
+            begin = np.cumsum(sizes) - sizes
+            i, end = np.arange(sizes.sum()) + np.repeat(low - begin, sizes), np.repeat(ends, sizes)
             spread = q[end] - q[i] - (s[end] - s[i]) ** 2 / (w[end] - w[i])
             total = cost[i] + np.maximum(spread, 0)
-            first[end] = total.argmin()
-            longer[end] = total[first[end]]
+            longer[ends] = np.minimum.reduceat(total, begin)
+            least = np.flatnonzero(total == np.repeat(longer[ends], sizes))
+            first[ends] = i[least[np.searchsorted(least, begin)]]
+            step //= 2
         cost = longer
         choice.append(first)
     out, end = [], n
@@ -37,27 +46,21 @@ def best_tiers(values: np.ndarray, weights: np.ndarray, k: int) -> list[int]:
     return out[::-1]
 
 
-def _step(value: str) -> Column:
-    """``value`` to four significant digits."""
-    unit = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(value))) - 3)
-    return F.when(F.col(value) == 0, F.lit(0.0)).otherwise(F.round(F.col(value) / unit) * unit)
-
-
 def kmeans_tiers(points: DataFrame, value: str = "mean_count", max_k: int = 5) -> DataFrame:
     """Cluster points on ``value`` alone into k = min(max_k, distinct values)
     tiers; tier 0 holds the highest centroid.
 
     Clusters of numbers are runs of the sorted values, so dynamic programming
-    finds the best ones.  It works on one sum per value of four significant
-    digits, which bounds what the driver gets.  Output: the input columns plus
-    cluster and centroid, the centroid being the mean of the cluster's values.
+    finds the best ones.  The driver gets one number per distinct value, so at
+    most one per place.  Output: the input columns plus cluster and centroid, the
+    centroid being the mean of the cluster's values.
     """
-    stepped = points.withColumn("_step", _step(value))
-    sums = stepped.where(F.col(value).isNotNull()).groupBy("_step").agg(F.count("*").alias("n"), F.avg(value).alias("mean")).orderBy("_step").toPandas()
-    k = min(max_k, len(sums))
-    starts = sums["_step"].to_numpy()[best_tiers(sums["mean"].to_numpy(), sums["n"].to_numpy(), k)] if k else []
-    above = sum(((F.col("_step") < float(s)).cast("int") for s in starts), F.lit(0))
-    numbered = stepped.where(F.col(value).isNotNull()).withColumn("cluster", above.cast("int")).drop("_step")
+    known = points.where(F.col(value).isNotNull())
+    counts = known.groupBy(F.col(value).alias("value")).agg(F.count("*").alias("n")).orderBy("value").toPandas()
+    k = min(max_k, len(counts))
+    starts = counts["value"].to_numpy()[best_tiers(counts["value"].to_numpy(), counts["n"].to_numpy(), k)] if k else []
+    above = sum(((F.col(value) < float(s)).cast("int") for s in starts), F.lit(0))
+    numbered = known.withColumn("cluster", above.cast("int"))
     centroids = numbered.groupBy("cluster").agg(F.avg(value).alias("centroid"))
     return numbered.join(centroids, "cluster").select(*points.columns, "cluster", "centroid")
 

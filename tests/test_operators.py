@@ -4,6 +4,7 @@ included: NULL locations, junk dates, repeats, constant columns)."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from incidentlens.functions.bands import observed_band, predicted_band
 from incidentlens.functions.text import title_case_runs
-from incidentlens.operators import classify, forecast, geo, profile, sequences
+from incidentlens.operators import classify, clustering, forecast, geo, profile, sequences
 from incidentlens.operators.ordering import positions
 from incidentlens.operators.panel import monthly_panel
 from incidentlens.sources.yearly import normalize_headers
@@ -33,6 +34,22 @@ def test_medians_from_counts_of_values(spark):
     assert got == {key: float(np.median(values)) for key, values in groups.items()}
 
 
+def test_tiers_tell_nearly_equal_means_apart(spark):
+    points = spark.createDataFrame([("a", 1000.1), ("b", 1000.2), ("c", 1000.4), ("d", 1000.4)], "location string, mean_count double")
+    got = {r["location"]: r["cluster"] for r in clustering.kmeans_tiers(points).collect()}
+    assert got == {"a": 2, "b": 1, "c": 0, "d": 0}
+
+
+def test_tiers_have_the_least_spread():
+    rng = np.random.default_rng(7)
+    for n in (1, 2, 3, 5, 8, 11, 12):
+        values, weights = np.sort(rng.lognormal(size=n)), rng.integers(1, 5, n)
+        for k in range(1, min(n, 5) + 1):
+            spread = lambda cuts: sum((weights[a:b] * (values[a:b] - np.average(values[a:b], weights=weights[a:b])) ** 2).sum() for a, b in zip(cuts, [*cuts[1:], n]))
+            best = min(spread([0, *cuts]) for cuts in itertools.combinations(range(1, n), k - 1))
+            assert spread(clustering.best_tiers(values, weights, k)) == pytest.approx(best, abs=1e-9)
+
+
 def test_panel_skips_empty_months(spark):
     rows = [("01-05-2024 10:00", "A"), ("01-09-2024", "A"), ("02-01-2024", "A"),
             ("04-01-2024 23:59", "A"), ("2024-04-02", "A"), ("2024-04-03 01:02:03", "A"), ("13/04/2024", "A"), ("junk", "A"), (None, None)]
