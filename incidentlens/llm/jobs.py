@@ -7,11 +7,12 @@ used in production.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.llm import bpe, decontaminate, language, lines, packing, quality, simhash, urls, vectors
+from incidentlens.llm import bpe, decontaminate, language, lines, manifest, packing, passages, quality, search, simhash, urls, vectors
 from incidentlens.llm.blocks import written
 from incidentlens.sources.tables import read_table
 
@@ -96,3 +97,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without passages that stand elsewhere."""
     return lines.remove_repeated_chunks(read_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once repeated passages of 35 words are gone."""
+    cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    kept = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return cleaned.select(
+        "doc_id", "n_words", F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["words"]).alias("n_removed"),
+        F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"), "removed",
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash tree over all documents, checked against a copy in which the text of every
+    third document has lost its capitals."""
+    docs = read_table(spark, data_dir, "documents")
+    rest = ("doc_id", "source", "lang", "n_chars")
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "lang", manifest.row_hash(*rest, "text").alias("leaf"), F.when(id_remainder("doc_id", 3) == 0, manifest.row_hash(*rest, small)).alias("changed"))
+    proven = manifest.prove(leaves, "lang", ["doc_id"])
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_hash("proof").alias("proof_sha256"), manifest.fold(F.coalesce("changed", "leaf"), "proof").alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
