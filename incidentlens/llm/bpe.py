@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlens.llm.blocks import Interned, gather, text_blocks
@@ -259,6 +259,12 @@ def _lists(counts: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), values)
 
 
+def task_encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[], Encoder]:
+    """A function that gives tasks their encoder, made once per Python worker."""
+    shared, job = spark.sparkContext.broadcast(ranks), f"enc{uuid.uuid4().hex}"
+    return lambda: _once(job, lambda: Encoder(Ranks(shared.value), pattern))
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``(<id>, ids)`` for every row of ``docs``: the token ids of its whole text.
 
@@ -267,12 +273,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared, job = spark.sparkContext.broadcast(ranks), f"enc{uuid.uuid4().hex}"
+    encoder = task_encoder(spark, ranks, pattern)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _once(job, lambda: Encoder(Ranks(shared.value), pattern))
         for part, texts in text_blocks(batches, "text"):
-            ids, counts = encoder.encode(texts)
+            ids, counts = encoder().encode(texts)
             yield pa.RecordBatch.from_arrays([part.column(0), _lists(counts, pa.array(ids))], names=[id_col, "ids"])
 
     kind = dict(docs.select(id_col).dtypes)[id_col]

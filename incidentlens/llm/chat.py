@@ -34,12 +34,23 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
-def _visit(part: Column) -> Column:
-    """The text that stands for one part."""
-    shown = F.lit(None).cast("string")
-    for kind in UNIT_TOKENS:
-        shown = F.when(part["kind"] == kind, F.lit(f"<|{kind}|>")).otherwise(shown)
-    return F.coalesce(shown, escape(F.coalesce(part["text"], F.lit(""))))
+def _visit(parts: Column) -> Column:
+    """The text that stands for the parts of a turn.
+
+    Neighbouring texts are joined before they are escaped, as a control string may
+    begin in one and end in the next.
+    """
+
+    def add(done: Column, part: Column) -> Column:
+        shown = F.lit(None).cast("string")
+        for kind in UNIT_TOKENS:
+            shown = F.when(part["kind"] == kind, F.lit(f"<|{kind}|>")).otherwise(shown)
+        return F.when(shown.isNull(), F.struct(done["shown"].alias("shown"), F.concat(done["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))).otherwise(
+            F.struct(F.concat(done["shown"], escape(done["open"]), shown).alias("shown"), F.lit("").alias("open"))
+        )
+
+    start = F.struct(F.lit("").alias("shown"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, add, lambda done: F.concat(done["shown"], escape(done["open"])))
 
 
 def _expanded(part: Column) -> Column:
@@ -69,7 +80,7 @@ def format_conversations(turns: DataFrame, conversation_col: str = "conv_id", tu
     whole = rows.groupBy("conversation").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     def pieces(turn: Column) -> Column:
-        content = F.array_join(F.transform(turn["parts"], _visit), "")
+        content = _visit(turn["parts"])
         piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
         return F.array(
             piece(F.concat(F.lit(TURN), escape(turn["role"]), F.lit(TEXT)), F.lit(False)),

@@ -14,6 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incidentlens.llm.blocks import spare_name
+
 WINDOW_WORDS = 13
 #: Word sequences up to which the benchmark's hash set is sent to every executor;
 #: a larger set is joined by a shuffle of the texts' block hashes.
@@ -117,19 +119,32 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ).withColumn("contaminated", (n_hit > 0) & (n_hit * 20 >= F.col("n_words")))
 
 
+def _own_report(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, names: dict[str, str]) -> tuple[DataFrame, str, DataFrame]:
+    """``docs`` with a key of their id and text, its name, and the report by that key."""
+    key = spare_name(docs.columns, "row_key")
+    keyed = docs.withColumn(key, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest")))
+    return keyed, key, contamination(keyed, benchmark, key, text_col, **names)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **names: str) -> DataFrame:
-    """``docs`` without its contaminated documents."""
-    report = contamination(docs, benchmark, id_col, text_col, **names).where("contaminated")
-    return docs.join(report.select(F.col(id_col)), id_col, "left_anti").select(*docs.columns)
+    """``docs`` without its contaminated documents.
+
+    Each row is judged by its own text, whether or not others share its id or it has none.
+    """
+    keyed, key, report = _own_report(docs, benchmark, id_col, text_col, names)
+    return keyed.join(report.where("contaminated").select(key), key, "left_anti").select(*docs.columns)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **names: str) -> DataFrame:
     """``docs`` with every word inside a benchmark passage, and the separators
-    after it, cut from the text."""
-    report = contamination(docs, benchmark, id_col, text_col, **names).where("size(hit_words) > 0")
-    found = report.select(F.col(id_col), F.struct("n_words", "hit_words").alias("passages")).distinct()
+    after it, cut from the text.
+
+    Each row loses what its own text holds, whether or not others share its id or it has none.
+    """
+    keyed, key, report = _own_report(docs, benchmark, id_col, text_col, names)
+    found = report.where("size(hit_words) > 0").select(key, F.struct("n_words", "hit_words").alias("passages")).dropDuplicates([key])
     text = F.col(text_col)
     parts = F.regexp_extract_all(text, F.lit(f"{_RAW_WORD}{_RAW_GAP}*"), F.lit(0))
     places = F.array_except(F.sequence(F.lit(0), F.col("passages.n_words").cast("int") - 1), F.col("passages.hit_words"))
     rest = F.concat(F.regexp_extract(text, f"^{_RAW_GAP}*", 0), F.array_join(F.transform(places, lambda i: F.get(parts, i)), ""))
-    return docs.join(found, id_col, "left").withColumn(text_col, F.when(F.col("passages").isNull(), text).otherwise(rest)).select(*docs.columns)
+    return keyed.join(found, key, "left").withColumn(text_col, F.when(F.col("passages").isNull(), text).otherwise(rest)).select(*docs.columns)

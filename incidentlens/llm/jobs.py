@@ -44,7 +44,7 @@ def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as packed matrices of token ids."""
-    return packing.pack(bpe.encode(read_table(spark, data_dir, "documents"), token_ranks()), token_type="<u2")
+    return packing.pack_texts(read_table(spark, data_dir, "documents"), token_ranks(), token_type="<u2")
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

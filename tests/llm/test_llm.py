@@ -116,7 +116,7 @@ def test_packing_loses_nothing_and_fits_best(spark):
     rng = random.Random(5)
     ids = {i: [rng.randrange(50_000) for _ in range(rng.choice([0, 1, 7, 16, 17, 50]))] for i in range(60)}
     rows = packing.pack(spark.createDataFrame([(i, v) for i, v in ids.items()] + [(99, None)], "doc_id long, ids array<int>"), row_tokens=16, matrix_rows=4).collect()
-    assert packing.unpack([r.asDict() for r in rows], 16) == {i: v for i, v in ids.items() if v}
+    assert sorted(packing.unpack([r.asDict() for r in rows], 16)) == [(i, v) for i, v in sorted(ids.items()) if v]
     for r in rows:
         sizes = np.diff(r["cu_seqlens"])
         positions = np.frombuffer(r["position_ids"], "<u4")
