@@ -11,7 +11,7 @@ BENCHMARK = " ".join(f"quiz{i}" for i in "abcdefghijklmnop")
 COLUMNS = "doc_id long, source string, lang string, n_chars long, text string, digest int"
 
 
-def prose(rng, letters, n=60):
+def prose(rng, letters, n=42):
     return " ".join("".join(rng.choices(letters, k=rng.randint(3, 7))) for _ in range(n))
 
 
@@ -30,7 +30,7 @@ def run(spark, folder, rows):
 
 def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path, rows):
     first, second = rows[0][4], rows[2][4]
-    menu = "\n".join(" ".join(rows[4][4].split()[i:i + 6]) for i in range(0, 60, 6))
+    menu = "\n".join(" ".join(rows[4][4].split()[i:i + 6]) for i in range(0, 42, 6))
     odd = [
         (100, None, None, None, first, None),  # copy of document 0
         (101, "web", "aa", 0, f"{rows[6][4]} {BENCHMARK}", 1),  # benchmark text
