@@ -24,6 +24,9 @@ CODED = {
     "crime_domain": "label",
 }
 FEATURE_COLUMNS = ("description_code", "weapon_code", "age", "gender_code", "city_code")
+#: Features of the boosted classifier: codes without an order, and numbers.
+UNORDERED, ORDERED = ("description_code", "weapon_code", "gender_code", "city_code"), ("age",)
+FOREST_BINS = 128
 REQUIRED = ("crime_description", "crime_domain", "city")
 
 
@@ -58,9 +61,7 @@ def unlabelled_matrix(incidents: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Features of the records with description and city but no domain, one row
     per report, coded as ``dictionary`` says; a value it lacks is -1."""
     rows = _cleaned(incidents).where("crime_domain is null and crime_description is not null and city is not null")
-    values = [c for c in rows.columns if c != "report_id"]
-    once = rows.groupBy("report_id").agg(F.min(F.struct(*values)).alias("_row")).select("report_id", "_row.*")
-    return _coded(once, dictionary).drop("label").fillna(-1, list(FEATURE_COLUMNS))
+    return _coded(one_row_per_report(rows), dictionary).drop("label").fillna(-1, list(FEATURE_COLUMNS))
 
 
 def class_quotas(rows: DataFrame, label: str = "label", test_share: float = 0.2) -> DataFrame:
@@ -93,6 +94,19 @@ def stratified_split(rows: DataFrame, content: Sequence[str], label: str = "labe
     return joined.withColumn("is_test", F.col("_pos") <= F.col("quota")).drop("_h", "_pos", "quota")
 
 
+def one_row_per_report(cleaned: DataFrame) -> DataFrame:
+    """Copies of a record count once."""
+    values = [c for c in cleaned.columns if c != "report_id"]
+    return cleaned.groupBy("report_id").agg(F.min(F.struct(*values)).alias("_row")).select("report_id", "_row.*")
+
+
+def labelled_once(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`feature_matrix` with one row per report, and their dictionary."""
+    kept = one_row_per_report(_cleaned(incidents).dropna(subset=list(REQUIRED)))
+    dictionary = build_dictionary(kept, list(CODED))
+    return _coded(kept, dictionary), dictionary
+
+
 def bins_for(rows: DataFrame, features: Sequence[str]) -> int:
     """Bins that keep all whole-number codes of ``features`` apart."""
     highest = rows.agg(F.max(F.greatest(*[F.col(f).cast("double") for f in features]))).first()[0]
@@ -109,17 +123,18 @@ def spread_for_fitting(train: DataFrame) -> DataFrame:
     return train.repartition(tasks, *train.columns).sortWithinPartitions(*train.columns)
 
 
-def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "label", num_trees: int = 100, max_depth: int = 14, seed: int = 42):
+def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "label", num_trees: int = 100, max_depth: int = 10, seed: int = 42):
     """A random forest on codes used as plain numbers (ordered splits).
 
-    Every code has a bin of its own, so a split may fall between any two.  Trees
-    deeper than 14 levels learned the noise of the labels: 20 levels gave no better
-    accuracy on held-out incidents, at twice the time.
+    The number of bins is fixed, so the cost of a tree doesn't grow with the number of
+    different descriptions.  Every split may use any feature: with 10 levels that is as
+    accurate on held-out incidents as 14 levels of splits on a few features each, in a
+    third of the time.
     """
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(spread_for_fitting(train))
     rf = RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol=label, featuresCol="features", maxBins=bins_for(train, features),
-        maxMemoryInMB=1024, cacheNodeIds=True,
+        numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol=label, featuresCol="features", maxBins=FOREST_BINS,
+        featureSubsetStrategy="all", maxMemoryInMB=1024, cacheNodeIds=True,
     )
     return rf.fit(assembled)
 
@@ -158,7 +173,6 @@ def classification_report(scored: DataFrame, label: str = "label", prediction: s
     per = per.withColumn(
         "f1", F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")), F.lit(0.0))
     ).select("label", "precision", "recall", "f1", "support")
-    total = per.agg(F.sum("support").alias("total"))
     macro = per.agg(
         F.lit("macro avg").alias("label"), F.avg("precision").alias("precision"), F.avg("recall").alias("recall"),
         F.avg("f1").alias("f1"), F.sum("support").cast("long").alias("support"),
@@ -168,5 +182,4 @@ def classification_report(scored: DataFrame, label: str = "label", prediction: s
         *[F.coalesce(F.try_divide(F.sum(F.col(m) * F.col("support")), F.sum("support").cast("double")), F.lit(0.0)).alias(m) for m in ("precision", "recall", "f1")],
         F.sum("support").cast("long").alias("support"),
     )
-    del total
     return per.unionByName(macro).unionByName(weighted)

@@ -7,9 +7,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.operators import classify
+from incidentlens.operators import boosting, classify
 from incidentlens.sources.incidents import read_incidents
-from incidentlens.storage import new_run_dir
+from incidentlens.storage import cut_lineage, new_run_dir
 
 SPLIT_CONTENT = ("report_id", "description_code", "weapon_code", "age", "gender_code", "city_code")
 
@@ -52,6 +52,49 @@ def incident_domain_classifier(spark: SparkSession, data_dir: str, seed: int = 4
     return report.withColumn("accuracy", F.lit(acc).cast("double"))
 
 
+def _most_probable(scored: DataFrame) -> DataFrame:
+    """Add the ``prediction`` with the highest probability, the first one of equals."""
+    return scored.withColumn("prediction", (F.array_position("probabilities", F.array_max("probabilities")) - 1).cast("int"))
+
+
+def boosted_domain_classifier(spark: SparkSession, data_dir: str, seed: int = 42, rounds: int = boosting.ROUNDS) -> DataFrame:
+    """Fit boosted trees on the training four fifths, save them with their
+    dictionaries, and report on the held-out fifth."""
+    split, dictionary = split_rows(spark, data_dir, seed)
+    out = new_run_dir(spark, "boosted_domain_classifier")
+    for name, table in (("split", split), ("dictionaries", dictionary)):
+        table.write.parquet(posixpath.join(out, name))
+    split, dictionary = (spark.read.parquet(posixpath.join(out, name)) for name in ("split", "dictionaries"))
+    domains = dictionary.where("column_name = 'crime_domain'").select("code", "value")
+    classes = max(domains.count(), 1)
+    model = boosting.fit_boosted(split.where("not is_test"), classify.UNORDERED, classify.ORDERED, classes, rounds=rounds)
+    boosting.save_boosted(model, spark, posixpath.join(out, "model"))
+    scored = cut_lineage(_most_probable(boosting.predict_boosted(model, split.where("is_test"), ["label"])))
+    quality = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")), F.avg(-F.log(F.get("probabilities", F.col("label"))))).first()
+    named = (
+        scored.join(domains.toDF("label", "label_name"), "label").join(domains.toDF("prediction", "prediction_name"), "prediction")
+    )
+    report = classify.classification_report(named, "label_name", "prediction_name")
+    return report.select("*", F.lit(quality[0]).cast("double").alias("accuracy"), F.lit(quality[1]).cast("double").alias("log_loss"))
+
+
+def suspect_domain_labels(spark: SparkSession, data_dir: str, folds: int = 3, rounds: int = 40) -> DataFrame:
+    """Records whose domain contradicts what the others teach.
+
+    Each record is judged by a model fitted without its fold, so that a wrong domain
+    can't confirm itself.  The models of all folds are fitted in the same passes.
+    """
+    rows, dictionary = classify.labelled_once(read_incidents(spark, data_dir))
+    rows = cut_lineage(rows.withColumn("fold", F.pmod(F.xxhash64("report_id"), F.lit(folds)).cast("int")))
+    domains = cut_lineage(dictionary.where("column_name = 'crime_domain'").select("code", "value"))
+    model = boosting.fit_boosted(rows, classify.UNORDERED, classify.ORDERED, max(domains.count(), 1), fold="fold", folds=folds, rounds=rounds)
+    scored = _most_probable(boosting.predict_boosted(model, rows, ["report_id", "label"], "fold"))
+    return (
+        scored.join(domains.toDF("label", "crime_domain"), "label").join(domains.toDF("prediction", "predicted_domain"), "prediction")
+        .select("report_id", "crime_domain", "predicted_domain", F.get("probabilities", F.col("label")).alias("own_probability"), (F.col("label") != F.col("prediction")).alias("suspect"))
+    )
+
+
 def missing_domain_prediction(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Predict the domain of records that lack one, from all that have one.  The
     model and its dictionaries are saved."""
