@@ -8,14 +8,18 @@ so latitude and longitude never come from different sources.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.functions.bands import band_color, observed_band, tier_color
 from incidentlens.functions.dates import iso_date
 from incidentlens.functions.labels import feature_popup, hotspot_popup, risk_popup
+from incidentlens.functions.text import squeeze_spaces
+from incidentlens.storage import cut_lineage
 
 SOURCE_ORDER = ("primary", "fallback")
+#: Letters by which a misspelt name may differ from the place it means.
+MOST_CHANGES = 2
 
 
 def resolved_places(gazetteer: DataFrame, sources=SOURCE_ORDER) -> DataFrame:
@@ -39,6 +43,47 @@ def geocode(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def _letter_groups(name: Column, length: Column, start: Column, shift: Column) -> Column:
+    """Three groups of letters that part a name of ``length``, read ``shift`` letters
+    later; each with the length and its number."""
+    cut = lambda n: F.floor(length * n / 3).cast("int")
+    return F.array(*[
+        F.struct(length.alias("length"), F.lit(n).alias("group"), F.substring(name, start + cut(n) + shift, cut(n + 1) - cut(n)).alias("letters"))
+        for n in range(3)
+    ])
+
+
+def locate_misspelt(cities: DataFrame, gazetteer: DataFrame, city: str = "city") -> DataFrame:
+    """The place that each distinct city text means, with its distance and coordinates.
+
+    A name equal to a place as stored takes it.  Otherwise case and surplus white space
+    are dropped, and the nearest place is taken if at most two letters, and at most a
+    quarter of the city's, are inserted, deleted or replaced, and no other is as near.
+
+    Two changes leave at least one of three groups of a place's letters whole, at most
+    two letters from its own position.  So only places that share such a group with a
+    city are compared, however long the gazetteer is.
+    """
+    plain = lambda c: squeeze_spaces(F.lower(c))
+    places = cut_lineage(resolved_places(gazetteer).select(F.col("location").alias("place_name"), "lat", "lon", plain("location").alias("plain")))
+    names = cities.select(F.col(city).alias("city")).where("city is not null").distinct()
+    names = cut_lineage(names.join(places.select(F.col("place_name").alias("city"), F.lit(0).alias("distance"), "lat", "lon"), "city", "left"))
+    open_ = names.where("distance is null").select("city", plain("city").alias("written"))
+    index = places.select("place_name", "plain", F.explode(_letter_groups(F.col("plain"), F.length("plain"), F.lit(1), F.lit(0))).alias("key"))
+    moves = F.sequence(F.lit(-MOST_CHANGES), F.lit(MOST_CHANGES))
+    wanted = open_.select("city", "written", F.explode(moves).alias("longer")).select("*", F.explode(moves).alias("shift"))
+    wanted = wanted.select("city", "written", F.explode(_letter_groups(F.col("written"), F.length("written") + F.col("longer"), F.lit(1), F.col("shift"))).alias("key"))
+    distance = F.levenshtein("written", "plain")
+    near = wanted.join(index, "key").select("city", "place_name", distance.alias("distance"), F.length("written").alias("letters")).distinct()
+    near = near.where((F.col("distance") <= MOST_CHANGES) & (F.col("distance") * 4 <= F.col("letters")))
+    nearest = near.groupBy("city", "distance").agg(F.min("place_name").alias("place_name"), F.count("*").alias("places"))
+    best = nearest.groupBy("city").agg(F.min(F.struct("distance", "place_name", "places")).alias("best")).where("best.places = 1")
+    guessed = open_.join(best, "city", "left").select("city", "best.place_name", "best.distance")
+    guessed = guessed.join(places.drop("plain"), "place_name", "left").select("city", "place_name", "distance", "lat", "lon")
+    exact = names.where("distance = 0").select("city", F.col("city").alias("place_name"), "distance", "lat", "lon")
+    return exact.unionByName(guessed)
+
+
 def geo_dimension(panel: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Distinct non-NULL panel locations that have coordinates."""
     places = resolved_places(gazetteer)

@@ -120,7 +120,7 @@ def map_label_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
 
-_PLACES_SQL = """
+GEOCODED_PLACES_SQL = """
 SELECT place_name AS location,
   arg_min(lat, CASE source WHEN 'primary' THEN 0 ELSE 1 END) AS lat,
   arg_min(lon, CASE source WHEN 'primary' THEN 0 ELSE 1 END) AS lon,
@@ -131,10 +131,10 @@ GROUP BY 1"""
 
 GEOCODE_LOCATIONS_SQL = f"""
 SELECT l.location, g.lat, g.lon, g.source
-FROM (SELECT DISTINCT location FROM ({MONTHLY_PANEL_SQL})) l LEFT JOIN ({_PLACES_SQL}) g ON l.location = g.location"""
+FROM (SELECT DISTINCT location FROM ({MONTHLY_PANEL_SQL})) l LEFT JOIN ({GEOCODED_PLACES_SQL}) g ON l.location = g.location"""
 
 LOCATION_GEO_DIMENSION_SQL = f"""
-SELECT g.location, g.lat, g.lon FROM ({_PLACES_SQL}) g
+SELECT g.location, g.lat, g.lon FROM ({GEOCODED_PLACES_SQL}) g
 WHERE g.location IN (SELECT location FROM ({MONTHLY_PANEL_SQL}) WHERE location IS NOT NULL)"""
 
 HEAT_POINTS_SQL = LOCATION_GEO_DIMENSION_SQL

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentlens.operators import profile
+from incidentlens.operators.dependencies import column_dependencies
 from incidentlens.operators.panel import PANEL_COLUMNS
 from incidentlens.plans.panel_jobs import incidents_panel
 from incidentlens.sources.incidents import NUMERIC_COLUMNS, TEXT_COLUMNS, read_incidents
@@ -104,6 +105,16 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.fingerprint(incidents_panel(spark, data_dir).select(*PANEL_COLUMNS))
 
 
+DEPENDENCY_COLUMNS = (
+    "city", "state_ut", "crime_code", "crime_description", "victim_gender", "weapon_used", "crime_domain", "police_deployed", "case_closed",
+)
+
+
+def incident_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident columns that determine others, to fill gaps and find contradictions."""
+    return column_dependencies(read_incidents(spark, data_dir), DEPENDENCY_COLUMNS, "report_id")
+
+
 # Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
 CATEGORY_VALUE_COUNTS_SQL = """
 SELECT crime_description AS value, count(*) AS count,

@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from incidentlens.functions.dates import month_start, parse_with_formats
 from incidentlens.operators import geo
 from incidentlens.operators.clustering import tiers_per_group
 from incidentlens.operators.panel import monthly_counts
-from incidentlens.plans.panel_jobs import MONTHLY_COUNTS_SQL, incidents_panel
+from incidentlens.operators.segments import steady_stretches
+from incidentlens.plans.panel_jobs import MONTHLY_COUNTS_SQL, OCCURRENCE_SQL, incidents_panel
 from incidentlens.sources.incidents import read_incidents
 from incidentlens.sources.reference_tables import read_place_coordinates
 from incidentlens.storage import cut_lineage
@@ -39,6 +41,50 @@ def surges(counts: DataFrame, months: int = 12, deviations: float = 3.0) -> Data
     return staged.where("_older > 0").drop("_older").withColumn("surge", surge)
 
 
+def location_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the monthly incidents of each location lastingly rose or fell."""
+    return steady_stretches(monthly_counts(read_incidents(spark, data_dir)))
+
+
+def expected_counts(records: DataFrame) -> DataFrame:
+    """What each location and month will count once its late records have arrived.
+
+    ``records`` has ``location``, ``period`` and ``reported_at`` per record.  A record
+    counts as known if it arrived by the end of the latest month.  How much earlier
+    months grew from one month of delay to the next tells how much recent ones still
+    will.
+    """
+    month = lambda c: F.year(c) * 12 + F.month(c)
+    delay = F.greatest(month("reported_at") - month("period"), F.lit(0))
+    counted = cut_lineage(records.groupBy("location", "period", delay.alias("delay")).agg(F.count("*").alias("n")))
+    latest = counted.agg(F.max(month("period"))).first()[0] or 0
+    aged = counted.withColumn("age", F.lit(latest) - month("period"))
+    known = aged.where("delay <= age")
+    # One row per month of delay from here on.
+    steps = known.groupBy("age", "delay").agg(F.sum("n").alias("n")).where("age > 0").select(
+        "delay", "n", F.explode(F.sequence(F.greatest(F.col("delay") - 1, F.lit(0)), F.col("age") - 1)).alias("d")
+    )
+    growth = steps.where("delay <= d + 1").groupBy("d").agg(F.sum("n").alias("later"), F.sum(F.when(F.col("delay") <= F.col("d"), F.col("n"))).alias("before"))
+    rates = {r["d"]: r["later"] / r["before"] for r in growth.where("before > 0").collect()}
+    factors, factor = [1.0], 1.0
+    for d in range((aged.agg(F.max("age")).first()[0] or 0) - 1, -1, -1):
+        factor *= rates.get(d, 1.0)
+        factors.append(factor)
+    still = F.get(F.array(*map(F.lit, reversed(factors))), F.col("age"))
+    totals = aged.groupBy("location", "period", "age").agg(
+        F.coalesce(F.sum(F.when(F.col("delay") <= F.col("age"), F.col("n"))), F.lit(0)).alias("known_count"), F.sum("n").alias("final_count")
+    )
+    return totals.select("location", "period", "known_count", (F.col("known_count") * still).alias("expected_count"), "final_count")
+
+
+def reporting_delay_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated final counts of recent months."""
+    records = read_incidents(spark, data_dir).select(
+        F.col("city").alias("location"), month_start(parse_with_formats("date_of_occurrence")).alias("period"), "reported_at"
+    )
+    return expected_counts(records.where("period is not null"))
+
+
 def incident_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a location had far more incidents than in the year before."""
     return surges(monthly_counts(read_incidents(spark, data_dir)))
@@ -72,3 +118,15 @@ b AS (
   GROUP BY 1, 2, 3)
 SELECT *, incident_count > baseline_mean + 3 * baseline_dev AS surge FROM b
 WHERE EXISTS (SELECT 1 FROM c f WHERE f.location IS NOT DISTINCT FROM b.location AND f.period <= b.period - INTERVAL 12 MONTH)"""
+
+
+REPORTING_DELAY_NOWCAST_SQL = f"""
+WITH r AS (
+  SELECT city AS location, CAST(date_trunc('month', occurred_at) AS DATE) AS period, greatest(date_diff('month', date_trunc('month', occurred_at), date_trunc('month', reported_at)), 0) AS delay
+  FROM (SELECT city, reported_at, {OCCURRENCE_SQL} AS occurred_at FROM incident_reports) WHERE occurred_at IS NOT NULL),
+a AS (SELECT *, date_diff('month', period, max(period) OVER ()) AS age FROM r),
+g AS (
+  SELECT d, CASE WHEN count(*) FILTER (delay <= d) > 0 THEN count(*) FILTER (delay <= d + 1) / count(*) FILTER (delay <= d) ELSE 1 END AS growth
+  FROM range((SELECT max(age) FROM a)) t(d) JOIN a ON age > d AND delay <= age GROUP BY d),
+t AS (SELECT location, period, any_value(age) AS age, count(*) FILTER (delay <= age) AS known_count, count(*) AS final_count FROM a GROUP BY 1, 2)
+SELECT location, period, known_count, known_count * COALESCE((SELECT product(growth) FROM g WHERE d >= age), 1) AS expected_count, final_count FROM t"""
