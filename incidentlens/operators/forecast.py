@@ -68,7 +68,8 @@ def forecast_inputs(panel: DataFrame, windows: DataFrame | int, min_extra_rows:
     )
 
 
-def _restore(v: np.ndarray, lo: float, hi: float) -> np.ndarray:
+def restore(v: np.ndarray, lo: float, hi: float) -> np.ndarray:
+    """Scaled counts in count units."""
     return v * ((hi - lo) if hi != lo else 1.0) + lo
 
 
@@ -82,7 +83,7 @@ def _fit_one(pdf: pd.DataFrame, n_trees: int, max_depth: int, learning_rate: flo
     X = np.stack(train["x"].to_numpy()) if len(train) else np.zeros((0, 1))
     forest = booster.fit(X, train["target_s"].to_numpy(np.float64), n_trees, max_depth, learning_rate)
     if len(test):
-        pred = _restore(booster.predict(forest, np.stack(test["x"].to_numpy())), lo, hi)
+        pred = restore(booster.predict(forest, np.stack(test["x"].to_numpy())), lo, hi)
     else:
         pred = np.zeros(0)
     last = pdf.iloc[-1]
@@ -137,7 +138,7 @@ def _future(model: dict) -> pd.DataFrame:
     counts = future_counts(booster.from_record(model), recent, int(model["_h"]))
     return pd.DataFrame({
         "location": model["location"], "window": model["window"], "step": np.arange(1, len(counts) + 1),
-        "forecast": _restore(counts, model["lo_count"], model["hi_count"]),
+        "forecast": restore(counts, model["lo_count"], model["hi_count"]),
     })
 
 

@@ -50,3 +50,11 @@ def risk_regressor_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model, dictionary, _, _ = fitted_risk_model(spark, panel)
     scenarios = spark.read.parquet(table_path(data_dir, "risk_scenarios"))
     return risk.score_scenarios(model, dictionary, scenarios)
+
+
+def risk_scenario_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each what-if scenario gets its predicted count."""
+    panel = cut_lineage(incidents_panel(spark, data_dir))
+    model, dictionary, _, _ = fitted_risk_model(spark, panel)
+    train, _ = risk.training_rows(panel)
+    return risk.attribute_scenarios(model, dictionary, train, spark.read.parquet(table_path(data_dir, "risk_scenarios")))
