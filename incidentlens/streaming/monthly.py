@@ -20,7 +20,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 from incidentlens.functions.dates import month_start, parse_with_formats
 from incidentlens.operators.panel import add_panel_features
 from incidentlens.sources.incidents import INCIDENT_SCHEMA
-from incidentlens.streaming.tables import add_changes, changes, read_current
+from incidentlens.streaming.tables import add_changes, add_snapshot, changes, read_current
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -56,6 +56,7 @@ def merge_batch(spark: SparkSession, changed: DataFrame, batch_id: int, counts_d
     """Merge one micro-batch of changed counts, then the panel rows of the
     locations they belong to."""
     add_changes(changed.select(*COUNT_SCHEMA.names), counts_dir, batch_id)
+    add_snapshot(spark, counts_dir, COUNT_SCHEMA, KEYS, batch_id)
     if panel_dir is None:
         return
     # Read back, so that the batch itself is computed once.
@@ -63,6 +64,7 @@ def merge_batch(spark: SparkSession, changed: DataFrame, batch_id: int, counts_d
     counts = current_counts(spark, counts_dir)
     refreshed = counts.join(touched, F.col("location").eqNullSafe(F.col("touched")), "left_semi")
     add_changes(add_panel_features(refreshed), panel_dir, batch_id)
+    add_snapshot(spark, panel_dir, PANEL_SCHEMA, KEYS, batch_id)
 
 
 def current_counts(spark: SparkSession, counts_dir: str) -> DataFrame:

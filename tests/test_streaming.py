@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from incidentlens.operators.panel import monthly_panel
 from incidentlens.plans import panel_jobs, stream_jobs
 from incidentlens.sources.incidents import INCIDENT_SCHEMA, as_incidents
-from incidentlens.streaming import monthly
+from incidentlens.streaming import monthly, tables
 from tests.conftest import assert_same_rows, normalized
 
 
@@ -51,6 +53,22 @@ def test_panel_after_a_stop_between_files_and_a_late_record(spark, tmp_path, mon
     assert panel.where("location = 'A'").count() == 3
 
 
+def test_changes_before_a_snapshot_are_not_read_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_BATCHES", 2)
+    landed, out = tmp_path / "landed", tmp_path / "out"
+    for n in range(3):
+        land(spark, landed, f"f{n}", [(f"0{n + 1}-01-2024", "A"), ("01-05-2024", "B"), ("01-05-2024", None)])
+    same_as_batch(spark, refresh(spark, landed, out), landed)
+    # Wrong rows in an old batch show whether anything still looks at it.
+    wrong = spark.createDataFrame([("A", dt.date(2030, 1, 1), 99)], monthly.COUNT_SCHEMA)
+    tables.add_changes(wrong, str(out / "monthly_counts"), 0)
+    # A snapshot that was stopped half-way has no mark of success.
+    (out / "monthly_counts_snapshots" / "batch=3").mkdir()
+    for n in range(3, 6):
+        land(spark, landed, f"f{n}", [("02-07-2024", "A"), ("01-05-2023", "B")])
+    same_as_batch(spark, refresh(spark, landed, out), landed)
+
+
 def test_streaming_jobs_match_reference_sql(spark, small_dir):
     assert_same_rows(stream_jobs.streaming_monthly_counts(spark, small_dir), panel_jobs.MONTHLY_COUNTS_SQL, small_dir)
     assert_same_rows(stream_jobs.streaming_panel_refresh(spark, small_dir), panel_jobs.MONTHLY_PANEL_SQL, small_dir)
