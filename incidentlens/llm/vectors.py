@@ -1,7 +1,10 @@
 """Near-duplicate embeddings by quantised tile products.
 
-Vectors with equal labels are dealt into blocks, and each pair of blocks is one
-unit of work.  A unit multiplies the vectors rounded to signed bytes.  The
+Vectors with equal labels are gathered in cells around pivots, some of the
+vectors themselves.  Two linked vectors stand in one cell, or close enough to the
+plane between their cells that one of them visits the other's cell; so no others
+are compared.  Cells are dealt into blocks, and each pair of blocks is one unit
+of work.  A unit multiplies the vectors rounded to signed bytes.  The
 rounding error of each vector is known, so the product comes with a strict
 error bound; only pairs that may reach the threshold are computed again in
 double precision.  Equal vectors are compared once and counted as many times
@@ -23,11 +26,44 @@ from incidentlens.shipping import ship_package
 
 THRESHOLD = 0.98
 BLOCK_ROWS = 4096
+#: Most pivots of one label, about.  Beyond them cells grow and take more blocks.
+PIVOTS = 256
 _TILE = 1024
 #: Components whose byte products sum exactly in single precision.
 _EXACT = 1024
 
 
+def _unit(rows: np.ndarray) -> np.ndarray:
+    """Rows of length one, whatever the size of their components."""
+    level = rows / np.abs(rows).max(1, keepdims=True)
+    return level / np.linalg.norm(level, axis=1, keepdims=True)
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    whole = lists.combine_chunks()
+    return whole.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(whole), -1)
+
+
+def cells_of(vectors: np.ndarray, pivots: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nearest pivot of each vector, its home; then the vectors and pivots of
+    all visits.
+
+    A vector visits each pivot before its own whose vectors it may be linked with:
+    those from which it is no farther than a link is long, measured to the plane
+    halfway between both pivots.  Of two linked vectors with different homes, the
+    one with the later home thus visits the other's, and never the reverse.
+    """
+    if len(pivots) < 2:
+        return np.zeros(len(vectors), dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    pivots = _unit(pivots)
+    near = _unit(vectors) @ pivots.T
+    home = near.argmax(1)
+    between = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
+    reach = np.sqrt(max(2 - 2 * threshold, 0))
+    close = near.max(1)[:, None] - near <= reach * between[home] + 1e-6
+    return home, *np.nonzero(close & (np.arange(len(pivots)) < home[:, None]))
+
+
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Signed-byte vectors, their scales, the length of each rounding error and
     the length of each rounded vector, for rows of length one."""
@@ -49,8 +85,7 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, threshold: float, same: bo
     ``same`` both sides are one block and each pair comes once."""
     sides = []
     for rows in (left, left if same else right):
-        level = rows / np.abs(rows).max(1, keepdims=True)
-        unit = level / np.linalg.norm(level, axis=1, keepdims=True)
+        unit = _unit(rows)
         sides.append((unit, *quantise(unit)))
     (u, a, sa, ea, _), (v, b, sb, eb, lb) = sides
     for i in range(0, len(u), _TILE):
@@ -85,16 +120,16 @@ def _compare(group: pa.Table, threshold: float) -> pa.RecordBatch:
     """Links and link counts within one pair of blocks.
 
     Only links that join a component together are kept; the others show in the
-    counts, so the output grows with the vectors and not with the pairs."""
+    counts, so the output grows with the vectors and not with the pairs.  ``side``
+    is 0 throughout if a block is paired with itself, else -1 or 1."""
     side = group["side"].to_numpy()
     order = np.argsort(side, kind="stable")
     ids, copies = group["id"].to_numpy()[order], group["copies"].to_numpy()[order]
-    lists = group["vector"].combine_chunks()
-    values = lists.flatten().to_numpy().astype(np.float64).reshape(len(side), -1)[order]
-    cut = int((side == 0).sum())
-    same = cut == len(side)
+    values = _matrix(group["vector"])[order]
+    same = side[0] == 0
+    cut = int((side <= 0).sum())
     root, counts = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-    if cut and len(ids) > 1:
+    if same or 0 < cut < len(ids):
         for a, b in linked_pairs(values[:cut], values[cut:], threshold, same):
             b = b if same else b + cut
             np.add.at(counts, a, copies[b])
@@ -109,6 +144,40 @@ def _usable(vector: str) -> F.Column:
     return F.col(vector).isNotNull() & F.col("label").isNotNull() & plain & F.exists(vector, lambda x: x != 0)
 
 
+def _in_cells(distinct: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """``(id, copies, vector, kind, cell, home)``: each vector in its home cell and
+    in those it visits.
+
+    ``kind`` stands for the label and the length of the vector.  A kind that fills
+    one block has one cell.  Vectors are dealt evenly over tasks, each of which
+    gets the pivots of its kind, so a label with very many rows is split.
+    """
+    kinds = distinct.select("id", "copies", "vector", F.xxhash64("label", F.size("vector")).alias("kind"))
+    sizes = kinds.groupBy("kind").agg(F.count("*").alias("rows")).withColumn("deals", F.ceil(F.col("rows") / block_rows).cast("int"))
+    dealt = kinds.join(sizes, "kind").withColumn("deal", F.pmod(F.xxhash64("id"), "deals").cast("int"))
+    # About two pivots a block, drawn by a hash of the id.
+    draw = F.pmod(F.xxhash64(F.lit("pivot"), "id"), "rows")
+    pivots = dealt.where((F.col("deals") > 1) & (draw < F.least(2 * F.col("deals"), F.lit(PIVOTS)))).select(
+        F.col("id").alias("pivot"), F.col("vector").alias("centre"), F.col("kind").alias("of_kind"),
+        F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("for_deal"),
+    )
+    kind_of_vector = distinct.schema["vector"].dataType.simpleString()
+
+    def place(rows: pa.Table, pivots: pa.Table) -> pa.Table:
+        if not len(rows):
+            return pa.table({n: pa.array([], t) for n, t in [*zip(rows.schema.names, rows.schema.types), ("cell", pa.int32()), ("home", pa.bool_())]})
+        centres = _matrix(pivots.sort_by("pivot")["centre"]) if len(pivots) else np.zeros((0, 1))
+        home, guest, visited = cells_of(_matrix(rows["vector"]), centres, threshold)
+        placed = rows.take(pa.array(np.concatenate([np.arange(len(rows)), guest])))
+        return placed.append_column("cell", pa.array(np.concatenate([home, visited]), pa.int32())).append_column(
+            "home", pa.array(np.arange(len(placed)) < len(rows))
+        )
+
+    return dealt.select("id", "copies", "vector", "kind", "deal").groupBy("kind", "deal").cogroup(pivots.groupBy("of_kind", "for_deal")).applyInArrow(
+        place, f"id long, copies long, vector {kind_of_vector}, kind long, deal int, cell int, home boolean"
+    ).drop("deal")
+
+
 def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
                            threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(<id>, n_links, component_id, kept)`` for every row.
@@ -130,13 +199,18 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
         table.where(usable).groupBy(*groups).agg(F.min("id").alias("least"), F.count("*").alias("copies")).withColumn("id", F.coalesce("least", F.xxhash64(*groups))), "vectors"
     )
 
-    kinds = [F.col("label"), F.size("vector").alias("width")]
-    blocks = distinct.groupBy(*kinds).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    dealt = distinct.withColumn("width", F.size("vector")).join(blocks, ["label", "width"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    units = dealt.select("id", "copies", "vector", "label", "width", "block", partner.alias("other")).select(
-        "id", "copies", "vector", (F.col("block") > F.col("other")).cast("int").alias("side"),
-        F.xxhash64("label", "width", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
+    cells = written(_in_cells(distinct, threshold, block_rows), "vector-cells")
+    blocks = cells.groupBy("kind", "cell").agg(
+        *[F.ceil(F.count_if(who) / block_rows).cast("int").alias(name) for name, who in [("homes", F.col("home")), ("guests", ~F.col("home"))]]
+    ).where("homes > 0")
+    # Blocks of visitors are numbered after those at home, and meet only the latter.
+    dealt = cells.join(blocks, ["kind", "cell"]).withColumn(
+        "block", F.when(F.col("home"), F.pmod(F.xxhash64("id"), "homes")).otherwise(F.col("homes") + F.pmod(F.xxhash64("id"), "guests")).cast("int")
+    )
+    partner = F.explode(F.sequence(F.lit(0), F.when(F.col("home"), F.col("homes") + F.col("guests")).otherwise(F.col("homes")) - 1))
+    units = dealt.select("id", "copies", "vector", "kind", "cell", "block", partner.alias("other")).select(
+        "id", "copies", "vector", F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
+        F.xxhash64("kind", "cell", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

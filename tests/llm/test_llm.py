@@ -274,13 +274,14 @@ def test_passages_without_spaces_leave_once(spark):
     assert [lines.word_count(t) for t in ("", "deux mots déjà", "Python 漢字漢字 x")] == [0, 3, 4]
 
 
-def test_vectors_equal_all_pairs(spark):
+@pytest.mark.parametrize("block_rows", [3, 40, 4096])
+def test_vectors_equal_all_pairs(spark, block_rows):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(40, 24))
     rows = [(i, (base[i % 40] + rng.normal(size=24) * (0.02 + 0.08 * (i % 3))).tolist(), i % 2) for i in range(160)]
     rows += [(200 + i, rows[0][1], 0) for i in range(5)]
     odd = [(300, None, 0), (301, [0.0] * 24, 0), (302, [float("nan")] * 24, 0), (303, rows[0][1], None), (304, [None] * 24, 0), (305, [], 0), (306, [1.0, 2.0], 0)]
-    got = {r["vec_id"]: r for r in vectors.near_duplicate_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int"), block_rows=40).collect()}
+    got = {r["vec_id"]: r for r in vectors.near_duplicate_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int"), block_rows=block_rows).collect()}
     values = np.array([r[1] for r in rows], dtype=np.float32).astype(float)
     unit = values / np.linalg.norm(values, axis=1, keepdims=True)
     near = (unit @ unit.T >= 0.98) & (np.array([r[2] for r in rows])[:, None] == np.array([r[2] for r in rows]))
@@ -291,6 +292,27 @@ def test_vectors_equal_all_pairs(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i, *_ in odd)
 
 
+@pytest.mark.parametrize("spread", [0.02, 0.15, 1.0])
+def test_linked_vectors_meet_in_exactly_one_cell(spread):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(30, 16))
+    rows = centres[rng.integers(30, size=900)] + rng.normal(size=(900, 16)) * spread
+    rows[850:] = rows[:50] * 3 + rng.normal(size=(50, 16)) * 0.05
+    pivots = np.concatenate([rows[:40], rows[:2] * 2])
+    home, guest, visited = vectors.cells_of(rows, pivots, 0.98)
+    inside = np.zeros((900, 42), dtype=bool)
+    inside[guest, visited] = True
+    assert not inside[np.arange(900), home].any()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    a, b = np.nonzero(np.triu(unit @ unit.T >= 0.98, 1))
+    assert len(a) >= 50
+    meetings = (home[a] == home[b]).astype(int) + inside[a, home[b]] + inside[b, home[a]]
+    assert (meetings == 1).all()
+    if spread == 0.02:
+        # Groups lie far apart: only those split between pivots are visited.
+        assert len(guest) < 900 * 42 / 20
+
+
 def test_vectors_without_id_are_linked_too(spark):
     turn = lambda degrees: [float(np.cos(np.radians(degrees))), float(np.sin(np.radians(degrees)))]
     # At a threshold of 0.98, links reach 11 degrees: 1 and 2 meet over a row without id.
