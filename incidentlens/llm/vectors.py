@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by quantised tile products.
 
-Vectors with equal labels are gathered in cells around pivots, some of the
-vectors themselves.  Two linked vectors stand in one cell, or close enough to the
-plane between their cells that one of them visits the other's cell; so no others
-are compared.  Cells are dealt into blocks, and each pair of blocks is one unit
-of work.  A unit multiplies the vectors rounded to signed bytes.  The
+Vectors with equal labels gather around pivots, some of the vectors themselves,
+and each cell holds those of several pivots.  Two linked vectors have one cell, or
+are close enough to the plane between their pivots that one of them visits the
+other's cell; so no others are compared.  Cells are dealt into blocks, and each
+pair of blocks is one unit of work.  A unit multiplies the vectors rounded to
+signed bytes.  The
 rounding error of each vector is known, so the product comes with a strict
 error bound; only pairs that may reach the threshold are computed again in
 double precision.  Equal vectors are compared once and counted as many times
@@ -26,9 +27,12 @@ from incidentlens.shipping import ship_package
 
 THRESHOLD = 0.98
 BLOCK_ROWS = 4096
-#: Most pivots of one label, about.  Beyond them cells grow and take more blocks.
-PIVOTS = 256
+#: Most pivots of one label, about, and vectors for each.  Labels with more vectors
+#: have larger cells, which take more blocks.
+PIVOTS = 2048
+PIVOT_ROWS = 64
 _TILE = 1024
+_SLICE = 512
 #: Components whose byte products sum exactly in single precision.
 _EXACT = 1024
 
@@ -44,24 +48,35 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(whole), -1)
 
 
-def cells_of(vectors: np.ndarray, pivots: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nearest pivot of each vector, its home; then the vectors and pivots of
-    all visits.
+def cells_of(vectors: np.ndarray, pivots: np.ndarray, cells: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The home of each vector, which is the cell of its nearest pivot; then the
+    vectors and cells of all visits.
 
-    A vector visits each pivot before its own whose vectors it may be linked with:
-    those from which it is no farther than a link is long, measured to the plane
-    halfway between both pivots.  Of two linked vectors with different homes, the
-    one with the later home thus visits the other's, and never the reverse.
+    A vector visits each cell before its own that has a pivot whose vectors it may
+    be linked with: one from which it is no farther than a link is long, measured
+    to the plane halfway to its own pivot.  Of two linked vectors with different
+    homes, the one with the later home thus visits the other's, and never the
+    reverse.  No vector is in more than ``cells`` cells.
     """
-    if len(pivots) < 2:
-        return np.zeros(len(vectors), dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    pivots = _unit(pivots)
-    near = _unit(vectors) @ pivots.T
-    home = near.argmax(1)
-    between = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
-    reach = np.sqrt(max(2 - 2 * threshold, 0))
-    close = near.max(1)[:, None] - near <= reach * between[home] + 1e-6
-    return home, *np.nonzero(close & (np.arange(len(pivots)) < home[:, None]))
+    home = np.zeros(len(vectors), dtype=np.int64)
+    visits = np.zeros((len(vectors), 1), dtype=bool)
+    if min(cells, len(pivots)) > 1:
+        pivots = _unit(pivots)
+        # A cell holds the pivots nearest to one of the first pivots.
+        leader = (pivots @ pivots[:cells].T).argmax(1)
+        order = np.argsort(leader, kind="stable")
+        pivots = pivots[order]
+        _, first, cell = np.unique(leader[order], return_index=True, return_inverse=True)
+        visits = np.zeros((len(vectors), len(first)), dtype=bool)
+        between = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0)) * np.sqrt(max(2 - 2 * threshold, 0)) + 1e-6
+        for start in range(0, len(vectors), _SLICE):
+            rows = slice(start, start + _SLICE)
+            near = _unit(vectors[rows]) @ pivots.T
+            nearest = near.argmax(1)
+            close = near.max(1)[:, None] - near <= between[nearest]
+            home[rows] = cell[nearest]
+            visits[rows] = np.logical_or.reduceat(close, first, axis=1) & (np.arange(len(first)) < home[rows, None])
+    return home, *np.nonzero(visits)
 
 
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -155,9 +170,9 @@ def _in_cells(distinct: DataFrame, threshold: float, block_rows: int) -> DataFra
     kinds = distinct.select("id", "copies", "vector", F.xxhash64("label", F.size("vector")).alias("kind"))
     sizes = kinds.groupBy("kind").agg(F.count("*").alias("rows")).withColumn("deals", F.ceil(F.col("rows") / block_rows).cast("int"))
     dealt = kinds.join(sizes, "kind").withColumn("deal", F.pmod(F.xxhash64("id"), "deals").cast("int"))
-    # About two pivots a block, drawn by a hash of the id.
+    # Pivots are drawn by a hash of the id.
     draw = F.pmod(F.xxhash64(F.lit("pivot"), "id"), "rows")
-    pivots = dealt.where((F.col("deals") > 1) & (draw < F.least(2 * F.col("deals"), F.lit(PIVOTS)))).select(
+    pivots = dealt.where((F.col("deals") > 1) & (draw < F.least(F.ceil(F.col("rows") / PIVOT_ROWS), F.lit(PIVOTS)))).select(
         F.col("id").alias("pivot"), F.col("vector").alias("centre"), F.col("kind").alias("of_kind"),
         F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("for_deal"),
     )
@@ -167,15 +182,15 @@ def _in_cells(distinct: DataFrame, threshold: float, block_rows: int) -> DataFra
         if not len(rows):
             return pa.table({n: pa.array([], t) for n, t in [*zip(rows.schema.names, rows.schema.types), ("cell", pa.int32()), ("home", pa.bool_())]})
         centres = _matrix(pivots.sort_by("pivot")["centre"]) if len(pivots) else np.zeros((0, 1))
-        home, guest, visited = cells_of(_matrix(rows["vector"]), centres, threshold)
+        home, guest, visited = cells_of(_matrix(rows["vector"]), centres, rows["deals"][0].as_py(), threshold)
         placed = rows.take(pa.array(np.concatenate([np.arange(len(rows)), guest])))
         return placed.append_column("cell", pa.array(np.concatenate([home, visited]), pa.int32())).append_column(
             "home", pa.array(np.arange(len(placed)) < len(rows))
         )
 
-    return dealt.select("id", "copies", "vector", "kind", "deal").groupBy("kind", "deal").cogroup(pivots.groupBy("of_kind", "for_deal")).applyInArrow(
-        place, f"id long, copies long, vector {kind_of_vector}, kind long, deal int, cell int, home boolean"
-    ).drop("deal")
+    return dealt.select("id", "copies", "vector", "kind", "deals", "deal").groupBy("kind", "deal").cogroup(pivots.groupBy("of_kind", "for_deal")).applyInArrow(
+        place, f"id long, copies long, vector {kind_of_vector}, kind long, deals int, deal int, cell int, home boolean"
+    ).drop("deals", "deal")
 
 
 def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",

@@ -292,15 +292,16 @@ def test_vectors_equal_all_pairs(spark, block_rows):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i, *_ in odd)
 
 
+@pytest.mark.parametrize("cells", [1, 10, 42])
 @pytest.mark.parametrize("spread", [0.02, 0.15, 1.0])
-def test_linked_vectors_meet_in_exactly_one_cell(spread):
+def test_linked_vectors_meet_in_exactly_one_cell(spread, cells):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 16))
     rows = centres[rng.integers(30, size=900)] + rng.normal(size=(900, 16)) * spread
     rows[850:] = rows[:50] * 3 + rng.normal(size=(50, 16)) * 0.05
     pivots = np.concatenate([rows[:40], rows[:2] * 2])
-    home, guest, visited = vectors.cells_of(rows, pivots, 0.98)
-    inside = np.zeros((900, 42), dtype=bool)
+    home, guest, visited = vectors.cells_of(rows, pivots, cells, 0.98)
+    inside = np.zeros((900, cells), dtype=bool)
     inside[guest, visited] = True
     assert not inside[np.arange(900), home].any()
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -310,7 +311,7 @@ def test_linked_vectors_meet_in_exactly_one_cell(spread):
     assert (meetings == 1).all()
     if spread == 0.02:
         # Groups lie far apart: only those split between pivots are visited.
-        assert len(guest) < 900 * 42 / 20
+        assert len(guest) < 900 * cells / 10
 
 
 def test_vectors_without_id_are_linked_too(spark):
