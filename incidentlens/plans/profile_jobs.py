@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from incidentlens.operators import profile
 from incidentlens.operators.dependencies import column_dependencies
 from incidentlens.operators.panel import PANEL_COLUMNS
+from incidentlens.operators.sketches import month_sketches, range_profiles
 from incidentlens.plans.panel_jobs import incidents_panel
 from incidentlens.sources.incidents import NUMERIC_COLUMNS, TEXT_COLUMNS, read_incidents
 from incidentlens.storage import new_run_dir
@@ -115,6 +116,23 @@ def incident_column_dependencies(spark: SparkSession, data_dir: str) -> DataFram
     return column_dependencies(read_incidents(spark, data_dir), DEPENDENCY_COLUMNS, "report_id")
 
 
+SKETCHED_LABELS = ("report_id", "city", "crime_description", "weapon_used")
+SKETCHED_NUMBERS = ("victim_age", "police_deployed")
+
+
+def trailing_year_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the incidents of each twelve months looked, for every month that has any.
+
+    The incidents are read once, for a table of monthly sketches; every range is
+    profiled from that table.
+    """
+    path = posixpath.join(new_run_dir(spark, "trailing_year_profiles"), "month_sketches")
+    month_sketches(read_incidents(spark, data_dir), SKETCHED_LABELS, SKETCHED_NUMBERS).write.parquet(path)
+    sketches = spark.read.parquet(path)
+    ranges = sketches.select(F.add_months("period", -11).alias("range_start"), F.col("period").alias("range_end"))
+    return range_profiles(sketches, ranges)
+
+
 # Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
 CATEGORY_VALUE_COUNTS_SQL = """
 SELECT crime_description AS value, count(*) AS count,
