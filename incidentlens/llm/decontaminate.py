@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from incidentlens.llm.blocks import spare_name
 
 WINDOW_WORDS = 13
-#: Word sequences up to which the benchmark's hash set is sent to every executor;
+#: Size up to which the benchmark's hash set, or its windows, are sent to every executor;
 #: a larger set is joined by a shuffle of the texts' block hashes.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64_000_000
+#: What a row of a hash table takes besides its text.
+_ROW_BYTES = 24
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The same words before A-Z are lower-cased.
 _RAW_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -37,8 +39,9 @@ def _block(size: int) -> int:
     return (size + 1) // 2
 
 
-def _small(df: DataFrame) -> bool:
-    return df.count() <= BROADCAST_ROWS
+def _small(df: DataFrame, text_bytes: Column) -> bool:
+    held = df.agg(F.sum(text_bytes + _ROW_BYTES)).first()[0]
+    return (held or 0) <= BROADCAST_BYTES
 
 
 def _windows(benchmark: DataFrame, item_col: str, text_col: str, window_words: int) -> DataFrame:
@@ -73,7 +76,7 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).alias("id"), words(text_col).alias("words"))
     # In a shuffle, a digest stands for the words, as a text has many blocks.  It
     # also tells apart texts that share an id or have none.
-    small, digest = _small(grams), F.xxhash64("words").alias("digest")
+    small, digest = _small(grams, F.lit(0)), F.xxhash64("words").alias("digest")
     whole = "words" if small else "digest"
     # An outer explode: for an inner one Spark would first test that the array
     # isn't empty, below the step that makes the words, and so split every text anew.
@@ -92,7 +95,8 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", t
     candidates = near.where(first <= last).select("id", "words", "size", F.explode_outer(F.sequence(first, last)).alias("start")).select(
         "id", "start", "size", F.array_join(F.slice("words", F.col("start") + 1, F.col("size")), " ").alias("passage")
     )
-    return candidates.join(F.broadcast(passages) if _small(passages) else passages, "passage").select("id", "start", "size", "items")
+    passage_bytes = F.aggregate("items", F.octet_length("passage"), lambda n, item: n + F.octet_length(item) + _ROW_BYTES)
+    return candidates.join(F.broadcast(passages) if _small(passages, passage_bytes) else passages, "passage").select("id", "start", "size", "items")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",

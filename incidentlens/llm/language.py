@@ -26,8 +26,11 @@ from incidentlens.shipping import ship_package
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Documents per language, about, that a model is fitted on.
+#: Documents and characters per language, about, that a model is fitted on.
 FIT_DOCUMENTS = 2000
+FIT_CHARS = 50_000_000
+#: Languages that are learned at most, those with the most documents first.
+LANGUAGES = 500
 UNDETERMINED = "und"
 #: Characters at the average rate that a text's cross-entropy is mixed with
 #: before it is compared with the rejection limit, so that a short text is not
@@ -150,22 +153,24 @@ def _fit_language(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  fit_documents: int = FIT_DOCUMENTS) -> dict[str, dict]:
-    """A model per language found in ``labelled``.
+                  fit_documents: int = FIT_DOCUMENTS, fit_chars: int = FIT_CHARS, most: int = LANGUAGES) -> dict[str, dict]:
+    """A model for each of the ``most`` languages with the most documents in ``labelled``.
 
     About ``fit_documents`` documents per language are drawn by a hash of their
-    id; the models are therefore bounded, whatever the size of the corpus.  Rows
-    without text, id or language teach nothing.
+    id, or fewer if these would hold over ``fit_chars`` characters; the models are
+    therefore bounded, whatever the size of the corpus.  Rows without text, id or
+    language teach nothing.
     """
     ship_package(labelled.sparkSession)
     known = labelled.select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)).alias("draw")
     ).where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
     # One number per language; a join would shuffle all texts before any is left out.
-    sizes = known.groupBy("lang").count().collect()
+    sizes = known.groupBy("lang").agg(F.count("*").alias("docs"), F.sum(F.length("text")).alias("chars")).orderBy(F.desc("docs"), "lang").limit(most).collect()
     if not sizes:
         return {}
-    limits = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1 << 30, (fit_documents << 30) // r["count"]))])
+    share = lambda r: min(1 << 30, (fit_documents << 30) // r["docs"], (fit_chars << 30) // max(r["chars"], 1))
+    limits = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], share(r))])
     drawn = known.where(F.col("draw") < limits[F.col("lang")])
     models = drawn.groupBy("lang").applyInPandas(_fit_language, "lang string, model binary")
     return {r["lang"]: pickle.loads(r["model"]) for r in models.orderBy("lang").collect()}

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from incidentlens.llm.blocks import whole_groups, written
 from incidentlens.llm.components import connected_components
+from incidentlens.llm.hot_keys import look_up
 from incidentlens.shipping import ship_package
 
 SHINGLE_WORDS = 3
@@ -143,7 +144,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = written(
         docs.select(F.col(id_col).cast("long").alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("print")), "fingerprints"
     )
-    distinct = prints.groupBy("print").agg(F.min("id").alias("id"))
+    distinct = written(prints.groupBy("print").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-fingerprints")
     found = connected_components(link_fingerprints(distinct.where("id is not null"), max_bits))
-    groups = distinct.join(found, F.col("id") == F.col("node"), "left").select("print", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(groups, "print").select(F.col("id").alias(id_col), "print", "component_id")
+    groups = distinct.join(found, F.col("id") == F.col("node"), "left").select("print", "copies", F.coalesce("component", "id").alias("component_id"))
+    return look_up(prints, groups, ["print"], "copies", prints.count()).select(F.col("id").alias(id_col), "print", "component_id")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from incidentlens.llm.blocks import whole_groups, written
 from incidentlens.llm.components import connected_components
+from incidentlens.llm.hot_keys import look_up
 from incidentlens.shipping import ship_package
 
 THRESHOLD = 0.98
@@ -238,12 +239,16 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     links = written(units.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "id long, joined long, links long"), "vector-links")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(links, "id", "joined")
-    member = distinct.join(components, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
-    # Components that go by the hash of a vector, with their smallest id if any.
-    renamed = member.groupBy("component").agg(F.min("least").alias("first_id")).where("not component <=> first_id").withColumn("hashed", F.lit(True))
-    results = member.join(counts, "id", "left").join(renamed, "component", "left").select(
-        *groups, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.when(F.col("hashed"), F.col("first_id")).otherwise(F.col("component")).alias("component_id")
+    member = written(
+        distinct.select("id", "least").join(components, F.col("id") == F.col("node"), "left").join(counts, "id", "left")
+        .select("id", "least", F.coalesce("component", "id").alias("component"), F.coalesce("links", F.lit(0)).alias("links")),
+        "vector-groups",
     )
-    known = table.where(usable).join(results, groups).select("id", "n_links", "component_id")
+    # A component may go by the hash of a vector; its rows get its smallest id, if it has any.
+    named = member.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("members"))
+    grouped = look_up(member, named, ["component"], "members", member.count()).select("id", "links", "component_id")
+    results = distinct.join(grouped, "id").select(*groups, "copies", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
+    total = distinct.agg(F.sum("copies")).first()[0] or 0
+    known = look_up(table.where(usable), results, groups, "copies", total).select("id", "n_links", "component_id")
     alone = table.where(~usable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return known.unionByName(alone).select(F.col("id").alias(id_col), "n_links", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))

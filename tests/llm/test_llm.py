@@ -17,7 +17,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from incidentlens.llm import bpe, chat, decontaminate, jobs, language, lines, packing, quality, simhash, urls, vectors
+from incidentlens.llm import bpe, chat, decontaminate, hot_keys, jobs, language, lines, packing, quality, simhash, urls, vectors
 from incidentlens.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, key string, parts int"
@@ -80,7 +80,10 @@ def test_byte_sets_cover_every_three_differing_bytes():
     assert all(any(not set(q) & set(three) for q in simhash.POSITION_SETS) for three in combinations(range(8), 3))
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+@pytest.mark.parametrize("hot", [1000, 20, 1])
+def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, hot):
+    # Every key is hot, only the texts without words are, or none is.
+    monkeypatch.setattr(hot_keys, "HOT_KEYS", hot)
     prints = [slow_fingerprint(t) for t in texts]
     pairs = [(i, j) for i in range(len(texts)) for j in range(i) if (prints[i] ^ prints[j]).bit_count() <= 3]
     want = roots(range(len(texts)), pairs)
@@ -150,14 +153,24 @@ def test_language_model_is_a_distribution():
     assert costs.min() > 0 and costs[1] < costs[2]
 
 
+def test_languages_are_learned_from_a_bounded_sample(spark):
+    rng = random.Random(3)
+    rows = [(i, words(rng, 30, letters), lang) for i, (letters, lang) in enumerate([("abcde", "ab")] * 60 + [("vwxyz", "vw")] * 40 + [("fgh", "typo")])]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(language.fit_languages(labelled, most=2)) == ["ab", "vw"]
+    sizes = lambda models: {name: len(m["orders"][-1][0]) for name, m in models.items()}
+    whole, part = (sizes(language.fit_languages(labelled, most=2, fit_chars=chars)) for chars in (10**9, 2000))
+    assert all(0 < part[name] < whole[name] for name in whole)
+
+
 def test_no_languages(spark, docs):
     assert language.fit_languages(docs.where("false")) == {}
     assert {r["lang_pred"] for r in language.identify(docs, {}).collect()} == {"und"}
 
 
-@pytest.mark.parametrize("broadcast_rows", [decontaminate.BROADCAST_ROWS, 0])
-def test_contamination_equals_brute_force(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [decontaminate.BROADCAST_BYTES, 0])
+def test_contamination_equals_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(4)
     items = [words(rng, n) for n in (40, 13, 5, 2)] + [None, "", "?!"]
     plain = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -184,7 +197,7 @@ def test_contamination_equals_brute_force(spark, monkeypatch, broadcast_rows):
 
 
 def test_a_large_benchmark_shuffles_no_text_per_block(spark, monkeypatch, capsys):
-    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", 0)
     rng = random.Random(5)
     item = words(rng, 20)
     docs = spark.createDataFrame([(1, words(rng, 50) + " " + item), (None, item), (None, words(rng, 30))], "doc_id long, text string")
@@ -314,7 +327,9 @@ def test_linked_vectors_meet_in_exactly_one_cell(spread, cells):
         assert len(guest) < 900 * cells / 10
 
 
-def test_vectors_without_id_are_linked_too(spark):
+@pytest.mark.parametrize("hot", [1000, 4, 1])
+def test_vectors_without_id_are_linked_too(spark, monkeypatch, hot):
+    monkeypatch.setattr(hot_keys, "HOT_KEYS", hot)
     turn = lambda degrees: [float(np.cos(np.radians(degrees))), float(np.sin(np.radians(degrees)))]
     # At a threshold of 0.98, links reach 11 degrees: 1 and 2 meet over a row without id.
     rows = [(1, turn(0)), (None, turn(10)), (2, turn(20)), (None, turn(90)), (None, turn(90)), (3, turn(150)), (None, turn(150))]
