@@ -1,5 +1,5 @@
-"""Jobs that compare a location with its own past: sudden surges, and changes
-of hotspot tier from year to year."""
+"""Jobs that compare the present with the past: sudden surges, lasting changes of
+level or hotspot tier, and shifts in how incidents are categorised."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentlens.functions.dates import month_start, parse_with_formats
+from incidentlens.functions.text import NULL_TOKENS
 from incidentlens.operators import geo
 from incidentlens.operators.clustering import tiers_per_group
+from incidentlens.operators.drift import value_shifts
 from incidentlens.operators.panel import monthly_counts
 from incidentlens.operators.segments import steady_stretches
 from incidentlens.plans.panel_jobs import MONTHLY_COUNTS_SQL, OCCURRENCE_SQL, incidents_panel
@@ -108,6 +110,19 @@ def hotspot_tier_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return tier_changes(incidents_panel(spark, data_dir), read_place_coordinates(spark, data_dir))
 
 
+#: The columns whose codes the saved models use.
+CATEGORIES = ("city", "crime_description", "victim_gender", "weapon_used", "crime_domain")
+
+
+def category_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months whose records are categorised otherwise than those of the year before.
+
+    Models and code tables fitted on earlier records then need another look.  Repeated
+    records count once.
+    """
+    return value_shifts(read_incidents(spark, data_dir).dropDuplicates(["report_id"]), CATEGORIES)
+
+
 # Reference SQL (DuckDB dialect) for the jobs whose result SQL states.
 INCIDENT_SURGE_ALERTS_SQL = f"""
 WITH c AS ({MONTHLY_COUNTS_SQL}),
@@ -130,3 +145,28 @@ g AS (
   FROM range((SELECT max(age) FROM a)) t(d) JOIN a ON age > d AND delay <= age GROUP BY d),
 t AS (SELECT location, period, any_value(age) AS age, count(*) FILTER (delay <= age) AS known_count, count(*) AS final_count FROM a GROUP BY 1, 2)
 SELECT location, period, known_count, known_count * COALESCE((SELECT product(growth) FROM g WHERE d >= age), 1) AS expected_count, final_count FROM t"""
+
+
+_TOKENS_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+_HELD_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, month, CASE WHEN {c} NOT IN ({_TOKENS_SQL}) THEN {c} END AS value FROM r" for c in CATEGORIES
+)
+CATEGORY_DRIFT_REPORT_SQL = f"""
+WITH r AS (SELECT DISTINCT report_id, CAST(date_trunc('month', reported_at) AS DATE) AS month, {', '.join(CATEGORIES)} FROM incident_reports),
+h AS ({_HELD_SQL}),
+p AS (SELECT DISTINCT month AS period FROM r WHERE month >= (SELECT min(month) FROM r) + INTERVAL 12 MONTH),
+v AS (
+  SELECT column_name, period, value, count(*) FILTER (month = period) AS m, count(*) FILTER (month < period) AS b
+  FROM p JOIN h ON month BETWEEN period - INTERVAL 12 MONTH AND period GROUP BY 1, 2, 3),
+t AS (SELECT *, sum(m) OVER w AS ms, sum(b) OVER w AS bs FROM v WINDOW w AS (PARTITION BY column_name, period)),
+g AS (SELECT *, (m + b) * (ms / (ms + bs)) < 5 AS rare FROM t),
+c AS (
+  SELECT column_name, period, ms, bs, CASE WHEN rare THEN 'rare values' ELSE value END AS value, sum(m) AS m, sum(b) AS b, sum(m) / ms - sum(b) / bs AS change
+  FROM g GROUP BY 1, 2, 3, 4, 5, rare),
+s AS (
+  SELECT column_name, period, CAST(ms AS BIGINT) AS records, sum(abs(change)) / 2 AS shifted_share, count(*) - 1 AS k,
+    2 * sum(CASE WHEN m > 0 THEN m * ln(m * (ms + bs) / ((m + b) * ms)) ELSE 0 END + CASE WHEN b > 0 THEN b * ln(b * (ms + bs) / ((m + b) * bs)) ELSE 0 END) AS ratio,
+    first(struct_pack(value := value, change := change) ORDER BY round(abs(change), 9) DESC, value NULLS FIRST) AS top
+  FROM c GROUP BY 1, 2, 3),
+d AS (SELECT *, CASE WHEN k > 0 THEN (cbrt(greatest(ratio, 0) / k) - 1 + 2 / (9 * k)) / sqrt(2 / (9 * k)) END AS deviation FROM s)
+SELECT column_name, period, records, shifted_share, deviation, COALESCE(deviation > 4, false) AS drifted, top.value AS most_changed, top.change AS change FROM d"""
