@@ -246,7 +246,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     )
     # A component may go by the hash of a vector; its rows get its smallest id, if it has any.
     named = member.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("members"))
-    grouped = look_up(member, named, ["component"], "members", member.count()).select("id", "links", "component_id")
+    grouped = written(look_up(member, named, ["component"], "members", member.count()).select("id", "links", "component_id"), "named-vector-groups")
     results = distinct.join(grouped, "id").select(*groups, "copies", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
     total = distinct.agg(F.sum("copies")).first()[0] or 0
     known = look_up(table.where(usable), results, groups, "copies", total).select("id", "n_links", "component_id")
