@@ -13,7 +13,10 @@ from incidentlens.operators.panel import PANEL_COLUMNS
 from incidentlens.operators.profile import fingerprint
 from incidentlens.plans.panel_jobs import incidents_panel
 from incidentlens.sources.tables import table_path
-from incidentlens.storage import cut_lineage, model_dir, path_exists
+from incidentlens.storage import cut_lineage, new_model_dir, saved_model_dir
+
+#: Written last into the folder of a saved model.
+COMPLETE = "_COMPLETE"
 
 
 def fitted_risk_model(spark: SparkSession, panel: DataFrame) -> tuple[RandomForestRegressionModel, DataFrame, str, bool]:
@@ -21,16 +24,16 @@ def fitted_risk_model(spark: SparkSession, panel: DataFrame) -> tuple[RandomFore
     same panel fingerprint, else fitted and saved with its location
     dictionary and fingerprint.  Returns (model, dictionary, folder, reused)."""
     key = fingerprint(panel.select(*PANEL_COLUMNS)).first()["fingerprint"]
-    folder = model_dir(spark, "risk_regressor", key)
-    done = posixpath.join(folder, "_COMPLETE")
-    if path_exists(spark, done):
+    folder = saved_model_dir(spark, "risk_regressor", key, COMPLETE)
+    if folder:
         model = RandomForestRegressionModel.load(posixpath.join(folder, "model"))
         return model, spark.read.parquet(posixpath.join(folder, "dictionary")), folder, True
     train, dictionary = risk.training_rows(panel)
     model = risk.fit(train)
-    model.write().overwrite().save(posixpath.join(folder, "model"))
-    dictionary.write.mode("overwrite").parquet(posixpath.join(folder, "dictionary"))
-    spark.createDataFrame([(key,)], "fingerprint string").write.mode("overwrite").parquet(done)
+    folder = new_model_dir(spark, "risk_regressor", key)
+    model.write().save(posixpath.join(folder, "model"))
+    dictionary.write.parquet(posixpath.join(folder, "dictionary"))
+    spark.createDataFrame([(key,)], "fingerprint string").write.parquet(posixpath.join(folder, COMPLETE))
     return model, spark.read.parquet(posixpath.join(folder, "dictionary")), folder, False
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from incidentlens.operators.panel import PANEL_COLUMNS
 from incidentlens.plans import forecast_jobs, geo_jobs, panel_jobs, profile_jobs, risk_jobs
 from incidentlens.sources.tables import read_table
 from tests.conftest import duck
@@ -20,6 +23,25 @@ def test_risk_scenarios_are_scored_by_a_model_that_is_kept(spark, small_dir):
     assert risk_jobs.risk_regressor_fit(spark, small_dir).first()["reused"]
 
 
+def test_runs_that_fit_the_same_risk_model_keep_apart(spark, monkeypatch):
+    """A model that another run saves meanwhile is neither in the way nor replaced."""
+    rows = [("a" if n % 2 else "b", dt.date(2020 + n // 12, n % 12 + 1, 1), 2020 + n // 12, n % 12 + 1, n) for n in range(24)]
+    panel = spark.createDataFrame(rows, "location string, period date, year int, month int, incident_count long")
+    panel = panel.select("*", *[F.lit(0.5).alias(c) for c in PANEL_COLUMNS if c not in panel.columns])
+    fit, others = risk_jobs.risk.fit, []
+
+    def meanwhile(train):
+        if not others:
+            others.append(None)
+            others[0] = risk_jobs.fitted_risk_model(spark, panel)
+        return fit(train, num_trees=2)
+
+    monkeypatch.setattr(risk_jobs.risk, "fit", meanwhile)
+    _, _, folder, reused = risk_jobs.fitted_risk_model(spark, panel)
+    assert not reused and not others[0][3] and folder != others[0][2]
+    assert risk_jobs.fitted_risk_model(spark, panel)[3]
+
+
 def test_fingerprint_ignores_order_and_sees_a_change(spark):
     from incidentlens.operators.profile import fingerprint
 
