@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from incidentlens.functions.hashing import digest_parts, row_digest
 from incidentlens.operators.encoding import build_dictionary, encode
-from incidentlens.operators.ordering import positions, running_totals
+from incidentlens.operators.ordering import positions, running_totals, together
 from incidentlens.storage import cut_lineage
 
 
@@ -39,9 +39,24 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return positions(values, ["value"], out="position").withColumn("position", F.col("position").cast("int"))
 
 
+def equal_rows_together(df: DataFrame) -> DataFrame:
+    """``df`` with equal rows in one task, to be compared there.
+
+    Most rows are different, so comparing them where they are read would only fill the
+    memory of these tasks, whose share of a file may be large.
+    """
+    exact = [f.name for f in df.schema.fields if not isinstance(f.dataType, (DoubleType, FloatType))]
+    return together(df, exact or df.columns, df.count())
+
+
+def drop_duplicates(df: DataFrame) -> DataFrame:
+    """One copy of each row; NULL equals NULL and NaN equals NaN."""
+    return equal_rows_together(df).dropDuplicates()
+
+
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """rows, distinct_rows, duplicate_rows; NULL equals NULL and NaN equals NaN."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = equal_rows_together(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -229,7 +244,7 @@ def clean_table(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> t
     Means, dictionary and output all start from the distinct rows, which are
     therefore written once.
     """
-    distinct = cut_lineage(df.dropDuplicates())
+    distinct = cut_lineage(drop_duplicates(df))
     imputed = impute_means(distinct, numeric)
     dictionary = build_dictionary(imputed, text)
     return encode(imputed, dictionary, text), dictionary
