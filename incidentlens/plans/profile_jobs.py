@@ -34,7 +34,7 @@ def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_incidents(spark, data_dir).dropDuplicates()
+    return profile.drop_duplicates(read_incidents(spark, data_dir))
 
 
 def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:

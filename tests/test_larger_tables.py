@@ -13,6 +13,14 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_duplicates_are_compared_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 50)
+    rows = spark.range(1000).select((F.col("id") % 600).alias("id"), (F.col("id") * float("nan")).alias("age"), F.when(F.col("id") < 0, "a").alias("city")).coalesce(1)
+    single = profile.drop_duplicates(rows)
+    assert single.rdd.getNumPartitions() == 20 and single.count() == 600
+    assert plan(single).count("Exchange") == 1
+
+
 def test_duplicate_counts_compare_rows_after_one_shuffle(spark, monkeypatch):
     monkeypatch.setattr(ordering, "TASK_ROWS", 50)
     rows = spark.range(1000).select((F.col("id") % 600).alias("id"), F.lit("a").alias("city")).coalesce(1)
