@@ -28,6 +28,13 @@ def test_duplicate_counts_compare_rows_after_one_shuffle(spark, monkeypatch):
     assert "REPARTITION_BY_NUM" in plan(found) and tuple(found.first()) == (1000, 600, 400)
 
 
+def test_profile_counts_duplicates_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 50)
+    rows = spark.range(1000).select((F.col("id") % 600).alias("id"), F.lit("a").alias("city")).coalesce(1)
+    found = profile.table_profile(rows)
+    assert "REPARTITION_BY_NUM" in plan(found) and {r["duplicate_rows"] for r in found.collect()} == {400}
+
+
 def test_double_records_shuffle_each_record_once(spark):
     kinds = {"victim_age": "double", "police_deployed": "int"}
     schema = ", ".join(["report_id long, city string, date_of_occurrence string", *[f"{c} {kinds.get(c, 'string')}" for c in COMPARED]])
