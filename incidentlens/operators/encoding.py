@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 
 from incidentlens.functions.text import category_text, null_if_token
 from incidentlens.operators.ordering import positions
+from incidentlens.storage import cut_lineage
+
+#: Largest dictionary of one column that every executor may hold, and what one of its
+#: entries takes there, long texts left out.
+BROADCAST_BYTES, ENTRY_BYTES = 32 << 20, 48
 
 
 def category_values(df: DataFrame, columns: Sequence[str], tokens_as_missing: bool = False) -> DataFrame:
@@ -36,7 +41,8 @@ def build_dictionary(df: DataFrame, columns: Sequence[str], tokens_as_missing: b
     """(column_name, value, code) for each listed column, codes from 0."""
     values = category_values(df, columns, tokens_as_missing)
     ranked = positions(values, ["value"], keys=["column_name"], out="position")
-    return ranked.select("column_name", "value", (F.col("position") - 1).cast("int").alias("code"))
+    # Every column that is encoded reads it again.
+    return cut_lineage(ranked.select("column_name", "value", (F.col("position") - 1).cast("int").alias("code")))
 
 
 def encode(
@@ -48,20 +54,25 @@ def encode(
 ) -> DataFrame:
     """Replace (or, with ``suffix``, add beside) each column by its code.
 
-    Each column joins its slice of the dictionary on the value; adaptive
-    execution broadcasts small dictionaries and shuffles large ones.
+    Each column joins its slice of the dictionary on the value, or on its digest if
+    the texts are long.  Small slices are broadcast, so that only columns with very many
+    values shuffle the rows; these come last, when the other columns are short codes.
     """
+    sums = dictionary.groupBy("column_name").agg(F.count("*").alias("values"), F.sum(F.octet_length("value")).alias("bytes"))
+    found = sums.collect()
+    entry = {r["column_name"]: ENTRY_BYTES * r["values"] for r in found}
+    texts = {r["column_name"]: ENTRY_BYTES * r["values"] + r["bytes"] for r in found}
     out = df
-    for c in columns:
+    for c in sorted(columns, key=lambda c: texts.get(c, 0)):
         v = F.col(c).cast("string")
         key = category_text(null_if_token(v) if tokens_as_missing else v)
-        d = dictionary.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        out = out.withColumn(f"_k_{c}", key).join(d, F.col(f"_k_{c}") == F.col(f"_v_{c}"), "left")
+        small = entry.get(c, 0) <= BROADCAST_BYTES
+        by = F.md5 if small and texts.get(c, 0) > BROADCAST_BYTES else lambda value: value
+        d = dictionary.where(F.col("column_name") == c).select(by(F.col("value")).alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
+        out = out.withColumn(f"_k_{c}", by(key)).join(F.broadcast(d) if small else d, F.col(f"_k_{c}") == F.col(f"_v_{c}"), "left")
         target = f"{c}{suffix}"
         out = out.withColumn(target, F.col(f"_code_{c}")).drop(f"_k_{c}", f"_v_{c}", f"_code_{c}")
-    if not suffix:
-        out = out.select(*df.columns)
-    return out
+    return out.select(*df.columns, *[f"{c}{suffix}" for c in columns if suffix])
 
 
 def decode(df: DataFrame, code_col: str, dictionary: DataFrame | None, out: str = "location") -> DataFrame:

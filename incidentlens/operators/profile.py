@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 from incidentlens.functions.hashing import digest_parts, row_digest
 from incidentlens.operators.encoding import build_dictionary, encode
 from incidentlens.operators.ordering import positions, running_totals, together
-from incidentlens.storage import cut_lineage
+from incidentlens.storage import cut_lineage, write_once
 
 
 def _present(df: DataFrame, c: str) -> Column:
@@ -244,7 +244,7 @@ def clean_table(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> t
     Means, dictionary and output all start from the distinct rows, which are
     therefore written once.
     """
-    distinct = cut_lineage(drop_duplicates(df))
+    distinct = write_once(drop_duplicates(df), "distinct_rows")
     imputed = impute_means(distinct, numeric)
     dictionary = build_dictionary(imputed, text)
     return encode(imputed, dictionary, text), dictionary

@@ -39,3 +39,13 @@ def test_double_records_shuffle_each_record_once(spark):
     kinds = {"victim_age": "double", "police_deployed": "int"}
     schema = ", ".join(["report_id long, city string, date_of_occurrence string", *[f"{c} {kinds.get(c, 'string')}" for c in COMPARED]])
     assert plan(double_records(spark.createDataFrame([], schema))).count("Exchange") == 2
+
+
+def test_long_texts_are_encoded_without_a_shuffle_of_the_rows(spark, monkeypatch):
+    rows = spark.range(400).select("id", F.concat(F.repeat(F.lit("long text "), 30), (F.col("id") % 7).cast("string")).alias("text"), F.lit(None).cast("string").alias("none"))
+    dictionary = encoding.build_dictionary(rows, ["text", "none"])
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", 1000)
+    coded = encoding.encode(rows, dictionary, ["text", "none"], suffix="_code")
+    assert coded.columns == ["id", "text", "none", "text_code", "none_code"]
+    assert "Exchange hashpartitioning" not in plan(coded)
+    assert all(r["text_code"] == r["id"] % 7 and r["none_code"] == 0 for r in coded.collect())
