@@ -74,6 +74,11 @@ class Booster:
     base: np.ndarray  # models × classes
     rounds: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)  # feature, left bins, value
 
+    def only(self, model: int) -> Booster:
+        """One of the models."""
+        one = slice(model, model + 1)
+        return Booster(self.binning, self.base[one], [tuple(part[one] for part in trees) for trees in self.rounds])
+
     def scores(self, bins: np.ndarray, start: np.ndarray, since: int = 0) -> np.ndarray:
         """``start`` (rows × models × classes) plus the trees from round ``since`` on."""
         out = start.copy()
@@ -86,12 +91,15 @@ class Booster:
 
 def _descend(bins: np.ndarray, feature: np.ndarray, left: np.ndarray) -> np.ndarray:
     """The node that each row reaches below the given levels, counted within its level."""
-    at, first, here = np.zeros(len(bins), dtype=np.int64), 0, np.arange(len(bins))
-    while first < len(feature):
-        node = first + at
-        at = 2 * at + ~left[node, bins[here, feature[node]]]
-        first = 2 * first + 1
-    return at
+
+    def below(node: int, width: int) -> np.ndarray | int:
+        """The same for the subtree of ``node``, with ``width`` nodes at its end."""
+        if width == 1:
+            return 0
+        half = width // 2
+        return np.where(left[node][bins[:, feature[node]]], below(2 * node + 1, half), half + below(2 * node + 2, half))
+
+    return np.broadcast_to(below(0, len(feature) + 1), len(bins)).astype(np.int64)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -114,11 +122,12 @@ def _sums(booster: Booster, since: int, levels: tuple[np.ndarray, np.ndarray], c
                 used = np.where(fold == m, 0.0, weight)
                 for k in range(classes):
                     p = share[:, m, k]
+                    slope, bend = used * (p - (label == k)), used * p * (1 - p)
                     node = _descend(bins, levels[0][m, k], levels[1][m, k]) * BINS
                     for f in range(features):
                         slot = node + bins[:, f]
-                        total[0, m, k, f] += np.bincount(slot, used * (p - (label == k)), nodes * BINS)
-                        total[1, m, k, f] += np.bincount(slot, used * p * (1 - p), nodes * BINS)
+                        total[0, m, k, f] += np.bincount(slot, slope, nodes * BINS)
+                        total[1, m, k, f] += np.bincount(slot, bend, nodes * BINS)
         flat = total.reshape(2, -1)
         some = np.flatnonzero(flat[1])
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(flat[0, some]), pa.array(flat[1, some])], names=["slot", "first", "second"])
@@ -217,23 +226,28 @@ def _grow(state: DataFrame, booster: Booster, since: int, classes: int, ordered:
 
 def predict_boosted(booster: Booster, rows: DataFrame, keep: Sequence[str], fold: str | None = None) -> DataFrame:
     """``keep`` columns with ``probabilities``, one per class; with ``fold``, from the
-    model fitted without that fold."""
-    ship_package(rows.sparkSession)
-    shared, names = rows.sparkSession.sparkContext.broadcast(booster), list(keep)
+    model fitted without that fold.  Rows in the same bins are predicted once."""
+    spark, names = rows.sparkSession, list(keep)
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(booster)
     packed = F.unhex(F.concat(*[F.lpad(F.hex(booster.binning.column(f)), 2, "0") for f in booster.binning.features]))
     data = rows.select(*names, packed.alias("_bins"), (F.col(fold) if fold else F.lit(0)).cast("int").alias("_model"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        models = [shared.value.only(m) for m in range(len(shared.value.base))]
         for batch in batches:
-            bins = np.frombuffer(b"".join(batch.column(len(names)).to_pylist()), dtype=np.uint8).reshape(-1, len(model.binning.features))
-            scores = model.scores(bins, np.broadcast_to(model.base, (len(bins), *model.base.shape)))
-            share = softmax(scores[np.arange(len(bins)), batch.column(len(names) + 1).to_numpy()])
+            bins = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=np.uint8).reshape(-1, len(shared.value.binning.features))
+            which, share = batch.column(1).to_numpy(), np.empty((len(bins), shared.value.base.shape[1]))
+            for m in np.unique(which):
+                own = bins[which == m]
+                share[which == m] = softmax(models[m].scores(own, np.broadcast_to(models[m].base, (len(own), *models[m].base.shape)))[:, 0])
             ends = np.arange(len(bins) + 1, dtype=np.int32) * share.shape[1]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], pa.ListArray.from_arrays(pa.array(ends), pa.array(share.ravel()))], names=[*names, "probabilities"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(share.ravel()))], names=["_bins", "_model", "probabilities"])
 
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*names).schema.fields] + ["probabilities array<double>"])
-    return data.mapInArrow(run, schema)
+    # Packed bins are so short that many of them would share a task.
+    different = data.select("_bins", "_model").distinct().repartition(4 * spark.sparkContext.defaultParallelism, "_bins", "_model")
+    scored = different.mapInArrow(run, "_bins binary, _model int, probabilities array<double>")
+    return data.join(scored, ["_bins", "_model"]).select(*names, "probabilities")
 
 
 def save_boosted(booster: Booster, spark: SparkSession, path: str) -> None:

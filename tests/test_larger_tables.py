@@ -49,3 +49,13 @@ def test_long_texts_are_encoded_without_a_shuffle_of_the_rows(spark, monkeypatch
     assert coded.columns == ["id", "text", "none", "text_code", "none_code"]
     assert "Exchange hashpartitioning" not in plan(coded)
     assert all(r["text_code"] == r["id"] % 7 and r["none_code"] == 0 for r in coded.collect())
+
+
+def test_one_of_several_models_scores_as_among_them():
+    rng = np.random.default_rng(3)
+    trees = [(rng.integers(0, 2, (3, 2, 7)), rng.random((3, 2, 7, boosting.BINS)) < 0.5, rng.random((3, 2, 8))) for _ in range(4)]
+    booster = boosting.Booster(boosting.Binning(["a", "b"]), rng.random((3, 2)), trees)
+    bins = rng.integers(0, 256, (50, 2)).astype(np.uint8)
+    together = booster.scores(bins, np.broadcast_to(booster.base, (50, 3, 2)))
+    for m in range(3):
+        assert np.array_equal(booster.only(m).scores(bins, np.broadcast_to(booster.base[m:m + 1], (50, 1, 2)))[:, 0], together[:, m])
