@@ -3,10 +3,12 @@ and its report."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from incidentlens.functions.numbers import nan_to_null
 from incidentlens.functions.text import null_if_token
 from incidentlens.operators.encoding import build_dictionary, encode
 from incidentlens.operators.ordering import positions
+from incidentlens.storage import cut_lineage
 
 CODED = {
     "crime_description": "description_code",
@@ -27,6 +30,8 @@ FEATURE_COLUMNS = ("description_code", "weapon_code", "age", "gender_code", "cit
 #: Features of the boosted classifier: codes without an order, and numbers.
 UNORDERED, ORDERED = ("description_code", "weapon_code", "gender_code", "city_code"), ("age",)
 FOREST_BINS = 128
+#: Draws that a large table gives each tree at least, and rows that one task fits at most.
+DRAWS, TASK_ROWS = 1_000_000, 2_000_000
 REQUIRED = ("crime_description", "crime_domain", "city")
 
 
@@ -114,34 +119,62 @@ def bins_for(rows: DataFrame, features: Sequence[str]) -> int:
 
 
 def spread_for_fitting(train: DataFrame) -> DataFrame:
-    """Training rows over at least as many tasks as the cluster runs at once.
+    """Training rows over as many tasks as the cluster runs at once, or more if these
+    would be large.
 
-    A forest passes over its rows many times, and a small file is one task.  Rows
-    have fixed places, so equal rows and seeds give equal forests.
+    A forest passes over its rows many times, and a small file is one task.  In each
+    pass every task also gives sums for all open nodes, so needless tasks cost as much
+    as rows.  Rows have fixed places, so equal rows and seeds give equal forests.
     """
-    tasks = max(train.sparkSession.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
+    train = cut_lineage(train)
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, -(-train.count() // TASK_ROWS))
     return train.repartition(tasks, *train.columns).sortWithinPartitions(*train.columns)
 
 
-def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "label", num_trees: int = 100, max_depth: int = 10, seed: int = 42):
+def fit_binner(train: DataFrame, features: Sequence[str]) -> Bucketizer:
+    """Bins between all values of a feature, or of equal share if it has too many values."""
+    cuts = []
+    for name in features:
+        values = [float(r[0]) for r in train.select(name).distinct().orderBy(name).limit(FOREST_BINS + 1).collect()]
+        if len(values) > FOREST_BINS:
+            values = sorted(set(train.approxQuantile(name, [i / (FOREST_BINS - 1) for i in range(FOREST_BINS)], 0.001)))
+        between = [(a + b) / 2 for a, b in zip(values, values[1:])] or values
+        cuts.append([-math.inf, *between, math.inf])
+    return Bucketizer(splitsArray=cuts, inputCols=list(features), outputCols=[f"{name}_bin" for name in features])
+
+
+def weighted_rows(binned: DataFrame) -> DataFrame:
+    """Equal rows as one row with a ``weight``.
+
+    A forest draws its rows for each tree.  So that no draw decides on too much, a row
+    stands for at most one in ``DRAWS`` of all; with fewer rows each stays on its own.
+    """
+    counts = binned.groupBy(*binned.columns).agg(F.count(F.lit(1)).alias("_n"))
+    parts = F.ceil(F.col("_n") / max(1, binned.count() // DRAWS)).cast("int")
+    return counts.select(*binned.columns, F.explode(F.array_repeat(F.col("_n") / parts, parts)).alias("weight"))
+
+
+def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "label", num_trees: int = 100, max_depth: int = 10, seed: int = 42) -> PipelineModel:
     """A random forest on codes used as plain numbers (ordered splits).
 
     The number of bins is fixed, so the cost of a tree doesn't grow with the number of
-    different descriptions.  Every split may use any feature: with 10 levels that is as
-    accurate on held-out incidents as 14 levels of splits on a few features each, in a
-    third of the time.
+    different descriptions.  A forest sees only the bins, so rows are binned first and
+    equal ones fitted together: the cost grows with the different rows, not with all.
+    Every split may use any feature: with 10 levels that is as accurate on held-out
+    incidents as 14 levels of splits on a few features each, in a third of the time.
     """
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(spread_for_fitting(train))
+    binner = fit_binner(train, features)
+    rows = weighted_rows(binner.transform(train).select(*binner.getOutputCols(), label))
+    assembler = VectorAssembler(inputCols=binner.getOutputCols(), outputCol="features")
     rf = RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol=label, featuresCol="features", maxBins=FOREST_BINS,
+        numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol=label, featuresCol="features", weightCol="weight", maxBins=FOREST_BINS,
         featureSubsetStrategy="all", maxMemoryInMB=1024, cacheNodeIds=True,
     )
-    return rf.fit(assembled)
+    return PipelineModel([binner, assembler, rf.fit(assembler.transform(spread_for_fitting(rows)))])
 
 
-def predict(model, rows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    return model.transform(assembled).withColumn("prediction", F.col("prediction").cast("int")).drop("features", "rawPrediction", "probability")
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).select(*rows.columns, F.col("prediction").cast("int").alias("prediction"))
 
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

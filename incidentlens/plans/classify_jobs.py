@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from incidentlens.operators import boosting, classify
 from incidentlens.sources.incidents import read_incidents
-from incidentlens.storage import cut_lineage, new_run_dir
+from incidentlens.storage import cut_lineage, new_run_dir, write_once
 
 SPLIT_CONTENT = ("report_id", "description_code", "weapon_code", "age", "gender_code", "city_code")
 
@@ -21,6 +21,8 @@ def classifier_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     rows, dictionary = classify.feature_matrix(read_incidents(spark, data_dir))
+    # The split counts, orders and marks them.
+    rows = write_once(rows, "classifier_features")
     return classify.stratified_split(rows, SPLIT_CONTENT, seed=seed), dictionary
 
 
@@ -41,7 +43,7 @@ def incident_domain_classifier(spark: SparkSession, data_dir: str, seed: int = 4
     model = classify.fit_forest(train, seed=seed)
     model.write().overwrite().save(posixpath.join(out, "model"))
     dictionary.write.mode("overwrite").parquet(posixpath.join(out, "dictionaries"))
-    scored = classify.predict(model, test)
+    scored = cut_lineage(classify.predict(model, test).select("label", "prediction"))
     names = dictionary.where(F.col("column_name") == "crime_domain").select(F.col("code"), F.col("value"))
     named = (
         scored.join(names.withColumnRenamed("code", "label").withColumnRenamed("value", "label_name"), "label", "left")

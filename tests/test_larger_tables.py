@@ -51,6 +51,15 @@ def test_long_texts_are_encoded_without_a_shuffle_of_the_rows(spark, monkeypatch
     assert all(r["text_code"] == r["id"] % 7 and r["none_code"] == 0 for r in coded.collect())
 
 
+def test_equal_rows_are_fitted_together(spark, monkeypatch):
+    monkeypatch.setattr(classify, "DRAWS", 100)
+    rows = spark.range(5000).select((F.col("id") % 10).cast("double").alias("a"), (F.col("id") % 2).cast("int").alias("label"))
+    found = classify.weighted_rows(rows)
+    assert found.count() == 100 and found.agg(F.sum("weight"), F.max("weight")).first()[:] == (5000.0, 50.0)
+    monkeypatch.setattr(classify, "DRAWS", 5000)
+    assert classify.weighted_rows(rows).count() == 5000
+
+
 def test_one_of_several_models_scores_as_among_them():
     rng = np.random.default_rng(3)
     trees = [(rng.integers(0, 2, (3, 2, 7)), rng.random((3, 2, 7, boosting.BINS)) < 0.5, rng.random((3, 2, 8))) for _ in range(4)]
