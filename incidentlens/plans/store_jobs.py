@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from incidentlens.operators import classify, forecast, risk
 from incidentlens.plans.classify_jobs import split_rows
 from incidentlens.plans.forecast_jobs import WINDOW, fit_models
 from incidentlens.plans.panel_jobs import incidents_panel
-from incidentlens.storage import new_run_dir
+from incidentlens.storage import cut_lineage, new_run_dir
 
 
 def _max_abs_diff(a: DataFrame, b: DataFrame, keys, col: str) -> float:
@@ -27,7 +27,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored model: where it lives, what it holds, and the
     largest prediction difference after reloading (0 when faithful)."""
     out = new_run_dir(spark, "model_store")
-    panel = incidents_panel(spark, data_dir)
+    panel = cut_lineage(incidents_panel(spark, data_dir))
     rows = []
 
     models, _ = fit_models(spark, panel, WINDOW, "model_store")
@@ -52,12 +52,14 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     assembled.unpersist()
 
     split, cdict = split_rows(spark, data_dir)
-    cmodel = classify.fit_forest(split.where(~F.col("is_test")))
     cpath = posixpath.join(out, "classifier")
-    cmodel.write().overwrite().save(posixpath.join(cpath, "model"))
-    cdict.write.mode("overwrite").parquet(posixpath.join(cpath, "dictionaries"))
-    cloaded = RandomForestClassificationModel.load(posixpath.join(cpath, "model"))
-    test = split.where(F.col("is_test")).withColumn("row", F.monotonically_increasing_id()).cache()
-    rows.append(("classifier", cpath, cloaded.getNumTrees, _max_abs_diff(classify.predict(cmodel, test), classify.predict(cloaded, test), ["row"], "prediction")))
-    test.unpersist()
+    for name, table in (("split", split), ("dictionaries", cdict)):
+        table.write.parquet(posixpath.join(cpath, name))
+    split = spark.read.parquet(posixpath.join(cpath, "split"))
+    cmodel = classify.fit_forest(split.where("not is_test"))
+    cmodel.write().save(posixpath.join(cpath, "model"))
+    cloaded = PipelineModel.load(posixpath.join(cpath, "model"))
+    # Equal rows get equal predictions.
+    test = cut_lineage(split.where("is_test").select(*classify.FEATURE_COLUMNS).distinct())
+    rows.append(("classifier", cpath, cloaded.stages[-1].getNumTrees, _max_abs_diff(classify.predict(cmodel, test), classify.predict(cloaded, test), classify.FEATURE_COLUMNS, "prediction")))
     return spark.createDataFrame(rows, "model string, path string, size bigint, reload_max_abs_diff double")
