@@ -6,15 +6,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlens.functions.hashing import row_hash
 from incidentlens.functions.numbers import nan_to_null
 from incidentlens.functions.text import null_if_token
+from incidentlens.operators import forest
 from incidentlens.operators.encoding import build_dictionary, encode
 from incidentlens.operators.ordering import positions
 from incidentlens.storage import cut_lineage
@@ -29,7 +28,6 @@ CODED = {
 FEATURE_COLUMNS = ("description_code", "weapon_code", "age", "gender_code", "city_code")
 #: Features of the boosted classifier: codes without an order, and numbers.
 UNORDERED, ORDERED = ("description_code", "weapon_code", "gender_code", "city_code"), ("age",)
-FOREST_BINS = 128
 #: Draws that a large table gives each tree at least, and rows that one task fits at most.
 DRAWS, TASK_ROWS = 1_000_000, 2_000_000
 REQUIRED = ("crime_description", "crime_domain", "city")
@@ -135,26 +133,26 @@ def fit_binner(train: DataFrame, features: Sequence[str]) -> Bucketizer:
     """Bins between all values of a feature, or of equal share if it has too many values."""
     cuts = []
     for name in features:
-        values = [float(r[0]) for r in train.select(name).distinct().orderBy(name).limit(FOREST_BINS + 1).collect()]
-        if len(values) > FOREST_BINS:
-            values = sorted(set(train.approxQuantile(name, [i / (FOREST_BINS - 1) for i in range(FOREST_BINS)], 0.001)))
+        values = [float(r[0]) for r in train.select(name).distinct().orderBy(name).limit(forest.BINS + 1).collect()]
+        if len(values) > forest.BINS:
+            values = sorted(set(train.approxQuantile(name, [i / (forest.BINS - 1) for i in range(forest.BINS)], 0.001)))
         between = [(a + b) / 2 for a, b in zip(values, values[1:])] or values
         cuts.append([-math.inf, *between, math.inf])
     return Bucketizer(splitsArray=cuts, inputCols=list(features), outputCols=[f"{name}_bin" for name in features])
 
 
 def weighted_rows(binned: DataFrame) -> DataFrame:
-    """Equal rows as one row with a ``weight``.
+    """Equal rows as one row with a ``weight``, or as several numbered by ``part``.
 
     A forest draws its rows for each tree.  So that no draw decides on too much, a row
     stands for at most one in ``DRAWS`` of all; with fewer rows each stays on its own.
     """
     counts = binned.groupBy(*binned.columns).agg(F.count(F.lit(1)).alias("_n"))
     parts = F.ceil(F.col("_n") / max(1, binned.count() // DRAWS)).cast("int")
-    return counts.select(*binned.columns, F.explode(F.array_repeat(F.col("_n") / parts, parts)).alias("weight"))
+    return counts.select(*binned.columns, F.posexplode(F.array_repeat(F.col("_n") / parts, parts)).alias("part", "weight"))
 
 
-def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "label", num_trees: int = 100, max_depth: int = 10, seed: int = 42) -> PipelineModel:
+def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "label", num_trees: int = 100, max_depth: int = 10, seed: int = 42) -> forest.Forest:
     """A random forest on codes used as plain numbers (ordered splits).
 
     The number of bins is fixed, so the cost of a tree doesn't grow with the number of
@@ -165,16 +163,11 @@ def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, labe
     """
     binner = fit_binner(train, features)
     rows = weighted_rows(binner.transform(train).select(*binner.getOutputCols(), label))
-    assembler = VectorAssembler(inputCols=binner.getOutputCols(), outputCol="features")
-    rf = RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol=label, featuresCol="features", weightCol="weight", maxBins=FOREST_BINS,
-        featureSubsetStrategy="all", maxMemoryInMB=1024, cacheNodeIds=True,
-    )
-    return PipelineModel([binner, assembler, rf.fit(assembler.transform(spread_for_fitting(rows)))])
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, -(-train.count() // TASK_ROWS))
+    return forest.fit(rows, binner, label, num_trees, max_depth, seed, tasks)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select(*rows.columns, F.col("prediction").cast("int").alias("prediction"))
+predict = forest.predict
 
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

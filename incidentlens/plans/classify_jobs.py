@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.operators import boosting, classify
+from incidentlens.operators import boosting, classify, forest
 from incidentlens.sources.incidents import read_incidents
 from incidentlens.storage import cut_lineage, new_run_dir, write_once
 
@@ -41,7 +41,7 @@ def incident_domain_classifier(spark: SparkSession, data_dir: str, seed: int = 4
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
     model = classify.fit_forest(train, seed=seed)
-    model.write().overwrite().save(posixpath.join(out, "model"))
+    forest.save(model, spark, posixpath.join(out, "model"))
     dictionary.write.mode("overwrite").parquet(posixpath.join(out, "dictionaries"))
     scored = cut_lineage(classify.predict(model, test).select("label", "prediction"))
     names = dictionary.where(F.col("column_name") == "crime_domain").select(F.col("code"), F.col("value"))
@@ -110,6 +110,6 @@ def missing_domain_prediction(spark: SparkSession, data_dir: str, seed: int = 42
     if rows.isEmpty():
         return wanted.select("report_id", F.lit(None).cast("string").alias("predicted_domain"))
     model = classify.fit_forest(rows, seed=seed)
-    model.write().save(posixpath.join(out, "model"))
+    forest.save(model, spark, posixpath.join(out, "model"))
     domains = dictionary.where("column_name = 'crime_domain'").select(F.col("code").alias("prediction"), F.col("value").alias("predicted_domain"))
     return classify.predict(model, wanted).join(domains, "prediction").select("report_id", "predicted_domain")

@@ -5,12 +5,11 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.operators import classify, forecast, risk
+from incidentlens.operators import classify, forecast, forest, risk
 from incidentlens.plans.classify_jobs import split_rows
 from incidentlens.plans.forecast_jobs import WINDOW, fit_models
 from incidentlens.plans.panel_jobs import incidents_panel
@@ -57,9 +56,9 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
         table.write.parquet(posixpath.join(cpath, name))
     split = spark.read.parquet(posixpath.join(cpath, "split"))
     cmodel = classify.fit_forest(split.where("not is_test"))
-    cmodel.write().save(posixpath.join(cpath, "model"))
-    cloaded = PipelineModel.load(posixpath.join(cpath, "model"))
+    forest.save(cmodel, spark, posixpath.join(cpath, "model"))
+    cloaded = forest.load(spark, posixpath.join(cpath, "model"))
     # Equal rows get equal predictions.
     test = cut_lineage(split.where("is_test").select(*classify.FEATURE_COLUMNS).distinct())
-    rows.append(("classifier", cpath, cloaded.stages[-1].getNumTrees, _max_abs_diff(classify.predict(cmodel, test), classify.predict(cloaded, test), classify.FEATURE_COLUMNS, "prediction")))
+    rows.append(("classifier", cpath, len(cloaded.shares), _max_abs_diff(classify.predict(cmodel, test), classify.predict(cloaded, test), classify.FEATURE_COLUMNS, "prediction")))
     return spark.createDataFrame(rows, "model string, path string, size bigint, reload_max_abs_diff double")
