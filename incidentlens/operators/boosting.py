@@ -1,7 +1,7 @@
 """Multiclass boosted trees, fitted across the cluster from histograms.
 
-Features are cut into at most 256 bins, and rows that fall into the same bins with
-the same label become one weighted row.  In each round tasks sum the gradients of
+Features are cut into at most 256 bins, and rows that fall into the same bins
+become one row with a weight per class.  In each round tasks sum the gradients of
 their rows per node and bin; only these sums, whose number doesn't depend on the
 rows, reach the driver, which picks the splits of one tree per class.  Scores are
 written every few rounds, so a task never applies more than the newest trees.
@@ -82,13 +82,43 @@ class Booster:
     def scores(self, bins: np.ndarray, start: np.ndarray, since: int = 0) -> np.ndarray:
         """``start`` (rows × models × classes) plus the trees from round ``since`` on."""
         out = start.copy()
-        for feature, left, value in self.rounds[since:]:
+        rounds = self.rounds[since:]
+        if rounds and rounds[0][0].shape[2] <= 8:
+            for added in _leaf_values(bins, rounds):
+                out += added
+            return out
+        for feature, left, value in rounds:
             for m in range(out.shape[1]):
                 for k in range(out.shape[2]):
                     out[:, m, k] += value[m, k][_descend(bins, feature[m, k], left[m, k])]
         return out
 
 
+def _leaf_values(bins: np.ndarray, rounds: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """For each round what its trees, of at most 8 splits, add to the scores.
+
+    All trees are applied at once: a table per feature says for each bin at which splits
+    it turns right, one bit a split, and these bits lead to the leaf.
+    """
+    feature, left, value = (np.stack(part) for part in zip(*rounds))
+    shape, splits = feature.shape[:3], feature.shape[3]
+    feature, left, value = feature.reshape(-1, splits), left.reshape(-1, splits, BINS), value.reshape(-1, splits + 1)
+    trees = np.arange(len(feature))
+    right = np.zeros((bins.shape[1], BINS, len(trees)), dtype=np.uint8)
+    for node in range(splits):
+        right[feature[:, node], :, trees] |= (~left[:, node]).astype(np.uint8) << node
+    leaf, turns = np.zeros(1 << splits, dtype=np.int64), np.arange(1 << splits)
+    for _ in range((splits + 1).bit_length() - 1):
+        leaf = 2 * leaf + 1 + (turns >> leaf & 1)
+    leaves = value[:, leaf - splits].ravel()
+    taken = right[0][bins[:, 0]]
+    for f in range(1, bins.shape[1]):
+        taken |= right[f][bins[:, f]]
+    found = leaves[taken + (trees << splits)].reshape(len(bins), *shape)
+    for n in range(shape[0]):
+        yield found[:, n]
+
+
 def _descend(bins: np.ndarray, feature: np.ndarray, left: np.ndarray) -> np.ndarray:
     """The node that each row reaches below the given levels, counted within its level."""
 
@@ -115,14 +145,14 @@ def _sums(booster: Booster, since: int, levels: tuple[np.ndarray, np.ndarray], c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, models, classes, features, nodes * BINS))
-        for batch in batches:
-            bins, label, weight, fold, start = _arrays(batch, features, models, classes)
+        for bins, weights, fold, start in _arrays(batches, features, models, classes):
             share = softmax(booster.scores(bins, start, since))
             for m in range(models):
-                used = np.where(fold == m, 0.0, weight)
+                own = np.where(fold[:, None] == m, 0.0, weights)
+                used = own.sum(1)
                 for k in range(classes):
                     p = share[:, m, k]
-                    slope, bend = used * (p - (label == k)), used * p * (1 - p)
+                    slope, bend = used * p - own[:, k], used * p * (1 - p)
                     node = _descend(bins, levels[0][m, k], levels[1][m, k]) * BINS
                     for f in range(features):
                         slot = node + bins[:, f]
@@ -135,10 +165,28 @@ def _sums(booster: Booster, since: int, levels: tuple[np.ndarray, np.ndarray], c
     return run
 
 
-def _arrays(batch: pa.RecordBatch, features: int, models: int, classes: int) -> tuple[np.ndarray, ...]:
-    bins = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=np.uint8).reshape(-1, features)
-    start = batch.column(4).flatten().to_numpy().reshape(-1, models, classes)
-    return bins, batch.column(1).to_numpy(), batch.column(2).to_numpy().astype(float), batch.column(3).to_numpy(), start
+def _packed(*arrays: np.ndarray) -> pa.RecordBatch:
+    """Bins, weights, folds and scores of many rows as one row, which is read far faster."""
+    return pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays], names=["bins", "weights", "fold", "scores"])
+
+
+def _arrays(batches: Iterator[pa.RecordBatch], features: int, models: int, classes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """What :func:`_packed` packed."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            bins, weights, fold, start = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, (np.uint8, float, np.int32, float)))
+            yield bins.reshape(-1, features), weights.reshape(-1, classes), fold, start.reshape(-1, models, classes)
+
+
+def _start(base: np.ndarray):
+    """Packed rows that start with the scores ``base``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=np.uint8)
+            yield _packed(bins, batch.column(1).flatten().to_numpy(), batch.column(2).to_numpy(), np.broadcast_to(base, (len(batch), *base.shape)))
+
+    return run
 
 
 def best_splits(first: np.ndarray, second: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,14 +221,19 @@ def fit_boosted(rows: DataFrame, unordered: Sequence[str], ordered: Sequence[str
     ship_package(rows.sparkSession)
     binning = fit_bins(rows, unordered, ordered)
     packed = F.unhex(F.concat(*[F.lpad(F.hex(binning.column(f)), 2, "0") for f in binning.features]))
-    data = rows.select(packed.alias("bins"), F.col(label).cast("int").alias("label"), (F.col(fold) if fold else F.lit(-1)).cast("int").alias("fold"))
-    data = cut_lineage(data.groupBy("bins", "label", "fold").agg(F.count("*").alias("weight")).select("bins", "label", "weight", "fold"))
+    # Finding a bin costs more than counting a row, so equal rows are counted first.
+    data = rows.select(*binning.features, F.col(label).cast("int").alias("_label"), (F.col(fold) if fold else F.lit(-1)).cast("int").alias("_fold"))
+    data = data.groupBy(*data.columns).agg(F.count("*").alias("_n")).select(packed.alias("bins"), "_label", F.col("_fold").alias("fold"), "_n")
+    # Rows in the same bins have the same scores, whatever their class.
+    weights = F.array(*[F.sum(F.when(F.col("_label") == k, F.col("_n")).otherwise(0)).cast("double") for k in range(classes)])
+    data = cut_lineage(data.groupBy("bins", "fold").agg(weights.alias("weights")).select("bins", "weights", "fold"))
     counts = np.zeros((folds, classes))
-    for r in data.groupBy("fold", "label").agg(F.sum("weight").alias("n")).collect():
-        counts[[m for m in range(folds) if m != r["fold"]], r["label"]] += r["n"]
+    for r in data.groupBy("fold").agg(F.array(*[F.sum(F.get("weights", F.lit(k))) for k in range(classes)]).alias("n")).collect():
+        counts[[m for m in range(folds) if m != r["fold"]]] += r["n"]
     booster = Booster(binning, np.log((counts + 1) / (counts + 1).sum(1, keepdims=True)))
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    state = cut_lineage(data.repartition(max(tasks, data.rdd.getNumPartitions()), "bins").withColumn("scores", F.array(*[F.lit(float(v)) for v in booster.base.ravel()])))
+    spread = data.repartition(max(tasks, data.rdd.getNumPartitions()), "bins")
+    state = cut_lineage(spread.mapInArrow(_start(booster.base), "bins binary, weights binary, fold binary, scores binary"))
     in_order, since = np.array([f in binning.bounds for f in binning.features]), 0
     for n in range(rounds):
         if n - since == KEPT_ROUNDS:
@@ -193,11 +246,8 @@ def _advance(state: DataFrame, booster: Booster, since: int, classes: int) -> Da
     """``state`` with scores that hold all trees so far."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins, _, _, _, start = _arrays(batch, len(booster.binning.features), len(booster.base), classes)
-            scores = booster.scores(bins, start, since)
-            ends = np.arange(len(bins) + 1, dtype=np.int32) * scores[0].size
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.ListArray.from_arrays(pa.array(ends), pa.array(scores.ravel()))], names=batch.schema.names)
+        for bins, weights, fold, start in _arrays(batches, len(booster.binning.features), len(booster.base), classes):
+            yield _packed(bins, weights, fold, booster.scores(bins, start, since))
 
     return state.mapInArrow(run, state.schema)
 

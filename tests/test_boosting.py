@@ -61,6 +61,31 @@ def test_boosting_lowers_the_loss_and_is_read_back(spark, rows, tmp_path):
     assert right > 0.9 * 3000
 
 
+def test_rows_in_the_same_bins_are_fitted_once(rows, monkeypatch):
+    """Whatever their classes: the passes of each round cost as much as there are bins."""
+    states = []
+    monkeypatch.setattr(boosting, "_grow", lambda state, *rest: states.append(state))
+    boosting.fit_boosted(rows, ["place"], [], 3, rounds=1)
+    found = states[0].collect()
+    assert sum(len(r["bins"]) for r in found) == 4
+    assert sum(np.frombuffer(r["weights"]).sum() for r in found) == 3000
+
+
+def test_trees_applied_at_once_score_as_one_by_one():
+    rng = np.random.default_rng(6)
+    trees = [(rng.integers(0, 3, (2, 3, 7)), rng.random((2, 3, 7, boosting.BINS)) < 0.5, rng.random((2, 3, 8))) for _ in range(5)]
+    booster = boosting.Booster(boosting.Binning(["a", "b", "c"]), rng.random((2, 3)), trees)
+    bins = rng.integers(0, 256, (60, 3)).astype(np.uint8)
+    want = np.broadcast_to(booster.base, (60, 2, 3)).copy()
+    for feature, left, value in trees[1:]:
+        for i, m, k in np.ndindex(want.shape):
+            node = 0
+            while node < 7:
+                node = 2 * node + 2 - left[m, k, node, bins[i, feature[m, k, node]]]
+            want[i, m, k] += value[m, k, node - 7]
+    assert np.array_equal(booster.scores(bins, np.broadcast_to(booster.base, want.shape), 1), want)
+
+
 def test_a_fold_has_no_say_in_its_own_model(rows):
     """Swapping the labels of fold 0 leaves the predictions for fold 0 as they were."""
     swapped = rows.withColumn("label", F.when(F.col("fold") == 0, 2 - F.col("label")).otherwise(F.col("label")))
