@@ -34,6 +34,16 @@ def row_digest(cols: Sequence[str]) -> Column:
     return F.md5(F.to_json(F.struct(*[F.col(c) for c in cols])))
 
 
+def exact_digest(plain: Sequence[Column], texts: Sequence[str]) -> Column:
+    """SHA-256, in 32 bytes, of the values in ``plain``, whose text has no comma, and of ``texts``.
+
+    The length of each text stands before all texts, and ``-`` for NULL, so different
+    rows never give the same input to the hash.
+    """
+    head = [*[c.cast("string") for c in plain], *[F.octet_length(c).cast("string") for c in texts]]
+    return F.unhex(F.sha2(F.concat_ws(",", *[F.coalesce(c, F.lit("-")) for c in head], *texts), 256))
+
+
 def digest_parts(digest: Column) -> list[Column]:
     """The 128-bit digest as four non-negative 32-bit integers (decimal(38,0))."""
     return [F.conv(F.substring(digest, 1 + 8 * i, 8), 16, 10).cast("decimal(38,0)") for i in range(4)]

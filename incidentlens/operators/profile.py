@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from incidentlens.functions.hashing import digest_parts, row_digest
+from incidentlens.functions.hashing import digest_parts, exact_digest, row_digest
 from incidentlens.operators.encoding import build_dictionary, encode
 from incidentlens.operators.ordering import positions, running_totals, together
 from incidentlens.storage import cut_lineage, write_once
@@ -54,9 +54,29 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return equal_rows_together(df).dropDuplicates()
 
 
+#: Types other than string whose values are equal just if their texts are.
+_PLAIN = {"boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp_ntz"}
+
+
+def short_rows(df: DataFrame) -> DataFrame:
+    """A hash of each row, beside the columns of types that it leaves out.
+
+    These are equal where the rows are: NULL equals NULL, NaN equals NaN and -0.0 equals 0.0.
+    """
+    kinds = dict(df.dtypes)
+    plain = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if k in ("float", "double") else F.col(c) for c, k in kinds.items() if k in _PLAIN]
+    texts = [c for c, k in kinds.items() if k == "string"]
+    return df.select(exact_digest(plain, texts).alias("_hash"), *[c for c, k in kinds.items() if k not in _PLAIN | {"string"}])
+
+
 def duplicate_summary(df: DataFrame) -> DataFrame:
-    """rows, distinct_rows, duplicate_rows; NULL equals NULL and NaN equals NaN."""
-    groups = equal_rows_together(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """rows, distinct_rows, duplicate_rows; NULL equals NULL and NaN equals NaN.
+
+    Only short hashes are brought together, as tasks that read a large share of a file
+    would hold whole rows in memory until they are sent.
+    """
+    rows = short_rows(df)
+    groups = together(rows, rows.columns, df.count()).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

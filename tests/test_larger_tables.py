@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -35,6 +38,28 @@ def test_profile_counts_duplicates_in_small_tasks(spark, monkeypatch):
     assert "REPARTITION_BY_NUM" in plan(found) and {r["duplicate_rows"] for r in found.collect()} == {400}
 
 
+def test_duplicates_are_counted_without_moving_whole_rows(spark):
+    rows = spark.range(1000).select((F.col("id") % 600).alias("id"), F.repeat(F.lit("long text "), 30).alias("text"))
+    for found in (profile.duplicate_summary(rows), profile.table_profile(rows)):
+        keys = re.findall(r"hashpartitioning\((.*?), \d+\), REPARTITION_BY_NUM", plan(found))
+        assert keys and not any(re.search(r"\b(id|text)#", k) for k in keys)
+        assert {r["duplicate_rows"] for r in found.collect()} == {400}
+
+
+def test_only_equal_rows_count_as_duplicates(spark):
+    at = dt.datetime(2024, 1, 1)
+    alike = [
+        ("a,b", "c", 0.0, 1, at, [1]), ("a", "b,c", 0.0, 1, at, [1]), ("", None, 0.0, 1, at, [1]), (None, "", 0.0, 1, at, [1]), ("-", None, 0.0, 1, at, [1]),
+        (None, None, None, 1, at, [1]), (None, None, 1.0, None, at, [1]), (None, None, float("nan"), 1, at, [1]), (None, None, None, None, None, None),
+        ("a", "b", 0.0, 1, at, [1]), ("a", "b", 0.0, 1, at.replace(microsecond=1), [1]), ("a", "b", 0.0, 1, at, [None, 1]), ("a", "b", 0.0, 1, at, [1, None]), ("a ", "b", 0.0, 1, at, [1]),
+    ]
+    schema = "a string, b string, x double, n int, at timestamp_ntz, items array<int>"
+    rows = spark.createDataFrame([*alike, *alike, ("a", "b", -0.0, 1, at, [1])], schema)
+    assert tuple(profile.duplicate_summary(rows).first()) == (29, 14, 15)
+    assert tuple(profile.duplicate_summary(rows.select("items")).first()) == (29, 4, 25)
+    assert tuple(profile.duplicate_summary(rows.limit(0)).first()) == (0, 0, 0)
+
+
 def test_double_records_shuffle_each_record_once(spark):
     kinds = {"victim_age": "double", "police_deployed": "int"}
     schema = ", ".join(["report_id long, city string, date_of_occurrence string", *[f"{c} {kinds.get(c, 'string')}" for c in COMPARED]])
