incident_validation: parse each record's date once

Symptom: Validating 3.5 million incidents cost 327 CPU seconds per GB, and CPU time grew as the input to the power 1.12.
Evidence: Nearly all of it was date parsing: the plan repeated the parser for each flag and for the reason, and the quarantine parsed every date although only records that also lack a field can go there.
Fix: The outcome of the parser is a column of its own, from which the flags and the reason follow, and the quarantine looks for missing fields first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 569 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 32 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2804 -> 607 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.00 -> 8.00 GB, longest task 43 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 578 -> 205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -117,21 +117,21 @@ VALIDATION_REASONS = ("bad_date", "missing_description", "missing_domain", "miss
 
 def validate_incidents(incidents: DataFrame, formats=OCCURRENCE_FORMATS) -> DataFrame:
     """Per record: whether the panel and the classifier can use it, and why not."""
-    date_ok = parse_with_formats("date_of_occurrence", formats).isNotNull()
+    # A column of its own, so that each date is parsed once for all that follows from it.
+    dated = incidents.withColumn("date_ok", parse_with_formats("date_of_occurrence", formats).isNotNull())
     checks = [
-        ~date_ok,
+        ~F.col("date_ok"),
         F.col("crime_description").isNull(),
         F.col("crime_domain").isNull(),
         F.col("city").isNull(),
     ]
-    failed = F.array_compact(F.array(*[F.when(c, F.lit(n)) for c, n in zip(checks, VALIDATION_REASONS)]))
+    failed = F.concat_ws(",", *[F.when(c, F.lit(n)) for c, n in zip(checks, VALIDATION_REASONS)])
     classifier_ok = ~(checks[1] | checks[2] | checks[3])
-    return incidents.select(
+    return dated.select(
         "*",
-        date_ok.alias("date_ok"),
-        date_ok.alias("panel_ok"),
+        F.col("date_ok").alias("panel_ok"),
         classifier_ok.alias("classifier_ok"),
-        F.when(F.size(failed) > 0, F.array_join(failed, ",")).alias("reason"),
+        F.when(checks[0] | ~classifier_ok, failed).alias("reason"),
     )
 
 
@@ -139,7 +139,8 @@ def incident_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every record; write the ones neither the panel nor the
     classifier can use, with their reasons, to a quarantine table."""
     checked = validate_incidents(read_incidents(spark, data_dir))
-    quarantine = checked.where(~F.col("panel_ok") & ~F.col("classifier_ok"))
+    # Few records lack a field, and only their dates are parsed here.
+    quarantine = checked.where(~F.col("classifier_ok") & ~F.col("panel_ok"))
     quarantine.write.mode("overwrite").parquet(posixpath.join(new_run_dir(spark, "incident_validation"), "quarantine"))
     return checked.select("report_id", "date_ok", "panel_ok", "classifier_ok", "reason")
 
