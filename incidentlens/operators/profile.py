@@ -266,5 +266,6 @@ def clean_table(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> t
     """
     distinct = write_once(drop_duplicates(df), "distinct_rows")
     imputed = impute_means(distinct, numeric)
-    dictionary = build_dictionary(imputed, text)
+    # Imputing leaves text as it is, so the codes need neither the means nor a join with them.
+    dictionary = build_dictionary(distinct, text)
     return encode(imputed, dictionary, text), dictionary

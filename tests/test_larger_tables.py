@@ -76,6 +76,16 @@ def test_long_texts_are_encoded_without_a_shuffle_of_the_rows(spark, monkeypatch
     assert all(r["text_code"] == r["id"] % 7 and r["none_code"] == 0 for r in coded.collect())
 
 
+def test_cleaning_finds_the_codes_without_the_means(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(profile, "build_dictionary", lambda df, columns: read.append(plan(df)) or encoding.build_dictionary(df, columns))
+    rows = [("b", None, 1.0), ("b", None, 1.0), (None, "x", None), ("", "x", float("nan")), ("nan", "y", 4.0)]
+    cleaned, dictionary = profile.clean_table(spark.createDataFrame(rows, "city string, weapon string, age double"), ["age"], ["city", "weapon"])
+    assert len(read) == 1 and "Join" not in read[0] and "Aggregate" not in read[0]
+    assert sorted(map(tuple, cleaned.collect())) == [(0, 1, 2.5), (1, 0, 1.0), (2, 1, 2.5), (2, 2, 4.0)]
+    assert sorted(map(tuple, dictionary.collect())) == [("city", "", 0), ("city", "b", 1), ("city", "nan", 2), ("weapon", "nan", 0), ("weapon", "x", 1), ("weapon", "y", 2)]
+
+
 def test_equal_rows_are_fitted_together(spark, monkeypatch):
     monkeypatch.setattr(classify, "DRAWS", 100)
     rows = spark.range(5000).select((F.col("id") % 10).cast("double").alias("a"), (F.col("id") % 2).cast("int").alias("label"))
