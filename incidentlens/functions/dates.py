timestamped_geojson_features: cut date fields out by position

Symptom: With its panel built once, the query still cost 489 CPU seconds per GB of incidents.
Evidence: Nearly all of that time lay in the one stage that parses the dates of 3.5 million incidents; each date was matched against a regular expression once to test it and again for every field.
Fix: A text that fits a format has its fields at fixed positions, so one match per format tests it and plain substrings give the fields.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1334 -> 189 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.24 GB, longest task 48 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7248 -> 680 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 1.42 GB, longest task 57 -> 17 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1317 -> 198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.24 GB, longest task 47 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 # fields, 24-hour clock, a missing time is midnight.
 OCCURRENCE_FORMATS = ("MM-dd-yyyy HH:mm", "MM-dd-yyyy", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
 
-_FIELDS = {"yyyy": r"(\d{4})", "MM": r"(\d{2})", "dd": r"(\d{2})", "HH": r"(\d{2})", "mm": r"(\d{2})", "ss": r"(\d{2})"}
+_FIELDS = {"yyyy": r"\d{4}", "MM": r"\d{2}", "dd": r"\d{2}", "HH": r"\d{2}", "mm": r"\d{2}", "ss": r"\d{2}"}
 _TOKEN = re.compile("|".join(sorted(_FIELDS, key=len, reverse=True)))
 
 
-def _pattern_regex(fmt: str) -> tuple[str, list[str]]:
-    """Anchored regex for one date pattern and the order of its fields."""
-    regex, order, pos = [], [], 0
+def _pattern_regex(fmt: str) -> tuple[str, dict[str, int]]:
+    """Anchored regex for one date pattern, and where each field starts in a text that fits."""
+    regex, starts, pos = [], {}, 0
     for m in _TOKEN.finditer(fmt):
         regex.append(re.escape(fmt[pos : m.start()]))
         regex.append(_FIELDS[m.group()])
-        order.append(m.group())
+        starts.setdefault(m.group(), m.start() + 1)
         pos = m.end()
     regex.append(re.escape(fmt[pos:]))
-    return "^" + "".join(regex) + r"\z", order
+    return "^" + "".join(regex) + r"\z", starts
 
 
 def parse_with_formats(text: Column | str, formats: Sequence[str] = OCCURRENCE_FORMATS) -> Column:
@@ -34,17 +34,18 @@ def parse_with_formats(text: Column | str, formats: Sequence[str] = OCCURRENCE_F
 
     A format fits when the untrimmed text matches its exact shape and the
     fields form a real date and time; anything else, NULL included, gives
-    NULL.  No time zone is involved.
+    NULL.  No time zone is involved.  Fields have a fixed width, so each is cut
+    out by its position; the shape is matched once per format.
     """
     text = F.col(text) if isinstance(text, str) else text
     parsed = []
     for fmt in formats:
-        regex, order = _pattern_regex(fmt)
+        regex, starts = _pattern_regex(fmt)
 
         def part(name: str, default: int) -> Column:
-            if name not in order:
+            if name not in starts:
                 return F.lit(default)
-            return F.regexp_extract(text, regex, order.index(name) + 1).cast("int")
+            return F.substring(text, starts[name], len(name)).cast("int")
 
         stamp = F.try_make_timestamp_ntz(
             part("yyyy", 1), part("MM", 1), part("dd", 1), part("HH", 0), part("mm", 0), part("ss", 0)
